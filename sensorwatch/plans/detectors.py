@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sensorwatch.operators import detectors as det
 from sensorwatch.operators import series
 from sensorwatch.operators.telemetry import parse_field_values, parse_json_object
-from sensorwatch.plans.device import (deployed_network, device_envelopes, flags_from_scored, heart_rate_readings,
+from sensorwatch.operators.network import DenseNetwork
+from sensorwatch.plans.device import (deployed_network, device_envelopes, field_readings, flags_from_scored,
                                       score_readings, valid_readings)
 from sensorwatch.schemas import ANOMALY_LOG_COLUMNS
 from sensorwatch.session import ensure_utc
@@ -22,25 +23,37 @@ SERIES_ORDER = ("ts", "partition", "offset")
 READING_COLUMNS = ("device", "partition", "offset", "ts", "value")
 
 
+def sma_of(env: DataFrame, n: int = 20) -> DataFrame:
+    readings = field_readings(env).select(*READING_COLUMNS)
+    return series.sma(readings, ["device"], SERIES_ORDER, "ts", "value", n=n)
+
+
+def ema_of(env: DataFrame, alpha: float = 0.25) -> DataFrame:
+    readings = field_readings(env).select(*READING_COLUMNS)
+    return series.ema(readings, ["device"], SERIES_ORDER, "ts", "value", alpha=alpha)
+
+
+def rolling_of(env: DataFrame, n: int = 20, z: float = 3.0) -> DataFrame:
+    readings = field_readings(env).select(*READING_COLUMNS)
+    return series.rolling_deviation(readings, ["device"], SERIES_ORDER, "ts", "value", n=n, z=z)
+
+
 def sma_heart_rate(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Moving average of each device's last ``n`` heart-rate readings, the current one included."""
     ensure_utc(spark)
-    readings = heart_rate_readings(spark, data_dir).select(*READING_COLUMNS)
-    return series.sma(readings, ["device"], SERIES_ORDER, "ts", "value", n=n)
+    return sma_of(device_envelopes(spark, data_dir), n)
 
 
 def ema_heart_rate(spark: SparkSession, data_dir: str, alpha: float = 0.25) -> DataFrame:
     """Exponential moving average of each device's heart rate, seeded with its first reading."""
     ensure_utc(spark)
-    readings = heart_rate_readings(spark, data_dir).select(*READING_COLUMNS)
-    return series.ema(readings, ["device"], SERIES_ORDER, "ts", "value", alpha=alpha)
+    return ema_of(device_envelopes(spark, data_dir), alpha)
 
 
 def rolling_stddev_flags(spark: SparkSession, data_dir: str, n: int = 20, z: float = 3.0) -> DataFrame:
     """Flag heart-rate readings more than ``z`` sample deviations from the mean of the previous ``n``."""
     ensure_utc(spark)
-    readings = heart_rate_readings(spark, data_dir).select(*READING_COLUMNS)
-    return series.rolling_deviation(readings, ["device"], SERIES_ORDER, "ts", "value", n=n, z=z)
+    return rolling_of(device_envelopes(spark, data_dir), n, z)
 
 
 def events_rolling_stddev(spark: SparkSession, data_dir: str, n: int = 20, z: float = 3.0) -> DataFrame:
@@ -52,86 +65,105 @@ def events_rolling_stddev(spark: SparkSession, data_dir: str, n: int = 20, z: fl
     return out.select("event_id", "user_id", "ts", "value", "mean", "sd", "flagged")
 
 
-def scored_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    net = deployed_network(spark, data_dir)
-    scored = score_readings(valid_readings(device_envelopes(spark, data_dir)), net)
+def scored_labelled_of(env: DataFrame, net: DenseNetwork) -> DataFrame:
+    scored = score_readings(valid_readings(env), net)
     return (scored.where(F.col("label").isNotNull() & F.col("device").isNotNull())
             .select("device", "partition", "offset", F.col("timestamp").alias("ts"),
                     (F.col("prediction") != F.col("label")).alias("error")))
 
 
+def drift_of(env: DataFrame, net: DenseNetwork, min_n: int = 30, warn: float = 2.0, drift: float = 3.0) -> DataFrame:
+    return det.error_rate_drift(scored_labelled_of(env, net), ["device"], SERIES_ORDER, "error", min_n, warn, drift)
+
+
 def error_rate_drift(spark: SparkSession, data_dir: str, min_n: int = 30, warn: float = 2.0,
                      drift: float = 3.0) -> DataFrame:
     """DDM drift states of each device's model error rate over labelled, scored telemetry."""
     ensure_utc(spark)
-    return det.error_rate_drift(scored_labelled(spark, data_dir), ["device"], SERIES_ORDER, "error", min_n, warn, drift)
+    return drift_of(device_envelopes(spark, data_dir), deployed_network(spark, data_dir), min_n, warn, drift)
 
 
-def device_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_events_of(env: DataFrame) -> DataFrame:
     """Distinct records that are JSON objects with a device, whatever their features."""
-    env = device_envelopes(spark, data_dir)
     parsed, is_object = parse_json_object(F.col("value"), ["SrcAddr"])
     rows = env.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                       F.when(is_object, parsed["SrcAddr"]).alias("device"))
     return distinct_records(rows.where(F.col("device").isNotNull()))
 
 
+def count_anomalies_of(env: DataFrame, low: int = 1, high: int = 20) -> DataFrame:
+    return det.count_anomalies(device_events_of(env), ["device"], "ts", low, high, "hour")
+
+
 def count_anomalies_hourly(spark: SparkSession, data_dir: str, low: int = 1, high: int = 20) -> DataFrame:
     """Messages per device and hour, silent hours included, with dips and spikes marked."""
     ensure_utc(spark)
-    return det.count_anomalies(device_events(spark, data_dir), ["device"], "ts", low, high, "hour")
+    return count_anomalies_of(device_envelopes(spark, data_dir), low, high)
+
+
+def time_threshold_of(env: DataFrame, low: float = 35.0, high: float = 38.5) -> DataFrame:
+    readings = field_readings(env, field="Temp")
+    out = det.time_threshold(readings, ["device"], "ts", "value", "10 minutes", low, high, "avg")
+    return out.withColumnRenamed("stat_value", "mean_temp")
 
 
 def time_threshold_temp(spark: SparkSession, data_dir: str, low: float = 35.0, high: float = 38.5) -> DataFrame:
     """Ten-minute windows in which a device's mean body temperature leaves ``[low, high]``."""
     ensure_utc(spark)
-    readings = heart_rate_readings(spark, data_dir, field="Temp")
-    out = det.time_threshold(readings, ["device"], "ts", "value", "10 minutes", low, high, "avg")
-    return out.withColumnRenamed("stat_value", "mean_temp")
+    return time_threshold_of(device_envelopes(spark, data_dir), low, high)
 
 
-def rule_readings(spark: SparkSession, data_dir: str):
-    rules = det.load_rules(read_table(spark, data_dir, "detection_rules"))
-    env = device_envelopes(spark, data_dir)
+def rule_hits_of(env: DataFrame, rules: list[det.Rule]) -> DataFrame:
     fields = sorted({r.field for r in rules})
     parsed = parse_field_values(env, fields).where(F.col("is_object"))
     readings = distinct_records(parsed.select("topic", "partition", "offset", "device",
                                               F.col("timestamp").alias("ts"), *fields))
-    return readings, rules
+    hits = det.rule_hits(readings, rules)
+    return hits.select("partition", "offset", "device", "ts", "rule_id", "rule_name", "severity", "value")
+
+
+def deployed_rules(spark: SparkSession, data_dir: str) -> list[det.Rule]:
+    return det.load_rules(read_table(spark, data_dir, "detection_rules"))
 
 
 def rule_filter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading and enabled threshold rule that fires on it."""
     ensure_utc(spark)
-    readings, rules = rule_readings(spark, data_dir)
-    hits = det.rule_hits(readings, rules)
-    return hits.select("partition", "offset", "device", "ts", "rule_id", "rule_name", "severity", "value")
+    return rule_hits_of(device_envelopes(spark, data_dir), deployed_rules(spark, data_dir))
 
 
-def dedup_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per device, rule and hour, however many times the rule fires in that hour."""
-    hits = rule_filter_messages(spark, data_dir)
-    out = det.alerts(hits, ["device", "rule_id"], "ts", "hour", carry=["severity"])
+def alerts_of(env: DataFrame, rules: list[det.Rule]) -> DataFrame:
+    out = det.alerts(rule_hits_of(env, rules), ["device", "rule_id"], "ts", "hour", carry=["severity"])
     return out.select("device", "rule_id", "severity", "period_start", "first_ts", "hits")
 
 
-def anomaly_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits of the rolling-deviation, rule and model detectors in one log of common shape."""
+def dedup_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per device, rule and hour, however many times the rule fires in that hour."""
     ensure_utc(spark)
-    rolling = (rolling_stddev_flags(spark, data_dir).where(F.col("flagged"))
+    return alerts_of(device_envelopes(spark, data_dir), deployed_rules(spark, data_dir))
+
+
+def anomaly_log_of(env: DataFrame, rules: list[det.Rule], net: DenseNetwork) -> DataFrame:
+    rolling = (rolling_of(env).where(F.col("flagged"))
                .select("ts", F.col("device").alias("series_key"), "partition", "offset",
                        F.lit("rolling_stddev").alias("detector"), "value", "score",
                        F.lit(None).cast("string").alias("severity")))
-    rules = (rule_filter_messages(spark, data_dir)
-             .select("ts", F.col("device").alias("series_key"), "partition", "offset",
-                     F.concat(F.lit("rule:"), F.col("rule_name")).alias("detector"), "value",
-                     F.lit(None).cast("double").alias("score"), "severity"))
-    net = deployed_network(spark, data_dir)
-    model = (flags_from_scored(score_readings(valid_readings(device_envelopes(spark, data_dir)), net))
+    rule_rows = (rule_hits_of(env, rules)
+                 .select("ts", F.col("device").alias("series_key"), "partition", "offset",
+                         F.concat(F.lit("rule:"), F.col("rule_name")).alias("detector"), "value",
+                         F.lit(None).cast("double").alias("score"), "severity"))
+    model = (flags_from_scored(score_readings(valid_readings(env), net))
              .select("ts", F.col("device").alias("series_key"), "partition", "offset", F.lit("model").alias("detector"),
                      F.col("prediction").cast("double").alias("value"), "score",
                      F.lit(None).cast("string").alias("severity")))
-    return rolling.unionByName(rules).unionByName(model).select(*ANOMALY_LOG_COLUMNS)
+    return rolling.unionByName(rule_rows).unionByName(model).select(*ANOMALY_LOG_COLUMNS)
+
+
+def anomaly_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of the rolling-deviation, rule and model detectors in one log of common shape."""
+    ensure_utc(spark)
+    return anomaly_log_of(device_envelopes(spark, data_dir), deployed_rules(spark, data_dir),
+                          deployed_network(spark, data_dir))
 
 
 def daily_report(log: DataFrame) -> DataFrame:

@@ -137,15 +137,18 @@ def attach_predictions_by_message(spark: SparkSession, data_dir: str) -> DataFra
     return records.join(predictions, "message_id", "inner").select("message_id", "partition", "offset", "device", "prediction")
 
 
-def heart_rate_readings(spark: SparkSession, data_dir: str, field: str = "Heart_rate") -> DataFrame:
+def field_readings(env: DataFrame, field: str = "Heart_rate") -> DataFrame:
     """Distinct records with a device and a finite value of ``field`` (float32 widened to double)."""
-    env = device_envelopes(spark, data_dir)
     parsed = parse_field_values(env, [field])
     good = parsed.where(F.col("device").isNotNull() & F.col(field).isNotNull())
     return distinct_records(good.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "device",
                                         F.col(field).alias("value")))
 
 
+def heart_rate_readings(spark: SparkSession, data_dir: str, field: str = "Heart_rate") -> DataFrame:
+    return field_readings(device_envelopes(spark, data_dir), field)
+
+
 # The fixed two-unit network that scores stand-in telemetry built from shared events:
 # inputs SrcJitter, pSrcLoss, Heart_rate, SpO2; h1 = relu(SrcJitter + pSrcLoss - 1.25),
 # h2 = relu(0.125 Heart_rate - 0.25 SpO2 + 11.625); logits = [0.25, h1, h2].

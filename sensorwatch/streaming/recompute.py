@@ -1,0 +1,69 @@
+"""Streaming detectors whose results must match a batch run exactly, late data included.
+
+New records are appended to a bucketed record store (idempotently, by batch id).  The
+buckets a micro-batch touches are then recomputed from the store with the batch
+detector and replace their previous results, so a late record corrects every result
+it changes, and the final table equals the batch result over the whole input whatever
+the micro-batch boundaries.  Buckets are hash ranges of the series key; work per
+micro-batch is proportional to the buckets it touches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorwatch.streaming.runner import BATCH, read_output, run_until_done, start_batches, write_batch
+
+BUCKET = "_bucket"
+PLACEHOLDER = "_placeholder"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    if not keys:
+        return F.lit(0)
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class BucketedRecompute:
+    """Maintain ``compute(records)`` incrementally over a stream of records.
+
+    ``compute`` must be a batch detector whose output rows keep the ``keys`` columns; rows of
+    different buckets never influence each other.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
+                 compute: Callable[[DataFrame], DataFrame], buckets: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.compute = compute
+        self.buckets = buckets if keys else 1
+        self.store = f"{self.root}/records"
+        self.result = f"{self.root}/result"
+        self.checkpoint = f"{self.root}/checkpoint"
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn(BUCKET, bucket_of(self.keys, self.buckets)).persist()
+        try:
+            touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            write_batch(tagged, self.store, batch_id, (BUCKET,))
+        finally:
+            tagged.unpersist()
+        history = read_output(self.spark, self.store).where(F.col(BUCKET).isin(touched)).drop(BUCKET, BATCH)
+        out = self.compute(history).withColumn(BUCKET, bucket_of(self.keys, self.buckets)).withColumn(PLACEHOLDER, F.lit(False))
+        markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
+        markers = markers.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in out.schema.fields
+                                   if f.name not in (BUCKET, PLACEHOLDER)], F.col(BUCKET), F.lit(True).alias(PLACEHOLDER))
+        (out.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.result))
+
+    def run(self, stream: DataFrame, available_now: bool = True) -> None:
+        run_until_done(start_batches(stream, self.handle, self.checkpoint, available_now))
+
+    def table(self) -> DataFrame:
+        return read_output(self.spark, self.result).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER, BUCKET)

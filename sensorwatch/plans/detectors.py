@@ -180,3 +180,16 @@ def daily_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_anomaly_log(log: DataFrame, path: str) -> None:
     """Append the log to a table partitioned by date."""
     log.withColumn("date", F.to_date("ts")).write.mode("append").partitionBy("date").parquet(path)
+
+
+# SQL statement of the same result over tables registered under their names, used to cross-check the job.
+EVENTS_ROLLING_STDDEV_SQL = """
+WITH v AS (SELECT event_id, user_id, ts, value FROM events WHERE value IS NOT NULL AND NOT isnan(value)),
+w AS (
+  SELECT *, count(value) OVER p AS cnt, avg(value) OVER p AS m, stddev_samp(value) OVER p AS s
+  FROM v WINDOW p AS (PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT event_id, user_id, ts, value,
+       CASE WHEN cnt >= 20 THEN m END AS mean, CASE WHEN cnt >= 20 THEN s END AS sd,
+       coalesce(cnt >= 20 AND abs(value - m) > 3 * s, false) AS flagged
+FROM w
+"""

@@ -180,3 +180,28 @@ def events_telemetry_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     tele = events_telemetry(read_table(spark, data_dir, "events"))
     scored = score_rows(tele, EVENTS_NETWORK)
     return scored.groupBy("category", "prediction").agg(F.count(F.lit(1)).alias("readings"))
+
+
+# SQL statement of the same result over tables registered under their names, used to cross-check the job.
+EVENTS_TELEMETRY_CONFUSION_SQL = """
+WITH e AS (
+  SELECT event_id AS i, CAST(json_extract_string(props, '$.k') AS BIGINT) AS k, event_type FROM events),
+f AS (
+  SELECT i,
+         CASE WHEN event_type = 'error' AND k < 50 THEN 1 ELSE 0 END AS s,
+         CASE WHEN event_type = 'error' AND k >= 50 THEN 1 ELSE 0 END AS a
+  FROM e),
+x AS (
+  SELECT CASE WHEN s = 1 THEN 'Spoofing' WHEN a = 1 THEN 'Data Alteration' ELSE 'normal' END AS category,
+         CAST((i % 13) / 8e0 + s AS FLOAT) AS SrcJitter, CAST(s * (i % 5) / 2e0 AS FLOAT) AS pSrcLoss,
+         CAST(60 + (i * 7) % 41 + i % 3 + 25 * a AS FLOAT) AS Heart_rate, CAST(100 - i % 7 - 5 * a AS FLOAT) AS SpO2
+  FROM f),
+h AS (
+  SELECT category, greatest(CAST(SrcJitter AS DOUBLE) + pSrcLoss - 1.25e0, 0e0) AS h1,
+         greatest(0.125e0 * Heart_rate - 0.25e0 * SpO2 + 11.625e0, 0e0) AS h2
+  FROM x)
+SELECT category,
+       CAST(CASE WHEN h1 > 0.25e0 AND h1 >= h2 THEN 1 WHEN h2 > 0.25e0 AND h2 > h1 THEN 2 ELSE 0 END AS INTEGER) AS prediction,
+       count(*) AS readings
+FROM h GROUP BY ALL
+"""

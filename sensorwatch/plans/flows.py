@@ -112,3 +112,19 @@ def publish_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(F.lit(None).cast("binary").alias("key"),
                      F.encode(F.to_json(F.struct(*members)), "UTF-8").alias("value"),
                      F.lit(TELEMETRY_TOPIC).alias("topic"))
+
+
+# SQL statements of the same results over tables registered under their names, used to cross-check the jobs.
+CLASS_BALANCE_FLOWS_SQL = """
+SELECT Attack_Category AS attack_category,
+       CASE Attack_Category WHEN 'normal' THEN 0 WHEN 'Spoofing' THEN 1 WHEN 'Data Alteration' THEN 2 END AS label,
+       count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM device_flows GROUP BY Attack_Category
+"""
+
+SPLIT_TRAIN_TEST_SQL = """
+SELECT Packet_num,
+       CASE WHEN Packet_num IS NOT NULL AND substr(md5('42:' || CAST(Packet_num AS VARCHAR)), 1, 8) < '33333333'
+            THEN 'test' ELSE 'train' END AS split
+FROM device_flows
+"""

@@ -73,3 +73,22 @@ def topic_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
            .unionByName(read_table(spark, data_dir, "plant_messages").select(*cols))
            .unionByName(raw_topics(spark, data_dir).select(*cols)))
     return delivery_report(env)
+
+
+# SQL statement of the same result over tables registered under their names, used to cross-check the job.
+TOPIC_DELIVERY_REPORT_SQL = """
+WITH env AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM device_messages
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM plant_messages
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM raw_messages),
+rec AS (
+  SELECT topic, "partition", "offset", count(*) AS copies, max("timestamp") AS ts FROM env GROUP BY ALL),
+run AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM rec),
+lat AS (SELECT *, (epoch_us(prev_max) - epoch_us(ts)) / 1e6 AS late_s FROM run)
+SELECT topic, "partition", sum(copies) AS deliveries, count(*) AS records, sum(copies) - count(*) AS repeats,
+       count(*) FILTER (WHERE late_s > 600) AS late_records, greatest(coalesce(max(late_s), 0), 0) AS max_lateness_s,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM lat GROUP BY ALL
+"""

@@ -91,3 +91,12 @@ def plant_level_threshold(spark: SparkSession, data_dir: str, low: float = 450.0
               F.count(F.when(F.col("Normal_Attack") == "Attack", F.lit(1))).alias("attack_rows")))
     return w.where((F.col("min_level") < low) | (F.col("max_level") > high)).select(
         F.col("_w.start").alias("window_start"), "readings", "min_level", "max_level", "attack_rows")
+
+
+# SQL statement of the same result over tables registered under their names, used to cross-check the job.
+COUNT_FILE_ROWS_SQL = """
+SELECT file_name, count(*) FILTER (WHERE line_no <> 1) AS data_rows,
+       CAST(max(CASE WHEN line_no = 1 THEN len(string_split(regexp_replace(line, '\r$', ''), ',')) END) AS INTEGER)
+         AS header_columns
+FROM plant_lines GROUP BY file_name
+"""

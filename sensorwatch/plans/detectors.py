@@ -88,7 +88,7 @@ def device_events_of(env: DataFrame) -> DataFrame:
     parsed, is_object = parse_json_object(F.col("value"), ["SrcAddr"])
     rows = env.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                       F.when(is_object, parsed["SrcAddr"]).alias("device"))
-    return distinct_records(rows.where(F.col("device").isNotNull()))
+    return distinct_records(rows).where(F.col("device").isNotNull())
 
 
 def count_anomalies_of(env: DataFrame, low: int = 1, high: int = 20) -> DataFrame:
@@ -115,9 +115,9 @@ def time_threshold_temp(spark: SparkSession, data_dir: str, low: float = 35.0, h
 
 def rule_hits_of(env: DataFrame, rules: list[det.Rule]) -> DataFrame:
     fields = sorted({r.field for r in rules})
-    parsed = parse_field_values(env, fields).where(F.col("is_object"))
-    readings = distinct_records(parsed.select("topic", "partition", "offset", "device",
-                                              F.col("timestamp").alias("ts"), *fields))
+    parsed = parse_field_values(env, fields)
+    readings = distinct_records(parsed.select("topic", "partition", "offset", "device", "is_object",
+                                              F.col("timestamp").alias("ts"), *fields)).where(F.col("is_object"))
     hits = det.rule_hits(readings, rules)
     return hits.select("partition", "offset", "device", "ts", "rule_id", "rule_name", "severity", "value")
 

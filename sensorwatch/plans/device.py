@@ -16,7 +16,7 @@ from sensorwatch.operators.telemetry import parse_field_values, parse_json_objec
 from sensorwatch.schemas import FEATURES, IOMT_FLOAT_FIELDS, IOMT_INT_FIELDS
 from sensorwatch.session import ensure_utc
 from sensorwatch.sources.tables import read_table
-from sensorwatch.sources.topics import distinct_records, message_id
+from sensorwatch.sources.topics import distinct_records, message_id, widen_small_scan
 
 DEPLOYED_MODEL = "iomt_fixed"
 
@@ -26,7 +26,7 @@ def deployed_network(spark: SparkSession, data_dir: str) -> DenseNetwork:
 
 
 def device_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "device_messages")
+    return widen_small_scan(read_table(spark, data_dir, "device_messages"))
 
 
 def telemetry_readings(envelopes: DataFrame) -> DataFrame:
@@ -36,9 +36,13 @@ def telemetry_readings(envelopes: DataFrame) -> DataFrame:
 
 
 def valid_readings(envelopes: DataFrame) -> DataFrame:
-    """Distinct records that hold all 25 features as finite numbers (float32)."""
-    parsed = parse_telemetry(envelopes).where(F.col("valid"))
-    return distinct_records(parsed.drop("valid", "reject_reason", "is_object"))
+    """Distinct records that hold all 25 features as finite numbers (float32).
+
+    The validity filter comes after the de-duplication so it cannot be pushed below the
+    parse, which would evaluate the JSON parse twice.
+    """
+    parsed = distinct_records(parse_telemetry(envelopes).drop("reject_reason", "is_object"))
+    return parsed.where(F.col("valid")).drop("valid")
 
 
 def score_readings(readings: DataFrame, net: DenseNetwork) -> DataFrame:
@@ -92,8 +96,9 @@ def flags_from_scored(scored: DataFrame, normal_class: int = 0, min_score: float
 def reject_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be scored, counted by their first reason of rejection."""
     ensure_utc(spark)
-    parsed = parse_telemetry(device_envelopes(spark, data_dir)).where(F.col("reject_reason").isNotNull())
+    parsed = parse_telemetry(device_envelopes(spark, data_dir))
     rejected = distinct_records(parsed.select("topic", "partition", "offset", "device", "reject_reason"))
+    rejected = rejected.where(F.col("reject_reason").isNotNull())
     return (rejected.groupBy(F.col("reject_reason").alias("reason"))
             .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("device").alias("devices")))
 
@@ -140,9 +145,9 @@ def attach_predictions_by_message(spark: SparkSession, data_dir: str) -> DataFra
 def field_readings(env: DataFrame, field: str = "Heart_rate") -> DataFrame:
     """Distinct records with a device and a finite value of ``field`` (float32 widened to double)."""
     parsed = parse_field_values(env, [field])
-    good = parsed.where(F.col("device").isNotNull() & F.col(field).isNotNull())
-    return distinct_records(good.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "device",
-                                        F.col(field).alias("value")))
+    rows = distinct_records(parsed.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "device",
+                                          F.col(field).alias("value")))
+    return rows.where(F.col("device").isNotNull() & F.col("value").isNotNull())
 
 
 def heart_rate_readings(spark: SparkSession, data_dir: str, field: str = "Heart_rate") -> DataFrame:

@@ -15,11 +15,11 @@ from sensorwatch.operators.logs import is_error_log, search
 from sensorwatch.schemas import LOG_TOPICS, MEDIA_TOPICS
 from sensorwatch.session import ensure_utc
 from sensorwatch.sources.tables import read_table
-from sensorwatch.sources.topics import distinct_records
+from sensorwatch.sources.topics import distinct_records, widen_small_scan
 
 
 def raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_messages")
+    return widen_small_scan(read_table(spark, data_dir, "raw_messages"))
 
 
 def log_records(spark: SparkSession, data_dir: str, topics=LOG_TOPICS) -> DataFrame:

@@ -15,7 +15,7 @@ from sensorwatch.schemas import PLANT_LABEL_FIELD, PLANT_TOPIC
 from sensorwatch.session import ensure_utc
 from sensorwatch.sources.csv_exports import plant_readings
 from sensorwatch.sources.tables import read_table
-from sensorwatch.sources.topics import distinct_records
+from sensorwatch.sources.topics import distinct_records, widen_small_scan
 
 DEFAULT_PLANT_DAY = dt.date(2026, 3, 18)
 
@@ -60,8 +60,8 @@ def count_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted distinct records of the plant topic (batch form of the ingest stream)."""
     ensure_utc(spark)
-    parsed = parse_plant_messages(read_table(spark, data_dir, "plant_messages"))
-    return distinct_records(accepted(parsed).drop("raw_value", "reject_reason"))
+    parsed = parse_plant_messages(widen_small_scan(read_table(spark, data_dir, "plant_messages")))
+    return distinct_records(parsed.drop("raw_value")).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def ingest_plant_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,20 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str | list
     return reader.load()
 
 
+def widen_small_scan(df: DataFrame, key: tuple[str, ...] = RECORD_KEY) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores, hash-partitioned by record key.
+
+    Parsing is the costly step and runs where the scan lands.  A capture stored in a few
+    row groups would otherwise parse in a few tasks; partitioning by the record key lets the
+    later de-duplication reuse this exchange.  Large inputs already have many splits and
+    are left as they are, so no raw bytes are shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *key)
+
+
 def distinct_records(df: DataFrame, key: tuple[str, ...] = RECORD_KEY) -> DataFrame:
     """One row per record; repeated deliveries of a record are identical, so any copy will do.
 

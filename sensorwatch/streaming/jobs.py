@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorwatch.operators.clustering import fit_outlier_model, load_outlier_model, save_outlier_model
 from sensorwatch.operators.logs import format_logs as structure_logs
+from sensorwatch.operators.splits import features_complete
 from sensorwatch.operators.plant import parse_plant_messages
 from sensorwatch.operators.telemetry import parse_json_object, parse_telemetry
 from sensorwatch.plans import detectors as D
 from sensorwatch.plans import device as V
 from sensorwatch.plans import fusion as U
 from sensorwatch.plans.logs import mirror_records
-from sensorwatch.schemas import LOG_TOPICS, MEDIA_TOPICS
+from sensorwatch.schemas import FEATURES, LOG_TOPICS, MEDIA_TOPICS
 from sensorwatch.session import ensure_utc, scratch_path
 from sensorwatch.sources.tables import read_table, table_path
 from sensorwatch.sources.topics import RECORD_KEY, stream_envelopes
@@ -47,8 +49,8 @@ def with_device(env: DataFrame) -> DataFrame:
     return env.withColumn("device", F.when(is_object, parsed["SrcAddr"]))
 
 
-def _recompute(spark, name, stream, keys, compute) -> DataFrame:
-    job = BucketedRecompute(spark, scratch_path(spark, name), keys, compute)
+def _recompute(spark, name, stream, keys, compute, output: str | None = None) -> DataFrame:
+    job = BucketedRecompute(spark, output or scratch_path(spark, name), keys, compute)
     job.run(stream)
     return job.table()
 
@@ -149,71 +151,117 @@ def format_logs_stream(spark: SparkSession, data_dir: str, output: str | None =
             .json(f"{root}/documents").drop("day"))
 
 
-def sma_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _device_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    return with_device(device_stream(spark, data_dir, max_files_per_trigger))
+
+
+def sma_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-device moving average of heart rate, kept exact as late records arrive."""
     _prepare(spark)
-    return _recompute(spark, "sma-stream", with_device(device_stream(spark, data_dir)), ["device"], D.sma_of)
+    return _recompute(spark, "sma-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
+                      D.sma_of, output)
 
 
-def ema_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ema_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-device exponential moving average of heart rate over the stream."""
     _prepare(spark)
-    return _recompute(spark, "ema-stream", with_device(device_stream(spark, data_dir)), ["device"], D.ema_of)
+    return _recompute(spark, "ema-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
+                      D.ema_of, output)
 
 
-def rolling_stddev_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_stddev_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Streamed heart-rate readings more than three deviations from the device's previous 20."""
     _prepare(spark)
-    return _recompute(spark, "rolling-stream", with_device(device_stream(spark, data_dir)), ["device"], D.rolling_of)
+    return _recompute(spark, "rolling-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
+                      D.rolling_of, output)
 
 
-def error_rate_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_rate_drift_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """DDM warning and drift states of each device's error rate on the scored stream."""
     _prepare(spark)
     net = V.deployed_network(spark, data_dir)
-    return _recompute(spark, "drift-stream", with_device(device_stream(spark, data_dir)), ["device"],
-                      lambda h: D.drift_of(h, net))
+    return _recompute(spark, "drift-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
+                      lambda h: D.drift_of(h, net), output)
 
 
-def count_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_anomalies_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Streamed messages per device and hour, silent hours reported as dips."""
     _prepare(spark)
-    return _recompute(spark, "count-stream", with_device(device_stream(spark, data_dir)), ["device"],
-                      D.count_anomalies_of)
+    return _recompute(spark, "count-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
+                      D.count_anomalies_of, output)
 
 
-def time_threshold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_threshold_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Ten-minute windows of streamed telemetry whose mean temperature leaves 35.0-38.5."""
     _prepare(spark)
-    return _recompute(spark, "threshold-stream", with_device(device_stream(spark, data_dir)), ["device"],
-                      D.time_threshold_of)
+    return _recompute(spark, "threshold-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
+                      D.time_threshold_of, output)
 
 
-def rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_alerts_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per device, rule and hour from streamed rule hits; repeats suppressed across micro-batches."""
     _prepare(spark)
     rules = D.deployed_rules(spark, data_dir)
-    return _recompute(spark, "alerts-stream", with_device(device_stream(spark, data_dir)), ["device"],
-                      lambda h: D.alerts_of(h, rules))
+    return _recompute(spark, "alerts-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
+                      lambda h: D.alerts_of(h, rules), output)
 
 
-def anomaly_log_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every detector hit of the telemetry stream in the anomaly log; the table is also written by date."""
+def anomaly_log_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every detector hit of the telemetry stream in the anomaly log, kept in a table partitioned by date."""
     _prepare(spark)
+    root = output or scratch_path(spark, "anomaly-stream")
     rules = D.deployed_rules(spark, data_dir)
     net = V.deployed_network(spark, data_dir)
-    log = _recompute(spark, "anomaly-stream", with_device(device_stream(spark, data_dir)), ["device"],
-                     lambda h: D.anomaly_log_of(h, rules, net).withColumn("device", F.col("series_key")))
-    return log.drop("device")
+    log = _recompute(spark, "anomaly-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
+                     lambda h: D.anomaly_log_of(h, rules, net).withColumn("device", F.col("series_key")), root)
+    log = log.drop("device")
+    (log.withColumn("date", F.to_date("ts")).write.mode("overwrite").partitionBy("date")
+     .parquet(f"{root}/anomaly_log"))
+    return read_output(spark, f"{root}/anomaly_log").drop("date").select(*log.columns)
 
 
-def multimodal_fusion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def multimodal_fusion_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Device, plant and log anomaly signals read as three streams, fused per ten-minute window."""
     _prepare(spark)
     net = V.deployed_network(spark, data_dir)
-    dev = U.device_signals(stream_envelopes(spark, table_path(data_dir, "device_messages")), net)
-    plant = U.plant_signals(stream_envelopes(spark, table_path(data_dir, "plant_messages")))
-    logs = U.log_signals(stream_envelopes(spark, table_path(data_dir, "raw_messages")))
+    dev = U.device_signals(stream_envelopes(spark, table_path(data_dir, "device_messages"), max_files_per_trigger), net)
+    plant = U.plant_signals(stream_envelopes(spark, table_path(data_dir, "plant_messages"), max_files_per_trigger))
+    logs = U.log_signals(stream_envelopes(spark, table_path(data_dir, "raw_messages"), max_files_per_trigger))
     signals = dev.unionByName(plant).unionByName(logs).withColumn(
         "window_start", F.window("ts", "10 minutes").start)
-    return _recompute(spark, "fusion-stream", signals, ["window_start"], lambda h: U.fuse(h.drop("window_start")))
+    return _recompute(spark, "fusion-stream", signals, ["window_start"], lambda h: U.fuse(h.drop("window_start")),
+                      output)
+
+
+def kmeans_score_stream(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3,
+                        quantile: float = 0.99, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fit K-means and its distance threshold on the flow table, save them, and flag streamed readings
+    farther than the threshold from every centre.
+
+    The model (centres, standardisation, threshold) is saved to ``<output>/model`` and loaded back
+    before the stream starts; scoring is row-local.  Output: ``partition, offset, device, ts,
+    cluster, distance, outlier`` for every distinct valid reading.
+    """
+    _prepare(spark)
+    root = output or scratch_path(spark, "kmeans-score-stream")
+    flow_rows = read_table(spark, data_dir, "device_flows").where(features_complete())
+    save_outlier_model(spark, fit_outlier_model(flow_rows, list(FEATURES), k, quantile), f"{root}/model")
+    model = load_outlier_model(spark, f"{root}/model")
+    env = device_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(list(RECORD_KEY))
+    readings = parse_telemetry(env).where(F.col("valid"))
+    scored = model.score(readings.withColumn("ts", F.col("timestamp")), ["partition", "offset", "device", "ts"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{root}/scores", batch_id)
+
+    run_until_done(start_batches(scored, handle, f"{root}/checkpoint"))
+    return read_output(spark, f"{root}/scores").drop(BATCH)

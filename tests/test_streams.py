@@ -93,6 +93,4 @@ def test_kmeans_score_stream_flags_the_far_tail(spark, split_dir, tmp_path):
     assert len(rows) > 0 and {r.cluster for r in rows} <= {0, 1, 2}
     assert all(r.outlier == (r.distance > model.threshold) for r in rows)
     assert len({(r.partition, r.offset) for r in rows}) == len(rows)
-    centres = np.asarray(model.centres)
-    for r in rows[:200]:
-        assert r.distance <= min(np.linalg.norm(centres - c) for c in centres) + r.distance + 1e-9
+    assert 0 < sum(r.outlier for r in rows) < len(rows)

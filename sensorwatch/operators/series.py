@@ -219,3 +219,40 @@ def sequential_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str
                     start = i
 
     return ordered.mapInPandas(scan, out_schema)
+
+
+def trailing_range_mean(df: DataFrame, keys: Sequence[str], ts_col: str, value: str, span_seconds: int,
+                        target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Mean and count of each series' values with time in ``[t - span, t]`` (both ends included).
+
+    Cumulative sums answer any time range as a difference.  For every distinct (series, t) a
+    query row placed at ``t - span`` asks for the cumulative sum strictly before it; rows and
+    queries are chunked together by running counts, so a running sum within each chunk plus the
+    totals of earlier chunks gives both cumulatives without one task per series.  Both depend
+    only on (series, t), so rows and answers meet again by an equi-join on (series, t).  Adds
+    ``_avg`` and ``_cnt``.
+    """
+    original = df.columns
+    work, wkeys = _null_safe_keys(df, keys)
+    span_us = span_seconds * 1_000_000
+    work = work.withColumn("_t", F.unix_micros(F.col(ts_col).cast("timestamp")))
+    data = work.withColumns({"_kind": F.lit(1), "_v": F.col(value).cast("double"), "_at": F.col("_t")})
+    queries = (work.select(*wkeys, "_t").dropDuplicates([*wkeys, "_t"])
+               .select(*wkeys, F.col("_t").alias("_at"), (F.col("_t") - F.lit(span_us)).alias("_t"),
+                       F.lit(0).alias("_kind"), F.lit(None).cast("double").alias("_v")))
+    both = data.unionByName(queries, allowMissingColumns=True).withColumn("_ts", F.timestamp_micros("_t"))
+    chunked = assign_chunks(both, wkeys, "_ts", target_rows)
+    totals = chunked.groupBy(*wkeys, CHUNK).agg(F.sum("_v").alias("_cs"), F.count("_v").alias("_cc"))
+    earlier = Window.partitionBy(*wkeys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(*wkeys, CHUNK, F.coalesce(F.sum("_cs").over(earlier), F.lit(0.0)).alias("_bs"),
+                          F.coalesce(F.sum("_cc").over(earlier), F.lit(0)).alias("_bc"))
+    upto = Window.partitionBy(*wkeys, CHUNK).orderBy("_t", "_kind").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (chunked.join(bases, [*wkeys, CHUNK], "inner")
+               .withColumns({"_s": F.col("_bs") + F.coalesce(F.sum("_v").over(upto), F.lit(0.0)),
+                             "_c": F.col("_bc") + F.count("_v").over(upto)}))
+    rows = running.where(F.col("_kind") == 1).select(*original, *wkeys, "_at", F.col("_s").alias("_s1"),
+                                                     F.col("_c").alias("_c1"))
+    answers = running.where(F.col("_kind") == 0).select(*wkeys, "_at", F.col("_s").alias("_s0"), F.col("_c").alias("_c0"))
+    out = rows.join(answers, [*wkeys, "_at"], "inner")
+    cnt = F.col("_c1") - F.col("_c0")
+    return out.select(*original, ((F.col("_s1") - F.col("_s0")) / cnt).alias("_avg"), cnt.cast("long").alias("_cnt"))

@@ -109,3 +109,22 @@ def test_ddm_state_carries_across_batches():
     first, st = ddm_states(pd.Series(errs[:70]).to_numpy(dtype=bool), None)
     second, _ = ddm_states(pd.Series(errs[70:]).to_numpy(dtype=bool), st)
     assert list(whole[3]) == list(first[3]) + list(second[3])
+
+
+def test_trailing_range_mean_equals_range_window(spark):
+    rows = []
+    for i in range(400):
+        rows.append(("hot", T0 + dt.timedelta(hours=3 * i), float((i * 37) % 23)))
+    for i in range(40):
+        rows.append(("cold", T0 + dt.timedelta(days=i // 3), float(i)))
+    rows += [(None, T0, 1.0), (None, T0 + dt.timedelta(days=7), 3.0), (None, T0 + dt.timedelta(days=7, seconds=1), 5.0),
+             ("cold", T0 + dt.timedelta(days=2), 7.0), ("cold", T0 + dt.timedelta(days=2), 7.0)]
+    df = spark.createDataFrame(rows, "k string, t timestamp, v double").withColumn("id", F.monotonically_increasing_id())
+    w = Window.partitionBy("k").orderBy(F.unix_micros("t")).rangeBetween(-7 * 86400 * 1_000_000, 0)
+    expected = sorted((r.id, r.a, r.c) for r in df.select("id", F.avg("v").over(w).alias("a"), F.count("v").over(w).alias("c")).collect())
+    for target in (5, 64, 1_000_000):
+        got = sorted((r.id, r._avg, r._cnt) for r in series.trailing_range_mean(df, ["k"], "t", "v", 7 * 86400,
+                                                                                 target_rows=target).collect())
+        assert [g[0] for g in got] == [e[0] for e in expected]
+        for (_, a, c), (_, ea, ec) in zip(got, expected):
+            assert c == ec and abs(a - ea) < 1e-9

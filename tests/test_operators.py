@@ -89,3 +89,18 @@ def test_delivery_report_lateness(spark):
     for chunk in (1, 2, 1000):
         r = delivery_report(df, offsets_per_chunk=chunk).first()
         assert (r.deliveries, r.records, r.repeats, r.late_records, r.max_lateness_s) == (5, 4, 1, 1, 1800.0)
+
+
+def test_grouped_quantiles_match_percentile(spark):
+    rng = random.Random(9)
+    rows = [("big", float(rng.randint(0, 50))) for _ in range(3000)] + [("one", 4.0), ("two", 1.0), ("two", 3.0)]
+    rows += [(None, 2.0), (None, 8.0), ("big", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    from sensorwatch.operators.quantiles import grouped_quantiles
+    probs = [0.25, 0.5, 0.75]
+    expected = {r.k: list(r.q) for r in df.groupBy("k").agg(F.percentile("v", probs).alias("q")).collect()}
+    for parts in (1, 7, 32):
+        got = {r.k: [r.q0, r.q1, r.q2] for r in grouped_quantiles(df, ["k"], "v", probs, partitions=parts).collect()}
+        assert got.keys() == expected.keys()
+        for k in got:
+            assert all(abs(a - b) < 1e-9 for a, b in zip(got[k], expected[k])), (k, got[k], expected[k])

@@ -104,3 +104,26 @@ def test_grouped_quantiles_match_percentile(spark):
         assert got.keys() == expected.keys()
         for k in got:
             assert all(abs(a - b) < 1e-9 for a, b in zip(got[k], expected[k])), (k, got[k], expected[k])
+
+
+def test_point_store_increments_and_reapplication(spark, tmp_path):
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        pt = T0 + dt.timedelta(days=rng.randint(0, 3), seconds=rng.randint(0, 2))
+        wa = pt + dt.timedelta(seconds=rng.randint(0, 3))
+        rows.append((i, rng.choice(["IoMT", "industry_logs"]), rng.choice(["a", None]), rng.choice(["Temp", "LIT101"]),
+                     pt, rng.choice([1.0, 2.0, float("nan"), None]), None, wa))
+    whole = P.current_points(_writes(spark, rows))
+    store = P.PointStore(spark, str(tmp_path / "store"))
+    shuffled = rows[:]
+    rng.shuffle(shuffled)
+    for part in (shuffled[:100], shuffled[100:220], shuffled[100:220], shuffled[220:], shuffled[:50]):
+        store.apply(_writes(spark, part))
+
+    def key(df):
+        return sorted((tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in df.collect()), key=repr)
+
+    assert key(store.table()) == key(whole.select(*store.table().columns))
+    parts = {p.name for p in (tmp_path / "store" / "points").iterdir() if p.name.startswith("measurement=")}
+    assert parts == {"measurement=IoMT", "measurement=industry_logs"}

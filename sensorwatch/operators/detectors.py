@@ -33,11 +33,18 @@ def count_anomalies(events: DataFrame, keys: Sequence[str], ts: str, low: int |
     Empty periods count 0.  ``status`` is ``dip`` below ``low``, ``spike`` above ``high``,
     else ``normal``.  Output: keys, ``{period}_start``, ``events``, ``status``.
     """
-    keys = list(keys)
     start_col = f"{period}_start"
-    step = F.expr(f"INTERVAL 1 {period.upper()}")
     counts = (events.select(*keys, F.date_trunc(period, F.col(ts)).alias(start_col))
               .groupBy(*keys, start_col).agg(F.count(F.lit(1)).alias("events")))
+    return fill_periods(counts, keys, low, high, period)
+
+
+def fill_periods(counts: DataFrame, keys: Sequence[str], low: int | None = 1, high: int | None = 20,
+                 period: str = "hour") -> DataFrame:
+    """Complete per-key period counts (``keys, {period}_start, events``) with zero periods and a status."""
+    keys = list(keys)
+    start_col = f"{period}_start"
+    step = F.expr(f"INTERVAL 1 {period.upper()}")
     spans = counts.groupBy(*keys).agg(F.min(start_col).alias("_lo"), F.max(start_col).alias("_hi"))
     grid = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias(start_col)).alias("g")
     found = counts.alias("c")

@@ -25,6 +25,7 @@ from sensorwatch.schemas import FEATURES, LOG_TOPICS, MEDIA_TOPICS
 from sensorwatch.session import ensure_utc, scratch_path
 from sensorwatch.sources.tables import read_table, table_path
 from sensorwatch.sources.topics import RECORD_KEY, stream_envelopes
+from sensorwatch.streaming import windows as W
 from sensorwatch.streaming.recompute import BucketedRecompute
 from sensorwatch.streaming.runner import (BATCH, read_output, run_until_done, start_batches, use_rocksdb_state,
                                           write_batch)
@@ -190,27 +191,29 @@ def error_rate_drift_stream(spark: SparkSession, data_dir: str, output: str | No
 
 def count_anomalies_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streamed messages per device and hour, silent hours reported as dips."""
+    """Streamed messages per device and hour (hour counts kept in checkpointed state), silent hours as dips."""
     _prepare(spark)
-    return _recompute(spark, "count-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
-                      D.count_anomalies_of, output)
+    root = output or scratch_path(spark, "count-stream")
+    return W.device_hours(spark, device_stream(spark, data_dir, max_files_per_trigger), root)
 
 
 def time_threshold_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ten-minute windows of streamed telemetry whose mean temperature leaves 35.0-38.5."""
+    """Ten-minute windows of streamed telemetry whose mean temperature leaves 35.0-38.5 (open windows in state)."""
     _prepare(spark)
-    return _recompute(spark, "threshold-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
-                      D.time_threshold_of, output)
+    root = output or scratch_path(spark, "threshold-stream")
+    return W.time_threshold(spark, device_stream(spark, data_dir, max_files_per_trigger), root)
 
 
 def rule_alerts_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """One alert per device, rule and hour from streamed rule hits; repeats suppressed across micro-batches."""
+    """One alert per device, rule and hour from streamed rule hits; each alert is delivered once to
+    ``<output>/delivered`` and the alert table holds the hit counts, all state in checkpoints."""
     _prepare(spark)
+    root = output or scratch_path(spark, "alerts-stream")
     rules = D.deployed_rules(spark, data_dir)
-    return _recompute(spark, "alerts-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
-                      lambda h: D.alerts_of(h, rules), output)
+    table, _delivered = W.rule_alerts(spark, device_stream(spark, data_dir, max_files_per_trigger), rules, root)
+    return table
 
 
 def anomaly_log_stream(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -230,16 +233,14 @@ def anomaly_log_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 def multimodal_fusion_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Device, plant and log anomaly signals read as three streams, fused per ten-minute window."""
+    """Device, plant and log anomaly signals read as three streams, fused per ten-minute window (open windows in state)."""
     _prepare(spark)
+    root = output or scratch_path(spark, "fusion-stream")
     net = V.deployed_network(spark, data_dir)
     dev = U.device_signals(stream_envelopes(spark, table_path(data_dir, "device_messages"), max_files_per_trigger), net)
     plant = U.plant_signals(stream_envelopes(spark, table_path(data_dir, "plant_messages"), max_files_per_trigger))
     logs = U.log_signals(stream_envelopes(spark, table_path(data_dir, "raw_messages"), max_files_per_trigger))
-    signals = dev.unionByName(plant).unionByName(logs).withColumn(
-        "window_start", F.window("ts", "10 minutes").start)
-    return _recompute(spark, "fusion-stream", signals, ["window_start"], lambda h: U.fuse(h.drop("window_start")),
-                      output)
+    return W.fused_windows(spark, dev.unionByName(plant).unionByName(logs), root)
 
 
 def kmeans_score_stream(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3,

@@ -94,3 +94,24 @@ def test_kmeans_score_stream_flags_the_far_tail(spark, split_dir, tmp_path):
     assert all(r.outlier == (r.distance > model.threshold) for r in rows)
     assert len({(r.partition, r.offset) for r in rows}) == len(rows)
     assert 0 < sum(r.outlier for r in rows) < len(rows)
+
+
+def test_fusion_stream_equals_batch(spark, sf001, split_dir, tmp_path):
+    from sensorwatch.plans import fusion
+    got = jobs.multimodal_fusion_stream(spark, split_dir, output=str(tmp_path / "fusion"), max_files_per_trigger=1)
+    expected = fusion.multimodal_fusion(spark, sf001)
+    assert_same_rows(raw_rows(got.select(*expected.columns)), raw_rows(expected))
+
+
+def test_each_alert_delivered_once_across_restart(spark, sf001, tmp_path):
+    from sensorwatch.streaming import windows
+    data = str(tmp_path / "data")
+    out = str(tmp_path / "alerts")
+    _split_capture(sf001, data, parts=4, keep=2)
+    rules = detectors.deployed_rules(spark, sf001)
+    windows.rule_alerts(spark, jobs.device_stream(spark, data, 1), rules, out)
+    _split_capture(sf001, data, parts=4, keep=4)
+    table, delivered = windows.rule_alerts(spark, jobs.device_stream(spark, data, 1), rules, out)
+    keys = ["device", "rule_id", "period_start"]
+    assert delivered.count() == delivered.dropDuplicates(keys).count() == table.count()
+    assert table.count() == detectors.dedup_rule_alerts(spark, sf001).count()

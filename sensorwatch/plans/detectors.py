@@ -12,8 +12,8 @@ from sensorwatch.operators import detectors as det
 from sensorwatch.operators import series
 from sensorwatch.operators.telemetry import parse_field_values, parse_json_object
 from sensorwatch.operators.network import DenseNetwork
-from sensorwatch.plans.device import (deployed_network, device_envelopes, field_readings, flags_from_scored,
-                                      score_readings, valid_readings)
+from sensorwatch.plans.device import (TELEMETRY_RECORDS_SQL, deployed_network, device_envelopes, field_readings,
+                                      flags_from_scored, numeric_member_sql, score_readings, valid_readings)
 from sensorwatch.schemas import ANOMALY_LOG_COLUMNS
 from sensorwatch.session import ensure_utc
 from sensorwatch.sources.tables import read_table
@@ -193,3 +193,75 @@ SELECT event_id, user_id, ts, value,
        coalesce(cnt >= 20 AND abs(value - m) > 3 * s, false) AS flagged
 FROM w
 """
+
+
+# SQL statements of the same results over tables registered under their names, used to cross-check the jobs.
+HEART_RATE_READINGS_SQL = f"""{TELEMETRY_RECORDS_SQL},
+readings AS (
+  SELECT device, "partition", "offset", ts, {numeric_member_sql('j', "'Heart_rate'")} AS value
+  FROM obj WHERE is_object AND device IS NOT NULL)"""
+
+SMA_HEART_RATE_SQL = f"""
+WITH {HEART_RATE_READINGS_SQL}
+SELECT device, "partition", "offset", ts, value,
+       avg(value) OVER (PARTITION BY device ORDER BY ts, "partition", "offset" ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma
+FROM readings WHERE value IS NOT NULL
+"""
+
+ROLLING_STDDEV_FLAGS_SQL = f"""
+WITH {HEART_RATE_READINGS_SQL},
+w AS (
+  SELECT *, count(value) OVER p AS cnt, avg(value) OVER p AS m, stddev_samp(value) OVER p AS s
+  FROM readings WHERE value IS NOT NULL
+  WINDOW p AS (PARTITION BY device ORDER BY ts, "partition", "offset" ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT device, "partition", "offset", ts, value,
+       CASE WHEN cnt >= 20 THEN m END AS mean, CASE WHEN cnt >= 20 THEN s END AS sd,
+       CASE WHEN cnt >= 20 AND s <> 0 THEN abs(value - m) / s END AS score,
+       coalesce(cnt >= 20 AND abs(value - m) > 3 * s, false) AS flagged
+FROM w
+"""
+
+TIME_THRESHOLD_TEMP_SQL = f"""
+WITH {TELEMETRY_RECORDS_SQL},
+readings AS (
+  SELECT device, ts, {numeric_member_sql('j', "'Temp'")} AS value FROM obj WHERE is_object AND device IS NOT NULL),
+w AS (
+  SELECT device, time_bucket(INTERVAL 10 MINUTES, ts) AS window_start, count(*) AS readings, avg(value) AS mean_temp
+  FROM readings WHERE value IS NOT NULL GROUP BY ALL)
+SELECT device, window_start, window_start + INTERVAL 10 MINUTES AS window_end, readings, mean_temp
+FROM w WHERE mean_temp < 35.0 OR mean_temp > 38.5
+"""
+
+COUNT_ANOMALIES_HOURLY_SQL = f"""
+WITH {TELEMETRY_RECORDS_SQL},
+c AS (
+  SELECT device, date_trunc('hour', ts) AS hour_start, count(*) AS events
+  FROM obj WHERE device IS NOT NULL GROUP BY ALL),
+g AS (
+  SELECT device, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+  FROM c GROUP BY device)
+SELECT g.device, g.hour_start, coalesce(c.events, 0) AS events,
+       CASE WHEN coalesce(c.events, 0) < 1 THEN 'dip' WHEN coalesce(c.events, 0) > 20 THEN 'spike' ELSE 'normal' END AS status
+FROM g LEFT JOIN c ON g.device = c.device AND g.hour_start = c.hour_start
+"""
+
+RULE_HITS_SQL = f"""{TELEMETRY_RECORDS_SQL},
+hits AS (
+  SELECT "partition", "offset", device, ts, rule_id, rule_name, severity, value FROM (
+    SELECT o."partition", o."offset", o.device, o.ts, r.rule_id, r.rule_name, r.severity, r.op, r.threshold,
+           {numeric_member_sql('o.j', 'r.field')} AS value
+    FROM obj o CROSS JOIN (SELECT * FROM detection_rules WHERE enabled) r
+    WHERE o.is_object) x
+  WHERE value IS NOT NULL AND CASE op WHEN '<' THEN value < threshold WHEN '>' THEN value > threshold
+                                      WHEN '<=' THEN value <= threshold WHEN '>=' THEN value >= threshold END)"""
+
+RULE_FILTER_MESSAGES_SQL = f"""
+WITH {RULE_HITS_SQL}
+SELECT "partition", "offset", device, ts, rule_id, rule_name, severity, value FROM hits
+"""
+
+DEDUP_RULE_ALERTS_SQL = f"""
+WITH {RULE_HITS_SQL}
+SELECT device, rule_id, severity, date_trunc('hour', ts) AS period_start, min(ts) AS first_ts, count(*) AS hits
+FROM hits GROUP BY device, rule_id, severity, date_trunc('hour', ts)
+"""

@@ -210,3 +210,95 @@ SELECT category,
        count(*) AS readings
 FROM h GROUP BY ALL
 """
+
+
+# Distinct telemetry records with their text, and whether it is a JSON object.
+TELEMETRY_RECORDS_SQL = """
+rec AS (
+  SELECT topic, "partition", "offset", "timestamp" AS ts, try(decode(value)) AS t
+  FROM device_messages
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1),
+chk AS (
+  SELECT *, coalesce(try(json_type(t)) = 'OBJECT', false) AS is_object FROM rec),
+obj AS (
+  SELECT *, try(json_extract_string(j, '$."SrcAddr"')) AS device
+  FROM (SELECT *, CASE WHEN is_object THEN t END AS j FROM chk))"""
+
+
+def numeric_member_sql(text: str, member: str) -> str:
+    """SQL for a JSON member read as a finite float32 number widened to double, else NULL."""
+    path = "'$.\"' || " + member + " || '\"'"
+    raw = "regexp_replace(try(json_extract_string(" + text + ", " + path + r")), '^\s+|\s+$', '', 'g')"
+    pattern = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+    return (f"CASE WHEN regexp_full_match({raw}, {pattern}) AND isfinite(TRY_CAST({raw} AS FLOAT)) "
+            f"THEN CAST(CAST({raw} AS FLOAT) AS DOUBLE) END")
+
+
+# The 25 features as a SQL list, in model order.
+FEATURE_LIST_SQL = "[" + ", ".join(f"'{f}'" for f in FEATURES) + "]"
+
+# Every feature of every distinct record: raw text (NULL when absent or JSON null) and its number.
+FEATURE_VALUES_SQL = f"""{TELEMETRY_RECORDS_SQL},
+longf AS (
+  SELECT "partition", "offset", ts, device, is_object, j, unnest({FEATURE_LIST_SQL}) AS name FROM obj),
+vals AS (
+  SELECT "partition", "offset", ts, device, is_object, name,
+         try(json_extract_string(j, '$."' || name || '"')) AS raw, {numeric_member_sql('j', 'name')} AS x
+  FROM longf),
+verdict AS (
+  SELECT "partition", "offset", any_value(ts) AS ts, any_value(device) AS device, bool_and(is_object) AS is_object,
+         bool_or(raw IS NULL) AS any_missing, bool_or(x IS NULL) AS any_bad
+  FROM vals GROUP BY "partition", "offset")"""
+
+REJECT_REASONS_SUMMARY_SQL = f"""
+WITH {FEATURE_VALUES_SQL}
+SELECT reason, count(*) AS records, count(DISTINCT device) AS devices FROM (
+  SELECT device, CASE WHEN NOT is_object THEN 'malformed' WHEN any_missing THEN 'missing_feature'
+                      WHEN any_bad THEN 'bad_number' END AS reason FROM verdict) r
+WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+DEVICE_FEATURE_SUMMARY_SQL = f"""
+WITH {FEATURE_VALUES_SQL},
+ok AS (SELECT "partition", "offset" FROM verdict WHERE is_object AND NOT any_missing AND NOT any_bad AND device IS NOT NULL)
+SELECT v.device, v.name AS feature, count(*) AS n, avg(v.x) AS mean, stddev_samp(v.x) AS sd, min(v.x) AS min, max(v.x) AS max
+FROM vals v JOIN ok USING ("partition", "offset") GROUP BY v.device, v.name
+"""
+
+# Logits of the deployed network for every valid record, evaluated from the weight table.
+SCORED_SQL = f"""{FEATURE_VALUES_SQL},
+ok AS (SELECT "partition", "offset", ts, device FROM verdict WHERE is_object AND NOT any_missing AND NOT any_bad),
+h AS (
+  SELECT v."partition", v."offset", w.out_unit AS unit, sum(w.weight * v.x) AS z
+  FROM vals v JOIN ok USING ("partition", "offset")
+  JOIN model_params w ON w.layer = 1 AND w.input_name = v.name GROUP BY ALL),
+h1 AS (
+  SELECT h."partition", h."offset", h.unit, greatest(h.z + b.weight, 0) AS a
+  FROM h JOIN model_params b ON b.layer = 1 AND b.in_unit = -1 AND b.out_unit = h.unit),
+l AS (
+  SELECT h1."partition", h1."offset", w.out_unit AS cls, sum(w.weight * h1.a) AS z
+  FROM h1 JOIN model_params w ON w.layer = 2 AND w.in_unit = h1.unit GROUP BY ALL),
+logits AS (
+  SELECT l."partition", l."offset", l.cls, l.z + b.weight AS logit
+  FROM l JOIN model_params b ON b.layer = 2 AND b.in_unit = -1 AND b.out_unit = l.cls),
+best AS (
+  SELECT "partition", "offset", arg_max(cls, struct_pack(l := logit, c := -cls)) AS prediction,
+         max(logit) AS m FROM logits GROUP BY ALL),
+probs AS (
+  SELECT lg."partition", lg."offset", best.prediction,
+         sum(CASE WHEN lg.cls = 0 THEN exp(lg.logit - best.m) END) / sum(exp(lg.logit - best.m)) AS p_normal
+  FROM logits lg JOIN best USING ("partition", "offset") GROUP BY ALL),
+scored AS (
+  SELECT ok."partition", ok."offset", ok.ts, ok.device, CAST(probs.prediction AS INTEGER) AS prediction, probs.p_normal,
+         try(json_extract_string(o.j, '$."Attack Category"')) AS attack_category
+  FROM ok JOIN probs USING ("partition", "offset") JOIN obj o USING ("partition", "offset"))"""
+
+CONFUSION_COUNTS_SQL = f"""
+WITH {SCORED_SQL}
+SELECT attack_category, prediction, count(*) AS readings FROM scored GROUP BY ALL
+"""
+
+MODEL_FLAGS_SQL = f"""
+WITH {SCORED_SQL}
+SELECT "partition", "offset", device, ts, prediction, 1 - p_normal AS score FROM scored WHERE prediction <> 0
+"""

@@ -18,6 +18,16 @@ CASES = [
     (device.events_telemetry_confusion, device.EVENTS_TELEMETRY_CONFUSION_SQL, ["events"]),
     (detectors.events_rolling_stddev, detectors.EVENTS_ROLLING_STDDEV_SQL, ["events"]),
     (logs.topic_delivery_report, logs.TOPIC_DELIVERY_REPORT_SQL, ["device_messages", "plant_messages", "raw_messages"]),
+    (detectors.sma_heart_rate, detectors.SMA_HEART_RATE_SQL, ["device_messages"]),
+    (detectors.rolling_stddev_flags, detectors.ROLLING_STDDEV_FLAGS_SQL, ["device_messages"]),
+    (detectors.time_threshold_temp, detectors.TIME_THRESHOLD_TEMP_SQL, ["device_messages"]),
+    (detectors.count_anomalies_hourly, detectors.COUNT_ANOMALIES_HOURLY_SQL, ["device_messages"]),
+    (detectors.rule_filter_messages, detectors.RULE_FILTER_MESSAGES_SQL, ["device_messages", "detection_rules"]),
+    (detectors.dedup_rule_alerts, detectors.DEDUP_RULE_ALERTS_SQL, ["device_messages", "detection_rules"]),
+    (device.reject_reasons_summary, device.REJECT_REASONS_SUMMARY_SQL, ["device_messages"]),
+    (device.device_feature_summary, device.DEVICE_FEATURE_SUMMARY_SQL, ["device_messages"]),
+    (device.confusion_counts, device.CONFUSION_COUNTS_SQL, ["device_messages", "model_params"]),
+    (device.model_flags, device.MODEL_FLAGS_SQL, ["device_messages", "model_params"]),
 ]
 
 

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorwatch.session import materialize
+
 CHUNK = "_chunk"
 HALO = "_halo"
 _BUCKET = "_bucket"
@@ -39,33 +41,50 @@ def _time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
-def assign_chunks(df: DataFrame, keys: Sequence[str], ts_col: str,
-                  target_rows: int = DEFAULT_TARGET_ROWS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``_chunk``: consecutive time buckets of a series grouped into chunks of about ``target_rows``.
+def chunk_layout(df: DataFrame, keys: Sequence[str], ts_col: str, target_rows: int = DEFAULT_TARGET_ROWS,
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Rows with ``_bucket`` and ``_chunk``, and the bucket table ``(keys, _bucket, _n, _chunk)``.
 
-    Chunk numbers rise with time within a series, so (chunk, order) sorts like order.
+    Consecutive time buckets of a series are grouped into chunks of about ``target_rows``;
+    chunk numbers rise with time within a series, so (chunk, order) sorts like order.
     """
     keys = list(keys)
     bucketed = df.withColumn(_BUCKET, _time_bucket(F.col(ts_col), bucket_seconds))
     counts = bucketed.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    chunk_map = counts.select(*keys, _BUCKET,
-                              F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(target_rows)).cast("long").alias(CHUNK))
-    return bucketed.join(chunk_map, [*keys, _BUCKET], "inner").drop(_BUCKET)
+    buckets = counts.select(*keys, _BUCKET, "_n",
+                            F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(target_rows)).cast("long").alias(CHUNK))
+    rows = bucketed.join(buckets.drop("_n"), [*keys, _BUCKET], "inner")
+    return rows, buckets
 
 
-def with_halo(chunked: DataFrame, keys: Sequence[str], order_cols: Sequence[str], lookback: int) -> DataFrame:
+def assign_chunks(df: DataFrame, keys: Sequence[str], ts_col: str,
+                  target_rows: int = DEFAULT_TARGET_ROWS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``_chunk``: consecutive time buckets of a series grouped into chunks of about ``target_rows``."""
+    rows, _ = chunk_layout(df, keys, ts_col, target_rows, bucket_seconds)
+    return rows.drop(_BUCKET)
+
+
+def with_halo(rows: DataFrame, buckets: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
+              lookback: int) -> DataFrame:
     """Union the chunk rows (``_halo`` false) with, per chunk, the ``lookback`` rows that precede it.
 
-    Only chunk tails (``lookback`` rows per chunk) are ranked per key, so the work
-    per key grows with its number of chunks, never with its rows.
+    A chunk's last ``lookback`` rows lie in its last few buckets, which the bucket counts
+    identify, so only rows of those buckets are ranked; the work per key grows with its number
+    of chunks, never with its rows, and no extra sort of all rows is needed.
     """
     keys = list(keys)
-    rows = chunked.withColumn(HALO, F.lit(False))
+    out = rows.withColumn(HALO, F.lit(False))
     if lookback <= 0:
-        return rows
+        return out.drop(_BUCKET)
+    multi = buckets.groupBy(*keys).agg(F.max(CHUNK).alias("_last")).where(F.col("_last") > 0).select(*keys)
+    later = Window.partitionBy(*keys, CHUNK).orderBy(F.col(_BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    tail_buckets = (buckets.join(multi, keys, "left_semi")
+                    .withColumn("_after", F.coalesce(F.sum("_n").over(later), F.lit(0)))
+                    .where(F.col("_after") < lookback).select(*keys, _BUCKET))
+    candidates = rows.join(tail_buckets, [*keys, _BUCKET], "left_semi").drop(_BUCKET)
     last_first = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c).desc() for c in order_cols])
-    tails = chunked.withColumn("_rd", F.row_number().over(last_first)).where(F.col("_rd") <= lookback).drop("_rd")
+    tails = candidates.withColumn("_rd", F.row_number().over(last_first)).where(F.col("_rd") <= lookback).drop("_rd")
     tails = tails.withColumn(_RANK, F.row_number().over(Window.partitionBy(*keys).orderBy(CHUNK, *order_cols)))
     ends = tails.groupBy(*keys, CHUNK).agg(F.max(_RANK).alias("_end"))
     prev_end = F.lag("_end").over(Window.partitionBy(*keys).orderBy(CHUNK))
@@ -74,7 +93,8 @@ def with_halo(chunked: DataFrame, keys: Sequence[str], order_cols: Sequence[str]
                                                          F.col("_prev_end"))).alias(_RANK)))
     halo = (wanted.join(tails.drop(CHUNK), [*keys, _RANK], "inner").drop(_RANK)
             .withColumn(HALO, F.lit(True)))
-    return rows.unionByName(halo.select(*rows.columns))
+    out = out.drop(_BUCKET)
+    return out.unionByName(halo.select(*out.columns))
 
 
 def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -87,17 +107,29 @@ def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
     return df, out_keys
 
 
+def needs_chunks(work: DataFrame, keys: Sequence[str], target_rows: int) -> bool:
+    """True when some series holds more than ``target_rows`` rows (a hot key)."""
+    largest = work.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return largest is not None and largest > target_rows
+
+
 def rolling_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], ts_col: str, lookback: int,
                  compute, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Run row-frame window expressions over each series without one task per hot key.
 
-    ``compute(window)`` returns a dict of new columns built on ``window`` (partitioned by
-    key and chunk, ordered by ``order_cols``); frames may reach ``lookback`` rows back.
+    ``compute(window)`` returns a dict of new columns built on ``window`` (ordered by
+    ``order_cols``); frames may reach ``lookback`` rows back.  The input is materialized once;
+    series no longer than ``target_rows`` use one window per series, and only when a series is
+    longer are series cut into chunks with halos.
     """
     original = df.columns
     work, wkeys = _null_safe_keys(df, keys)
-    chunked = assign_chunks(work, wkeys, ts_col, target_rows)
-    both = with_halo(chunked, wkeys, order_cols, lookback)
+    work = materialize(work)
+    if not needs_chunks(work, wkeys, target_rows):
+        out = work.withColumns(compute(Window.partitionBy(*wkeys).orderBy(*order_cols)))
+        return out.drop(*wkeys).select(*original, *[c for c in out.columns if c not in original and c not in wkeys])
+    rows, buckets = chunk_layout(work, wkeys, ts_col, target_rows)
+    both = with_halo(rows, buckets, wkeys, order_cols, lookback)
     w = Window.partitionBy(*wkeys, CHUNK).orderBy(*order_cols)
     out = both.withColumns(compute(w)).where(~F.col(HALO))
     return out.drop(HALO, CHUNK, *wkeys).select(*original, *[c for c in out.columns if c not in original and c not in (HALO, CHUNK, *wkeys)])
@@ -143,24 +175,51 @@ def ema(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], ts_col: s
     """
     original = df.columns
     work, wkeys = _null_safe_keys(df, keys)
-    chunked = assign_chunks(work, wkeys, ts_col, target_rows)
+    work = materialize(work)
     decay = 1.0 - alpha
+    order = list(order_cols)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="mergesort")
+        xs = pdf[value].to_numpy(dtype=np.float64)
+        res = np.empty(len(xs))
+        start = pdf["_in"].iloc[0] if len(xs) else None
+        e = float(xs[0]) if start is None or pd.isna(start) else float(start)
+        for i, x in enumerate(xs):
+            e = alpha * x + decay * e
+            res[i] = e
+        pdf[out] = res
+        return pdf
+
+    if not needs_chunks(work, wkeys, target_rows):
+        whole = work.withColumns({CHUNK: F.lit(0).cast("long"), "_in": F.lit(None).cast("double")})
+        schema = T.StructType(whole.schema.fields + [T.StructField(out, T.DoubleType())])
+        return whole.groupBy(*wkeys).applyInPandas(run, schema).select(*original, out)
+    rows, buckets = chunk_layout(work, wkeys, ts_col, target_rows)
+    chunked = rows.drop(_BUCKET)
+    chunks = buckets.select(*wkeys, CHUNK).distinct()
+    chunks = chunks.withColumn("_final", F.col(CHUNK) == F.max(CHUNK).over(Window.partitionBy(*wkeys)))
+    # Summaries (length and end value from a zero start) are needed only for chunks that have a successor;
+    # the first value of a series seeds it.  Single-chunk series need neither.
+    open_rows = chunked.join(chunks.where(~F.col("_final")).select(*wkeys, CHUNK), [*wkeys, CHUNK], "left_semi")
     last_first = Window.partitionBy(*wkeys, CHUNK).orderBy(*[F.col(c).desc() for c in order_cols])
-    summaries = (chunked.withColumn("_rd", F.row_number().over(last_first))
+    summaries = (open_rows.withColumn("_rd", F.row_number().over(last_first))
                  .groupBy(*wkeys, CHUNK)
                  .agg(F.count(F.lit(1)).alias("_len"),
                       F.sum(F.lit(alpha) * F.col(value) * F.pow(F.lit(decay), F.col("_rd") - 1)).alias("_tail"),
                       F.min_by(F.col(value), F.struct(*order_cols)).alias("_first")))
+    summaries = chunks.select(*wkeys, CHUNK).join(summaries, [*wkeys, CHUNK], "left")
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(CHUNK)
         state = None
         incoming = []
         for length, tail, first in zip(pdf["_len"], pdf["_tail"], pdf["_first"]):
-            if state is None:
+            if state is None and not pd.isna(first):
                 state = float(first)
             incoming.append(state)
-            state = decay ** int(length) * state + float(tail)
+            if not pd.isna(length):
+                state = decay ** int(length) * state + float(tail)
         return pd.DataFrame({**{k: pdf[k].to_numpy() for k in wkeys}, CHUNK: pdf[CHUNK].to_numpy(), "_in": incoming})
 
     key_fields = [T.StructField(k, T.StringType()) for k in wkeys]
@@ -169,19 +228,6 @@ def ema(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], ts_col: s
 
     with_start = chunked.join(starts, [*wkeys, CHUNK], "inner")
     schema = T.StructType(with_start.schema.fields + [T.StructField(out, T.DoubleType())])
-    order = list(order_cols)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        xs = pdf[value].to_numpy(dtype=np.float64)
-        res = np.empty(len(xs))
-        e = float(pdf["_in"].iloc[0]) if len(xs) else 0.0
-        for i, x in enumerate(xs):
-            e = alpha * x + decay * e
-            res[i] = e
-        pdf[out] = res
-        return pdf
-
     result = with_start.groupBy(*wkeys, CHUNK).applyInPandas(run, schema)
     return result.select(*original, out)
 
@@ -235,7 +281,10 @@ def trailing_range_mean(df: DataFrame, keys: Sequence[str], ts_col: str, value:
     original = df.columns
     work, wkeys = _null_safe_keys(df, keys)
     span_us = span_seconds * 1_000_000
-    work = work.withColumn("_t", F.unix_micros(F.col(ts_col).cast("timestamp")))
+    work = materialize(work.withColumn("_t", F.unix_micros(F.col(ts_col).cast("timestamp"))))
+    if not needs_chunks(work, wkeys, target_rows):
+        w = Window.partitionBy(*wkeys).orderBy("_t").rangeBetween(-span_us, 0)
+        return work.select(*original, F.avg(F.col(value)).over(w).alias("_avg"), F.count(F.col(value)).over(w).alias("_cnt"))
     data = work.withColumns({"_kind": F.lit(1), "_v": F.col(value).cast("double"), "_at": F.col("_t")})
     queries = (work.select(*wkeys, "_t").dropDuplicates([*wkeys, "_t"])
                .select(*wkeys, F.col("_t").alias("_at"), (F.col("_t") - F.lit(span_us)).alias("_t"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch.operators import detectors as det
 from sensorwatch.operators import series
-from sensorwatch.operators.telemetry import parse_field_values, parse_json_object
+from sensorwatch.operators.telemetry import parse_field_values, parse_json_object, parse_telemetry
 from sensorwatch.operators.network import DenseNetwork
 from sensorwatch.plans.device import (TELEMETRY_RECORDS_SQL, deployed_network, device_envelopes, field_readings,
                                       flags_from_scored, numeric_member_sql, score_readings, valid_readings)
@@ -144,15 +144,23 @@ def dedup_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_log_of(env: DataFrame, rules: list[det.Rule], net: DenseNetwork) -> DataFrame:
-    rolling = (rolling_of(env).where(F.col("flagged"))
+    """Rolling-deviation, rule and model hits from one parse and one de-duplication of the records."""
+    parsed = distinct_records(parse_telemetry(env).drop("reject_reason", "is_object"))
+    heart = (parsed.where(F.col("device").isNotNull() & F.col("Heart_rate").isNotNull())
+             .select("device", "partition", "offset", F.col("timestamp").alias("ts"),
+                     F.col("Heart_rate").cast("double").alias("value")))
+    rolling = (series.rolling_deviation(heart, ["device"], SERIES_ORDER, "ts", "value").where(F.col("flagged"))
                .select("ts", F.col("device").alias("series_key"), "partition", "offset",
                        F.lit("rolling_stddev").alias("detector"), "value", "score",
                        F.lit(None).cast("string").alias("severity")))
-    rule_rows = (rule_hits_of(env, rules)
+    fields = sorted({r.field for r in rules})
+    readings = parsed.select("partition", "offset", "device", F.col("timestamp").alias("ts"),
+                             *[F.col(f).cast("double").alias(f) for f in fields])
+    rule_rows = (det.rule_hits(readings, rules)
                  .select("ts", F.col("device").alias("series_key"), "partition", "offset",
                          F.concat(F.lit("rule:"), F.col("rule_name")).alias("detector"), "value",
                          F.lit(None).cast("double").alias("score"), "severity"))
-    model = (flags_from_scored(score_readings(valid_readings(env), net))
+    model = (flags_from_scored(score_readings(parsed.where(F.col("valid")).drop("valid"), net))
              .select("ts", F.col("device").alias("series_key"), "partition", "offset", F.lit("model").alias("detector"),
                      F.col("prediction").cast("double").alias("value"), "score",
                      F.lit(None).cast("string").alias("severity")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorwatch.session import materialize
+
 # Offsets per chunk when scanning a partition for running maxima.
 OFFSETS_PER_CHUNK = 1_000_000
 
@@ -18,8 +20,8 @@ def delivery_report(envelopes: DataFrame, late_after_seconds: int = 600,
     offset chunk and combined with the maxima of earlier chunks, so one big partition is
     scanned by many tasks rather than one.
     """
-    records = (envelopes.groupBy("topic", "partition", "offset")
-               .agg(F.count(F.lit(1)).alias("_copies"), F.max("timestamp").alias("ts")))
+    records = materialize(envelopes.groupBy("topic", "partition", "offset")
+                          .agg(F.count(F.lit(1)).alias("_copies"), F.max("timestamp").alias("ts")))
     records = records.withColumn("_chunk", F.floor(F.col("offset") / F.lit(offsets_per_chunk)))
     chunk_max = records.groupBy("topic", "partition", "_chunk").agg(F.max("ts").alias("_cmax"))
     earlier = Window.partitionBy("topic", "partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,22 +41,29 @@ def count_anomalies(events: DataFrame, keys: Sequence[str], ts: str, low: int |
 
 def fill_periods(counts: DataFrame, keys: Sequence[str], low: int | None = 1, high: int | None = 20,
                  period: str = "hour") -> DataFrame:
-    """Complete per-key period counts (``keys, {period}_start, events``) with zero periods and a status."""
+    """Complete per-key period counts (``keys, {period}_start, events``) with zero periods and a status.
+
+    Each counted period emits itself plus the empty periods up to the key's next counted one, so
+    the gaps are filled in one pass over the counts (one window per key over at most its number
+    of periods), with no grid join.
+    """
     keys = list(keys)
     start_col = f"{period}_start"
     step = F.expr(f"INTERVAL 1 {period.upper()}")
-    spans = counts.groupBy(*keys).agg(F.min(start_col).alias("_lo"), F.max(start_col).alias("_hi"))
-    grid = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias(start_col)).alias("g")
-    found = counts.alias("c")
-    cond = [F.col(f"g.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys] + [F.col(f"g.{start_col}") == F.col(f"c.{start_col}")]
-    joined = grid.join(found, cond, "left").select(*[F.col(f"g.{k}").alias(k) for k in keys], F.col(f"g.{start_col}").alias(start_col),
-                                                   F.coalesce(F.col("c.events"), F.lit(0)).cast("long").alias("events"))
+    nxt = F.lead(start_col).over(Window.partitionBy(*keys).orderBy(start_col))
+    with_next = counts.withColumn("_next", nxt)
+    gap = F.when(F.col("_next") > F.col(start_col) + step,
+                 F.sequence(F.col(start_col) + step, F.col("_next") - step, step)).otherwise(
+        F.array().cast(T.ArrayType(T.TimestampType())))
+    entries = F.concat(F.array(F.struct(F.col(start_col).alias("p"), F.col("events").cast("long").alias("e"))),
+                       F.transform(gap, lambda p: F.struct(p.alias("p"), F.lit(0).cast("long").alias("e"))))
+    filled = with_next.select(*keys, F.inline(entries)).withColumnsRenamed({"p": start_col, "e": "events"})
     status = F.lit("normal")
     if high is not None:
         status = F.when(F.col("events") > high, "spike").otherwise(status)
     if low is not None:
         status = F.when(F.col("events") < low, "dip").otherwise(status)
-    return joined.withColumn("status", status)
+    return filled.withColumn("status", status)
 
 
 def time_threshold(readings: DataFrame, keys: Sequence[str], ts: str, value: str, width: str = "10 minutes",

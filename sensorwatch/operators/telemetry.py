@@ -33,16 +33,24 @@ def message_schema(fields: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())])
 
 
-def parse_json_object(value: Column, fields: Sequence[str]) -> tuple[Column, Column]:
-    """Parse binary ``value`` as a JSON object; return (struct of text fields, is_object flag).
+def with_json_object(df: DataFrame, fields: Sequence[str], value: str = "value") -> DataFrame:
+    """Add ``_j`` (the binary ``value`` parsed as a JSON object, all members as text) and ``is_object``.
 
-    A value is an object only when it is valid UTF-8 and parses as a JSON object
-    (truncated text, arrays, scalars and invalid bytes are not).
+    A value is an object only when it is valid UTF-8 and parses as a JSON object (truncated text,
+    arrays, scalars and invalid bytes are not).  The parse is added as its own column so every
+    later expression reads the parsed struct instead of repeating the parse.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, message_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    is_object = F.coalesce(F.is_valid_utf8(text) & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
-    return parsed, is_object
+    text = F.col(value).cast("string")
+    parsed = df.withColumn("_j", F.from_json(text, message_schema(fields),
+                                             {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
+    ok = F.is_valid_utf8(text) & F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
+    return parsed.withColumn("is_object", F.coalesce(ok, F.lit(False)))
+
+
+def device_of(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``device``: the ``SrcAddr`` member when the value is a JSON object holding it, else NULL."""
+    parsed = with_json_object(df, [DEVICE_FIELD], value)
+    return parsed.withColumn("device", F.when(F.col("is_object"), F.col(f"_j.{DEVICE_FIELD}"))).drop("_j", "is_object")
 
 
 def label_of(category: Column, label_map: dict[str, int] = LABEL_MAP) -> Column:
@@ -63,8 +71,7 @@ def parse_telemetry(envelopes: DataFrame, features: Sequence[str] = FEATURES,
     as raw text, ``is_object``, ``valid`` and ``reject_reason`` (NULL for valid rows).
     """
     fields = list(dict.fromkeys([DEVICE_FIELD, CATEGORY_FIELD, *features, *extra_fields]))
-    parsed, is_object = parse_json_object(F.col("value"), fields)
-    base = envelopes.select(*[F.col(c) for c in keep], parsed.alias("_j"), is_object.alias("is_object"))
+    base = with_json_object(envelopes, fields).select(*[F.col(c) for c in keep], "_j", "is_object")
 
     cols = [F.col(c) for c in keep]
     cols += [F.col("_j")[DEVICE_FIELD].alias("device"), F.col("_j")[CATEGORY_FIELD].alias("attack_category")]
@@ -99,10 +106,10 @@ def parse_field_values(envelopes: DataFrame, fields: Sequence[str],
     Used by detectors that read one or two fields: the JSON is parsed once with a
     narrow schema, so the other members are skipped.
     """
-    parsed, is_object = parse_json_object(F.col("value"), [DEVICE_FIELD, *fields])
-    cols = [F.col(c) for c in keep] + [is_object.alias("is_object"), F.when(is_object, parsed[DEVICE_FIELD]).alias("device")]
+    parsed = with_json_object(envelopes, [DEVICE_FIELD, *fields]).select(*[F.col(c) for c in keep], "_j", "is_object")
+    cols = [F.col(c) for c in keep] + [F.col("is_object"), F.when(F.col("is_object"), F.col(f"_j.{DEVICE_FIELD}")).alias("device")]
     for f in fields:
-        t = strip_space(parsed[f])
+        t = strip_space(F.col("_j")[f])
         fv = t.try_cast("float")
-        cols.append(F.when(is_object & t.rlike(DECIMAL_PATTERN) & is_finite(fv), fv.cast("double")).alias(f))
-    return envelopes.select(*cols)
+        cols.append(F.when(F.col("is_object") & t.rlike(DECIMAL_PATTERN) & is_finite(fv), fv.cast("double")).alias(f))
+    return parsed.select(*cols)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from sensorwatch.operators import detectors as det
 from sensorwatch.operators import series
-from sensorwatch.operators.telemetry import parse_field_values, parse_json_object, parse_telemetry
+from sensorwatch.operators.telemetry import device_of, parse_field_values, parse_telemetry
 from sensorwatch.operators.network import DenseNetwork
 from sensorwatch.plans.device import (TELEMETRY_RECORDS_SQL, deployed_network, device_envelopes, field_readings,
                                       flags_from_scored, numeric_member_sql, score_readings, valid_readings)
 from sensorwatch.schemas import ANOMALY_LOG_COLUMNS
-from sensorwatch.session import ensure_utc
+from sensorwatch.session import ensure_utc, materialize
 from sensorwatch.sources.tables import read_table
 from sensorwatch.sources.topics import distinct_records
 
@@ -85,9 +85,7 @@ def error_rate_drift(spark: SparkSession, data_dir: str, min_n: int = 30, warn:
 
 def device_events_of(env: DataFrame) -> DataFrame:
     """Distinct records that are JSON objects with a device, whatever their features."""
-    parsed, is_object = parse_json_object(F.col("value"), ["SrcAddr"])
-    rows = env.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
-                      F.when(is_object, parsed["SrcAddr"]).alias("device"))
+    rows = device_of(env).select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "device")
     return distinct_records(rows).where(F.col("device").isNotNull())
 
 
@@ -145,7 +143,7 @@ def dedup_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_log_of(env: DataFrame, rules: list[det.Rule], net: DenseNetwork) -> DataFrame:
     """Rolling-deviation, rule and model hits from one parse and one de-duplication of the records."""
-    parsed = distinct_records(parse_telemetry(env).drop("reject_reason", "is_object"))
+    parsed = materialize(distinct_records(parse_telemetry(env).drop("reject_reason", "is_object")))
     heart = (parsed.where(F.col("device").isNotNull() & F.col("Heart_rate").isNotNull())
              .select("device", "partition", "offset", F.col("timestamp").alias("ts"),
                      F.col("Heart_rate").cast("double").alias("value")))

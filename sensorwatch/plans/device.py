@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch.functions.numbers import truncate_to_long
 from sensorwatch.operators.network import DenseNetwork, load_network_table, score_rows
-from sensorwatch.operators.telemetry import parse_field_values, parse_json_object, parse_telemetry
+from sensorwatch.operators.telemetry import device_of, parse_field_values, parse_telemetry
 from sensorwatch.schemas import FEATURES, IOMT_FLOAT_FIELDS, IOMT_INT_FIELDS
 from sensorwatch.session import ensure_utc
 from sensorwatch.sources.tables import read_table
@@ -132,9 +132,7 @@ def attach_predictions_by_message(spark: SparkSession, data_dir: str) -> DataFra
     """
     ensure_utc(spark)
     env = device_envelopes(spark, data_dir)
-    parsed, is_object = parse_json_object(F.col("value"), ["SrcAddr"])
-    records = distinct_records(env.select("topic", "partition", "offset",
-                                          F.when(is_object, parsed["SrcAddr"]).alias("device")))
+    records = distinct_records(device_of(env).select("topic", "partition", "offset", "device"))
     records = records.withColumn("message_id", message_id())
     predictions = (distinct_records(env.select("topic", "partition", "offset"))
                    .select(message_id().alias("message_id"), (F.col("offset") % 3).cast("int").alias("prediction"))

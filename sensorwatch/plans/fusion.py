@@ -12,7 +12,7 @@ from sensorwatch.operators.telemetry import CORRUPT
 from sensorwatch.plans.device import deployed_network, device_envelopes, score_readings, valid_readings
 from sensorwatch.session import ensure_utc
 from sensorwatch.sources.tables import read_table
-from sensorwatch.sources.topics import distinct_records
+from sensorwatch.sources.topics import distinct_records, widen_small_scan
 
 KINDS = ("device", "plant", "logs")
 SIGNAL_COLUMNS = ("kind", "topic", "partition", "offset", "ts")
@@ -26,17 +26,22 @@ def device_signals(env: DataFrame, net: DenseNetwork) -> DataFrame:
     return hits.select(F.lit("device").alias("kind"), "topic", "partition", "offset", F.col("timestamp").alias("ts"))
 
 
-def plant_signals(env: DataFrame) -> DataFrame:
-    ok = accepted(parse_plant_messages(env))
+def plant_signals(env: DataFrame, dedupe: bool = True) -> DataFrame:
+    parsed = parse_plant_messages(env).drop("raw_value")
+    ok = accepted(distinct_records(parsed) if dedupe else parsed)
     hits = ok.where((F.col("Normal_Attack") == "Attack") & F.col("reading_time").isNotNull())
     return hits.select(F.lit("plant").alias("kind"), "topic", "partition", "offset", F.col("reading_time").alias("ts"))
 
 
-def log_signals(env: DataFrame) -> DataFrame:
+def log_signals(env: DataFrame, dedupe: bool = True) -> DataFrame:
     text = F.col("value").cast("string")
-    j = F.from_json(text, _TYPE_ONLY, {"columnNameOfCorruptRecord": CORRUPT})
-    is_error = F.coalesce(F.is_valid_utf8(text) & j.isNotNull() & j[CORRUPT].isNull() & (j["type"] == "error"), F.lit(False))
-    return env.where((F.col("topic") == "logs") & is_error).select(
+    parsed = env.where(F.col("topic") == "logs").withColumn(
+        "_j", F.from_json(text, _TYPE_ONLY, {"columnNameOfCorruptRecord": CORRUPT}))
+    is_error = F.coalesce(F.is_valid_utf8(text) & F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
+                          & (F.col("_j.type") == "error"), F.lit(False))
+    flagged = parsed.select("topic", "partition", "offset", "timestamp", is_error.alias("_err"))
+    flagged = distinct_records(flagged) if dedupe else flagged
+    return flagged.where(F.col("_err")).select(
         F.lit("logs").alias("kind"), "topic", "partition", "offset", F.col("timestamp").alias("ts"))
 
 
@@ -55,6 +60,6 @@ def multimodal_fusion(spark: SparkSession, data_dir: str, min_modalities: int =
     ensure_utc(spark)
     net = deployed_network(spark, data_dir)
     signals = (device_signals(device_envelopes(spark, data_dir), net)
-               .unionByName(plant_signals(read_table(spark, data_dir, "plant_messages")))
-               .unionByName(log_signals(read_table(spark, data_dir, "raw_messages"))))
+               .unionByName(plant_signals(widen_small_scan(read_table(spark, data_dir, "plant_messages"))))
+               .unionByName(log_signals(widen_small_scan(read_table(spark, data_dir, "raw_messages")))))
     return fuse(signals, min_modalities)

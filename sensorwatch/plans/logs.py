@@ -22,15 +22,17 @@ def raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen_small_scan(read_table(spark, data_dir, "raw_messages"))
 
 
-def log_records(spark: SparkSession, data_dir: str, topics=LOG_TOPICS) -> DataFrame:
+def log_documents(spark: SparkSession, data_dir: str, topics=LOG_TOPICS) -> DataFrame:
+    """Structured documents, one per distinct record; parsed before the de-duplication so later
+    filters stay above it and never repeat the parse."""
     env = raw_topics(spark, data_dir).where(F.col("topic").isin(*topics))
-    return distinct_records(env)
+    return distinct_records(structure_logs(env), ("log_id",))
 
 
 def format_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log messages of the log topics as structured documents (time, type, host, level, message)."""
     ensure_utc(spark)
-    return structure_logs(log_records(spark, data_dir))
+    return log_documents(spark, data_dir)
 
 
 def search_logs(spark: SparkSession, data_dir: str, terms=("pump", "ERROR"),
@@ -43,14 +45,12 @@ def search_logs(spark: SparkSession, data_dir: str, terms=("pump", "ERROR"),
 def log_error_spikes(spark: SparkSession, data_dir: str, high: int = 10) -> DataFrame:
     """Error logs per hour on the ``logs`` topic, silent hours included, hours above ``high`` marked."""
     ensure_utc(spark)
-    docs = structure_logs(log_records(spark, data_dir, topics=("logs",)))
+    docs = log_documents(spark, data_dir, topics=("logs",))
     hours = docs.select(F.date_trunc("hour", "ts").alias("hour_start"),
                         is_error_log(F.col("level"), F.col("type")).cast("long").alias("_err"))
-    per_hour = hours.groupBy("hour_start").agg(F.sum("_err").alias("errors"))
-    span = per_hour.agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
-    grid = span.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    out = grid.join(per_hour, "hour_start", "left").select("hour_start", F.coalesce("errors", F.lit(0)).cast("long").alias("errors"))
-    return out.withColumn("spike", F.col("errors") > high)
+    per_hour = hours.groupBy("hour_start").agg(F.sum("_err").alias("events"))
+    filled = det.fill_periods(per_hour, [], low=None, high=None, period="hour")
+    return filled.select("hour_start", F.col("events").alias("errors"), (F.col("events") > high).alias("spike"))
 
 
 def mirror_records(env: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from sensorwatch.operators.clustering import fit_outlier_model, load_outlier_mod
 from sensorwatch.operators.logs import format_logs as structure_logs
 from sensorwatch.operators.splits import features_complete
 from sensorwatch.operators.plant import parse_plant_messages
-from sensorwatch.operators.telemetry import parse_json_object, parse_telemetry
+from sensorwatch.operators.telemetry import device_of, parse_telemetry
 from sensorwatch.plans import detectors as D
 from sensorwatch.plans import device as V
 from sensorwatch.plans import fusion as U
@@ -46,8 +46,7 @@ def device_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 def with_device(env: DataFrame) -> DataFrame:
     """Envelope rows plus the device address (NULL when the value is not an object or lacks it)."""
-    parsed, is_object = parse_json_object(F.col("value"), ["SrcAddr"])
-    return env.withColumn("device", F.when(is_object, parsed["SrcAddr"]))
+    return device_of(env)
 
 
 def _recompute(spark, name, stream, keys, compute, output: str | None = None) -> DataFrame:
@@ -238,8 +237,10 @@ def multimodal_fusion_stream(spark: SparkSession, data_dir: str, output: str | N
     root = output or scratch_path(spark, "fusion-stream")
     net = V.deployed_network(spark, data_dir)
     dev = U.device_signals(stream_envelopes(spark, table_path(data_dir, "device_messages"), max_files_per_trigger), net)
-    plant = U.plant_signals(stream_envelopes(spark, table_path(data_dir, "plant_messages"), max_files_per_trigger))
-    logs = U.log_signals(stream_envelopes(spark, table_path(data_dir, "raw_messages"), max_files_per_trigger))
+    plant = U.plant_signals(stream_envelopes(spark, table_path(data_dir, "plant_messages"), max_files_per_trigger),
+                            dedupe=False)
+    logs = U.log_signals(stream_envelopes(spark, table_path(data_dir, "raw_messages"), max_files_per_trigger),
+                         dedupe=False)
     return W.fused_windows(spark, dev.unionByName(plant).unionByName(logs), root)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.operators import detectors as det
-from sensorwatch.operators.telemetry import parse_field_values, parse_json_object
+from sensorwatch.operators.telemetry import device_of, parse_field_values
 from sensorwatch.sources.topics import RECORD_KEY
 from sensorwatch.streaming.runner import BATCH, read_output, run_until_done, write_batch
 
@@ -69,10 +69,8 @@ def time_threshold(spark: SparkSession, envelopes: DataFrame, root: str, field:
 def device_hours(spark: SparkSession, envelopes: DataFrame, root: str, low: int = 1, high: int = 20) -> DataFrame:
     """Messages per device and hour kept in state; silent hours between a device's first and last
     hour are filled with zero when the table is read."""
-    parsed, is_object = parse_json_object(F.col("value"), ["SrcAddr"])
-    events = (envelopes.dropDuplicates(list(RECORD_KEY))
-              .select(F.col("timestamp").alias("ts"), F.when(is_object, parsed["SrcAddr"]).alias("device"))
-              .where(F.col("device").isNotNull()))
+    events = (device_of(envelopes.dropDuplicates(list(RECORD_KEY)))
+              .select(F.col("timestamp").alias("ts"), "device").where(F.col("device").isNotNull()))
     agg = (events.groupBy("device", F.date_trunc("hour", "ts").alias("hour_start"))
            .agg(F.count(F.lit(1)).alias("events")))
     log = Changelog(spark, f"{root}/hours", ["device", "hour_start"])

@@ -150,31 +150,59 @@ DDM_SCHEMA_FIELDS = [T.StructField("n", T.LongType()), T.StructField("p", T.Doub
                      T.StructField("s", T.DoubleType()), T.StructField("state", T.StringType())]
 
 
-def ddm_states(errors: np.ndarray, state, min_n: int = 30, warn: float = 2.0, drift: float = 3.0):
-    """Run DDM over a run of 0/1 errors from ``state = (n, errs, p_min, s_min)`` (None = fresh)."""
+def ddm_states(errors: np.ndarray, state, min_n: int = 30, warn: float = 2.0, drift: float = 3.0,
+               block: int = 256, max_block: int = 1 << 16):
+    """Run DDM over a run of 0/1 errors from ``state = (n, errs, p_min, s_min)`` (None = fresh).
+
+    Between two drifts every quantity is a prefix sum or a running minimum, so the run is
+    evaluated a block at a time with NumPy: cumulative counts give ``p`` and ``s``, the running
+    minimum of ``p + s`` (strict improvements only) gives ``p_min`` and ``s_min``, and the first
+    drift in the block ends it, resetting the state.  Blocks double while no drift occurs.  The
+    arithmetic is the same as a row-by-row scan, so the states are identical.
+    """
     n, errs, p_min, s_min = state if state is not None else (0, 0, math.inf, math.inf)
-    out_n = np.empty(len(errors), dtype=np.int64)
-    out_p = np.empty(len(errors))
-    out_s = np.empty(len(errors))
-    out_state = []
-    for i, e in enumerate(errors):
-        n += 1
-        errs += int(e)
-        p = errs / n
-        s = math.sqrt(p * (1.0 - p) / n)
-        if n >= min_n and p + s < p_min + s_min:
-            p_min, s_min = p, s
-        if n >= min_n and p + s > p_min + drift * s_min:
-            label = "drift"
-        elif n >= min_n and p + s > p_min + warn * s_min:
-            label = "warning"
-        else:
-            label = "normal"
-        out_n[i], out_p[i], out_s[i] = n, p, s
-        out_state.append(label)
-        if label == "drift":
+    errors = np.asarray(errors, dtype=np.int64)
+    m = len(errors)
+    out_n = np.empty(m, dtype=np.int64)
+    out_p = np.empty(m)
+    out_s = np.empty(m)
+    out_code = np.zeros(m, dtype=np.int8)
+    pos = 0
+    size = block
+    while pos < m:
+        chunk = errors[pos:pos + size]
+        k = len(chunk)
+        nn = n + np.arange(1, k + 1, dtype=np.int64)
+        ee = errs + np.cumsum(chunk)
+        p = ee / nn
+        s = np.sqrt(p * (1.0 - p) / nn)
+        ps = p + s
+        eligible = nn >= min_n
+        cand = np.where(eligible, ps, math.inf)
+        before = np.minimum.accumulate(np.concatenate(([p_min + s_min], cand)))[:-1]
+        improved = cand < before
+        last = np.maximum.accumulate(np.where(improved, np.arange(k), -1))
+        has = last >= 0
+        idx = np.where(has, last, 0)
+        pm = np.where(has, p[idx], p_min)
+        sm = np.where(has, s[idx], s_min)
+        is_drift = eligible & (ps > pm + drift * sm)
+        is_warn = eligible & ~is_drift & (ps > pm + warn * sm)
+        hits = np.flatnonzero(is_drift)
+        stop = hits[0] + 1 if len(hits) else k
+        sl = slice(pos, pos + stop)
+        out_n[sl], out_p[sl], out_s[sl] = nn[:stop], p[:stop], s[:stop]
+        out_code[sl] = np.where(is_drift[:stop], 2, np.where(is_warn[:stop], 1, 0))
+        pos += stop
+        if len(hits):
             n, errs, p_min, s_min = 0, 0, math.inf, math.inf
-    return (out_n, out_p, out_s, out_state), (n, errs, p_min, s_min)
+            size = block
+        else:
+            n, errs = int(nn[-1]), int(ee[-1])
+            p_min, s_min = float(pm[-1]), float(sm[-1])
+            size = min(size * 2, max_block)
+    labels = np.array(["normal", "warning", "drift"], dtype=object)[out_code]
+    return (out_n, out_p, out_s, list(labels)), (n, errs, p_min, s_min)
 
 
 def error_rate_drift(scored: DataFrame, keys: Sequence[str], order_cols: Sequence[str], error_col: str = "error",

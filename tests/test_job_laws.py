@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorwatch.operators.clustering import squared_distances
-from sensorwatch.plans import flows, logs, ml, plant, points
+from sensorwatch.plans import detectors, flows, logs, ml, plant, points
 from sensorwatch.schemas import FEATURES
 
 
@@ -179,3 +179,47 @@ def test_mirror_decodes_like_python(spark, sf001):
     for idx, row in raw.head(300).iterrows():
         expected = None if row["value"] is None else bytes(row["value"]).decode("utf-8", errors="replace")
         assert out.loc[idx, "value"] == expected
+
+
+def _ddm_reference(errors, min_n=30, warn=2.0, drift=3.0):
+    n, errs, p_min, s_min = 0, 0, math.inf, math.inf
+    out = []
+    for e in errors:
+        n += 1
+        errs += int(e)
+        p = errs / n
+        s = math.sqrt(p * (1.0 - p) / n)
+        if n >= min_n and p + s < p_min + s_min:
+            p_min, s_min = p, s
+        if n >= min_n and p + s > p_min + drift * s_min:
+            state = "drift"
+        elif n >= min_n and p + s > p_min + warn * s_min:
+            state = "warning"
+        else:
+            state = "normal"
+        out.append((n, p, s, state))
+        if state == "drift":
+            n, errs, p_min, s_min = 0, 0, math.inf, math.inf
+    return out
+
+
+@pytest.mark.parametrize("batch_rows", [37, 10_000])
+def test_error_rate_drift_equals_row_scan(spark, sf001, batch_rows):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(batch_rows))
+    try:
+        out = detectors.error_rate_drift(spark, sf001).toPandas()
+    finally:
+        spark.conf.set(key, before)
+    assert list(out.columns) == ["device", "partition", "offset", "ts", "error", "n", "p", "s", "state"]
+    assert not out.duplicated(["partition", "offset"]).any()
+    assert out["device"].notna().all()
+    assert (out["state"] == "drift").any() or len(out) < 31
+    for _, g in out.groupby("device"):
+        g = g.sort_values(["ts", "partition", "offset"])
+        expected = _ddm_reference(g["error"].to_numpy())
+        assert list(g["n"]) == [r[0] for r in expected]
+        assert np.allclose(g["p"].to_numpy(), [r[1] for r in expected], rtol=0, atol=0)
+        assert np.allclose(g["s"].to_numpy(), [r[2] for r in expected], rtol=0, atol=0)
+        assert list(g["state"]) == [r[3] for r in expected]

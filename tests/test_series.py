@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -128,3 +131,42 @@ def test_trailing_range_mean_equals_range_window(spark):
         assert [g[0] for g in got] == [e[0] for e in expected]
         for (_, a, c), (_, ea, ec) in zip(got, expected):
             assert c == ec and abs(a - ea) < 1e-9
+
+
+def _ddm_row_by_row(errors, min_n=30, warn=2.0, drift=3.0):
+    n, errs, p_min, s_min = 0, 0, math.inf, math.inf
+    out = []
+    for e in errors:
+        n += 1
+        errs += int(e)
+        p = errs / n
+        s = math.sqrt(p * (1.0 - p) / n)
+        if n >= min_n and p + s < p_min + s_min:
+            p_min, s_min = p, s
+        if n >= min_n and p + s > p_min + drift * s_min:
+            label = "drift"
+        elif n >= min_n and p + s > p_min + warn * s_min:
+            label = "warning"
+        else:
+            label = "normal"
+        out.append((n, p, s, label))
+        if label == "drift":
+            n, errs, p_min, s_min = 0, 0, math.inf, math.inf
+    return out
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_ddm_blocks_equal_row_by_row(seed):
+    rng = np.random.default_rng(seed)
+    parts = []
+    for _ in range(12):
+        rate = rng.choice([0.0, 0.02, 0.1, 0.4, 0.9])
+        parts.append(rng.random(int(rng.integers(1, 900))) < rate)
+    errors = np.concatenate(parts)
+    expected = _ddm_row_by_row(errors)
+    for block, max_block in ((1, 1), (7, 64), (256, 1 << 16)):
+        (n, p, s, state), _ = ddm_states(errors, None, block=block, max_block=max_block)
+        assert list(n) == [r[0] for r in expected]
+        assert list(p) == [r[1] for r in expected]
+        assert list(s) == [r[2] for r in expected]
+        assert list(state) == [r[3] for r in expected]

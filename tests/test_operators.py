@@ -82,6 +82,34 @@ def test_nearest_rank_quantile_is_exact(spark):
         assert nearest_rank_quantile(df, "d", p, accuracy=200) == expected
 
 
+def test_nearest_rank_quantile_with_a_hot_value(spark):
+    rng = random.Random(6)
+    values = [7.0] * 2000 + [float(rng.randint(0, 20)) for _ in range(4000)]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    for p in (0.1, 0.5, 0.99):
+        expected = sorted(values)[math.ceil(p * len(values)) - 1]
+        assert nearest_rank_quantile(df, "d", p, accuracy=200) == expected
+
+
+def test_global_ranks_across_partitions(spark):
+    from sensorwatch.operators.quantiles import global_ranks
+    rng = random.Random(8)
+    rows = [("hot", float(rng.randint(0, 3))) for _ in range(1500)] + [("cold", float(i)) for i in range(10)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    for keys in ([], ["k"]):
+        for parts in (1, 13):
+            got = global_ranks(df, keys, "x", partitions=parts).collect()
+            groups = {}
+            for r in got:
+                groups.setdefault(r.k if keys else None, []).append((r._r, r.x, r._n))
+            for g, items in groups.items():
+                items.sort()
+                expected = sorted(x for k, x in rows if not keys or k == g)
+                assert [i[0] for i in items] == list(range(len(expected)))
+                assert [i[1] for i in items] == expected
+                assert {i[2] for i in items} == {len(expected)}
+
+
 def test_delivery_report_lateness(spark):
     rows = [("t", 0, 0, T0), ("t", 0, 1, T0 + dt.timedelta(hours=1)), ("t", 0, 2, T0 + dt.timedelta(minutes=30)),
             ("t", 0, 2, T0 + dt.timedelta(minutes=30)), ("t", 0, 3, T0 + dt.timedelta(minutes=55))]

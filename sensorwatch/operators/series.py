@@ -17,6 +17,7 @@ Recurrences (exponential averages) carry one state value per chunk instead of a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -165,6 +166,37 @@ def rolling_deviation(df: DataFrame, keys: Sequence[str], order_cols: Sequence[s
             .drop("_cnt", "_mean", "_sd"))
 
 
+def ema_values(xs: np.ndarray, start: float, alpha: float) -> np.ndarray:
+    """``e[i] = alpha * xs[i] + (1 - alpha) * e[i-1]`` with ``e[-1] = start``, without a loop per value.
+
+    Within a block of ``B`` values the recurrence from zero is a scaled cumulative sum,
+    ``alpha * d**i * cumsum(x[k] * d**-k)``; ``B`` keeps ``d**-B`` far from overflow.  One step
+    per block carries the end value into the next block.
+    """
+    xs = np.asarray(xs, dtype=np.float64)
+    decay = 1.0 - alpha
+    n = len(xs)
+    if decay <= 0.0:
+        return alpha * xs + decay * start * (np.arange(n) == 0)
+    block = 8192 if decay >= 1.0 else int(min(8192, max(1, math.log(1e12) / -math.log(decay))))
+    m = -(-n // block)
+    padded = np.zeros(m * block)
+    padded[:n] = xs
+    blocks = padded.reshape(m, block)
+    j = np.arange(block)
+    grow = decay ** j
+    zero_start = alpha * grow * np.cumsum(blocks / grow, axis=1)
+    carry_factor = decay ** (j + 1)
+    ends = zero_start[:, -1]
+    full = decay ** block
+    incoming = np.empty(m)
+    e = float(start)
+    for b in range(m):
+        incoming[b] = e
+        e = full * e + ends[b]
+    return (zero_start + incoming[:, None] * carry_factor).reshape(-1)[:n]
+
+
 def ema(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], ts_col: str, value: str, alpha: float = 0.25,
         out: str = "ema", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Exponential moving average per series: ``e1 = x1``, ``e = alpha*x + (1-alpha)*e_prev``.
@@ -182,13 +214,9 @@ def ema(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], ts_col: s
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort")
         xs = pdf[value].to_numpy(dtype=np.float64)
-        res = np.empty(len(xs))
         start = pdf["_in"].iloc[0] if len(xs) else None
-        e = float(xs[0]) if start is None or pd.isna(start) else float(start)
-        for i, x in enumerate(xs):
-            e = alpha * x + decay * e
-            res[i] = e
-        pdf[out] = res
+        e = float(xs[0]) if len(xs) and (start is None or pd.isna(start)) else start
+        pdf[out] = ema_values(xs, e, alpha) if len(xs) else np.empty(0)
         return pdf
 
     if not needs_chunks(work, wkeys, target_rows):
@@ -251,18 +279,19 @@ def sequential_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str
         for pdf in batches:
             if pdf.empty:
                 continue
+            pdf = pdf.reset_index(drop=True)
             key_frame = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-            key_tuples = list(map(tuple, key_frame.to_numpy()))
-            start = 0
-            for i in range(1, len(key_tuples) + 1):
-                if i == len(key_tuples) or key_tuples[i] != key_tuples[start]:
-                    k = key_tuples[start]
-                    if k != current_key:
-                        current_key, state = k, None
-                    part, state = step(k, pdf.iloc[start:i], state)
-                    if len(part):
-                        yield part
-                    start = i
+            prev = key_frame.shift()
+            differs = (key_frame != prev) & ~(key_frame.isna() & prev.isna())
+            bounds = np.flatnonzero(differs.any(axis=1).to_numpy())
+            bounds = np.append(np.union1d(bounds, [0]), len(pdf))
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                k = tuple(key_frame.iloc[start])
+                if k != current_key:
+                    current_key, state = k, None
+                part, state = step(k, pdf.iloc[start:end], state)
+                if len(part):
+                    yield part
 
     return ordered.mapInPandas(scan, out_schema)
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorwatch.operators import series
 from sensorwatch.operators.detectors import ddm_states
@@ -170,3 +171,37 @@ def test_ddm_blocks_equal_row_by_row(seed):
         assert list(p) == [r[1] for r in expected]
         assert list(s) == [r[2] for r in expected]
         assert list(state) == [r[3] for r in expected]
+
+
+def test_sequential_scan_carries_state_per_key(spark):
+    rows = [("a", i, 1.0) for i in range(50)] + [(None, i, 2.0) for i in range(30)] + [("b", i, 3.0) for i in range(7)]
+    rows += [("a", 50, 5.0), (None, 30, 7.0)]
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    schema = T.StructType(df.schema.fields + [T.StructField("running", T.DoubleType()),
+                                              T.StructField("seen", T.LongType())])
+
+    def step(_key, batch, state):
+        total, count = state if state is not None else (0.0, 0)
+        out = batch.copy()
+        sums = total + batch["v"].cumsum().to_numpy()
+        counts = count + np.arange(1, len(batch) + 1)
+        out["running"], out["seen"] = sums, counts
+        return out, (float(sums[-1]), int(counts[-1]))
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        for batch_rows in (3, 10_000):
+            spark.conf.set(key, str(batch_rows))
+            for parts in (1, 3):
+                got = sorted((r.k or "", r.t, r.running, r.seen) for r in
+                             series.sequential_scan(df, ["k"], ["t"], step, schema, parts).collect())
+                expected = []
+                for k in ("a", None, "b"):
+                    acc = 0.0
+                    for n, (_, t, v) in enumerate(sorted(r for r in rows if r[0] == k), 1):
+                        acc += v
+                        expected.append((k or "", t, acc, n))
+                assert got == sorted(expected)
+    finally:
+        spark.conf.set(key, before)

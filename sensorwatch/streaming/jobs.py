@@ -1,10 +1,13 @@
 """Streaming jobs over topic captures, each run from the earliest offset with a checkpoint.
 
 Stateless jobs (scoring, plant ingest, log formatting, mirroring) de-duplicate repeated
-deliveries with keyed streaming state and write each micro-batch idempotently.  Detector
-jobs whose results must equal the batch result, late records included, are maintained by
-``BucketedRecompute``.  Each job function takes ``(spark, data_dir)``, runs the stream until
-the capture is consumed and returns the output table.
+deliveries with keyed streaming state and write each micro-batch idempotently.  Series
+detectors (moving averages, rolling deviation, DDM drift) keep each device's recent rows and
+running state in checkpointed ``applyInPandasWithState`` state (``keyed``); windowed counts and
+thresholds keep open windows in state (``windows``); the anomaly log, which joins several
+detectors, recomputes the key buckets a micro-batch touches (``BucketedRecompute``).  Each job
+function takes ``(spark, data_dir)``, runs the stream until the capture is consumed and
+returns the output table.
 """
 
 from __future__ import annotations
@@ -20,12 +23,14 @@ from sensorwatch.operators.telemetry import device_of, parse_telemetry
 from sensorwatch.plans import detectors as D
 from sensorwatch.plans import device as V
 from sensorwatch.plans import fusion as U
+from sensorwatch.plans.device import field_readings
 from sensorwatch.plans.logs import mirror_records
 from sensorwatch.schemas import FEATURES, LOG_TOPICS, MEDIA_TOPICS
 from sensorwatch.session import ensure_utc, scratch_path
 from sensorwatch.sources.tables import read_table, table_path
 from sensorwatch.sources.topics import RECORD_KEY, stream_envelopes
 from sensorwatch.streaming import windows as W
+from sensorwatch.streaming.keyed import ddm_kernel, ema_kernel, rolling_kernel, run_keyed, sma_kernel
 from sensorwatch.streaming.recompute import BucketedRecompute
 from sensorwatch.streaming.runner import (BATCH, read_output, run_until_done, start_batches, use_rocksdb_state,
                                           write_batch)
@@ -155,37 +160,43 @@ def _device_records(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     return with_device(device_stream(spark, data_dir, max_files_per_trigger))
 
 
+def heart_rate_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct heart-rate readings of the telemetry topic as a stream."""
+    return field_readings(device_stream(spark, data_dir, max_files_per_trigger)).select(*D.READING_COLUMNS)
+
+
 def sma_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-device moving average of heart rate, kept exact as late records arrive."""
+    """Per-device moving average of heart rate; each device's recent readings live in checkpointed state."""
     _prepare(spark)
-    return _recompute(spark, "sma-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
-                      D.sma_of, output)
+    return run_keyed(spark, heart_rate_stream(spark, data_dir, max_files_per_trigger),
+                     output or scratch_path(spark, "sma-stream"), sma_kernel())
 
 
 def ema_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-device exponential moving average of heart rate over the stream."""
+    """Per-device exponential moving average of heart rate, the running value in checkpointed state."""
     _prepare(spark)
-    return _recompute(spark, "ema-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
-                      D.ema_of, output)
+    return run_keyed(spark, heart_rate_stream(spark, data_dir, max_files_per_trigger),
+                     output or scratch_path(spark, "ema-stream"), ema_kernel())
 
 
 def rolling_stddev_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streamed heart-rate readings more than three deviations from the device's previous 20."""
+    """Streamed heart-rate readings more than three deviations from the device's previous 20 (kept in state)."""
     _prepare(spark)
-    return _recompute(spark, "rolling-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
-                      D.rolling_of, output)
+    return run_keyed(spark, heart_rate_stream(spark, data_dir, max_files_per_trigger),
+                     output or scratch_path(spark, "rolling-stream"), rolling_kernel())
 
 
 def error_rate_drift_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """DDM warning and drift states of each device's error rate on the scored stream."""
+    """DDM warning and drift states of each device's error rate; each record is scored as it arrives and
+    the per-device drift state is checkpointed."""
     _prepare(spark)
     net = V.deployed_network(spark, data_dir)
-    return _recompute(spark, "drift-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
-                      lambda h: D.drift_of(h, net), output)
+    scored = D.scored_labelled_of(device_stream(spark, data_dir, max_files_per_trigger), net)
+    return run_keyed(spark, scored, output or scratch_path(spark, "drift-stream"), ddm_kernel())
 
 
 def count_anomalies_stream(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -11,7 +11,8 @@ import pytest
 from sensorwatch.operators.clustering import load_outlier_model
 from sensorwatch.plans import detectors, plant
 from sensorwatch.plans.device import scored_points
-from sensorwatch.streaming import jobs
+from sensorwatch.plans.device import deployed_network
+from sensorwatch.streaming import jobs, keyed
 from tests.helpers import assert_same_rows, raw_rows
 
 SPLIT_TABLES = ("device_messages", "plant_messages", "raw_messages")
@@ -45,7 +46,9 @@ def split_dir(tmp_path_factory, sf001):
 
 @pytest.mark.parametrize("stream_job,batch_job", [
     (jobs.sma_stream, detectors.sma_heart_rate),
+    (jobs.ema_stream, detectors.ema_heart_rate),
     (jobs.rolling_stddev_stream, detectors.rolling_stddev_flags),
+    (jobs.error_rate_drift_stream, detectors.error_rate_drift),
     (jobs.rule_alerts_stream, detectors.dedup_rule_alerts),
     (jobs.count_anomalies_stream, detectors.count_anomalies_hourly),
     (jobs.time_threshold_stream, detectors.time_threshold_temp),
@@ -56,6 +59,31 @@ def test_stream_equals_batch_over_micro_batches(spark, sf001, split_dir, stream_
     assert_same_rows(raw_rows(got.select(*expected.columns)), raw_rows(expected))
 
 
+@pytest.mark.parametrize("kernel,tail,batch_job", [
+    (keyed.sma_kernel(), 24, detectors.sma_heart_rate),
+    (keyed.rolling_kernel(), 21, detectors.rolling_stddev_flags),
+    (keyed.ema_kernel(), 3, detectors.ema_heart_rate),
+    (keyed.ema_kernel(), 60, detectors.ema_heart_rate),
+    (keyed.ddm_kernel(), 2, detectors.error_rate_drift),
+    (keyed.ddm_kernel(), 60, detectors.error_rate_drift),
+], ids=["sma", "rolling", "ema", "ema-longer", "ddm", "ddm-longer"])
+def test_short_tails_correct_late_records(spark, sf001, split_dir, tmp_path, kernel, tail, batch_job):
+    if kernel.value == "error":
+        net = deployed_network(spark, sf001)
+        readings = detectors.scored_labelled_of(jobs.device_stream(spark, split_dir, 1), net)
+    else:
+        readings = jobs.heart_rate_stream(spark, split_dir, 1)
+    job = keyed.KeyedSeriesStream(spark, str(tmp_path / "job"), kernel, tail_rows=tail)
+    job.run(readings)
+    expected = batch_job(spark, sf001)
+    assert_same_rows(raw_rows(job.table().select(*expected.columns)), raw_rows(expected))
+    log = spark.read.parquet(job.log)
+    rebuilt = log.where("_kind = 1").count()
+    corrected = log.where("_kind = 0 AND NOT _rebuild").groupBy("partition", "offset").count().where("count > 1").count()
+    print(f"rebuilt={rebuilt} corrected={corrected}")
+    assert rebuilt + corrected > 0
+
+
 def test_restart_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     data = str(tmp_path / "data")
     out = str(tmp_path / "out")

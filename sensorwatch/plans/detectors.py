@@ -141,16 +141,27 @@ def dedup_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts_of(device_envelopes(spark, data_dir), deployed_rules(spark, data_dir))
 
 
-def anomaly_log_of(env: DataFrame, rules: list[det.Rule], net: DenseNetwork) -> DataFrame:
-    """Rolling-deviation, rule and model hits from one parse and one de-duplication of the records."""
-    parsed = materialize(distinct_records(parse_telemetry(env).drop("reject_reason", "is_object")))
-    heart = (parsed.where(F.col("device").isNotNull() & F.col("Heart_rate").isNotNull())
-             .select("device", "partition", "offset", F.col("timestamp").alias("ts"),
-                     F.col("Heart_rate").cast("double").alias("value")))
-    rolling = (series.rolling_deviation(heart, ["device"], SERIES_ORDER, "ts", "value").where(F.col("flagged"))
-               .select("ts", F.col("device").alias("series_key"), "partition", "offset",
-                       F.lit("rolling_stddev").alias("detector"), "value", "score",
-                       F.lit(None).cast("string").alias("severity")))
+def parsed_records(env: DataFrame) -> DataFrame:
+    """Distinct telemetry records parsed once (works on streams too)."""
+    return distinct_records(parse_telemetry(env).drop("reject_reason", "is_object"))
+
+
+def heart_series(parsed: DataFrame) -> DataFrame:
+    return (parsed.where(F.col("device").isNotNull() & F.col("Heart_rate").isNotNull())
+            .select("device", "partition", "offset", F.col("timestamp").alias("ts"),
+                    F.col("Heart_rate").cast("double").alias("value")))
+
+
+def rolling_log_rows(rolled: DataFrame, *keep: str) -> DataFrame:
+    """Rolling-deviation results in the anomaly log's shape, plus the ``keep`` columns (the caller
+    keeps the flagged ones)."""
+    return rolled.select("ts", F.col("device").alias("series_key"), "partition", "offset",
+                         F.lit("rolling_stddev").alias("detector"), "value", "score",
+                         F.lit(None).cast("string").alias("severity"), *keep)
+
+
+def rule_and_model_hits(parsed: DataFrame, rules: list[det.Rule], net: DenseNetwork) -> DataFrame:
+    """Per-record detector hits (threshold rules and the deployed network); no state across records."""
     fields = sorted({r.field for r in rules})
     readings = parsed.select("partition", "offset", "device", F.col("timestamp").alias("ts"),
                              *[F.col(f).cast("double").alias(f) for f in fields])
@@ -162,7 +173,15 @@ def anomaly_log_of(env: DataFrame, rules: list[det.Rule], net: DenseNetwork) ->
              .select("ts", F.col("device").alias("series_key"), "partition", "offset", F.lit("model").alias("detector"),
                      F.col("prediction").cast("double").alias("value"), "score",
                      F.lit(None).cast("string").alias("severity")))
-    return rolling.unionByName(rule_rows).unionByName(model).select(*ANOMALY_LOG_COLUMNS)
+    return rule_rows.unionByName(model).select(*ANOMALY_LOG_COLUMNS)
+
+
+def anomaly_log_of(env: DataFrame, rules: list[det.Rule], net: DenseNetwork) -> DataFrame:
+    """Rolling-deviation, rule and model hits from one parse and one de-duplication of the records."""
+    parsed = materialize(parsed_records(env))
+    rolled = series.rolling_deviation(heart_series(parsed), ["device"], SERIES_ORDER, "ts", "value")
+    rolling = rolling_log_rows(rolled.where(F.col("flagged")))
+    return rolling.unionByName(rule_and_model_hits(parsed, rules, net)).select(*ANOMALY_LOG_COLUMNS)
 
 
 def anomaly_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,14 @@ Stateless jobs (scoring, plant ingest, log formatting, mirroring) de-duplicate r
 deliveries with keyed streaming state and write each micro-batch idempotently.  Series
 detectors (moving averages, rolling deviation, DDM drift) keep each device's recent rows and
 running state in checkpointed ``applyInPandasWithState`` state (``keyed``); windowed counts and
-thresholds keep open windows in state (``windows``); the anomaly log, which joins several
-detectors, recomputes the key buckets a micro-batch touches (``BucketedRecompute``).  Each job
-function takes ``(spark, data_dir)``, runs the stream until the capture is consumed and
+thresholds keep open windows in state (``windows``); the anomaly log appends per-record hits
+and follows the keyed rolling detector.  Each job function takes ``(spark, data_dir)``, runs the stream until the capture is consumed and
 returns the output table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.operators.clustering import fit_outlier_model, load_outlier_model, save_outlier_model
@@ -25,13 +24,13 @@ from sensorwatch.plans import device as V
 from sensorwatch.plans import fusion as U
 from sensorwatch.plans.device import field_readings
 from sensorwatch.plans.logs import mirror_records
-from sensorwatch.schemas import FEATURES, LOG_TOPICS, MEDIA_TOPICS
+from sensorwatch.schemas import ANOMALY_LOG_COLUMNS, FEATURES, LOG_TOPICS, MEDIA_TOPICS
 from sensorwatch.session import ensure_utc, scratch_path
 from sensorwatch.sources.tables import read_table, table_path
 from sensorwatch.sources.topics import RECORD_KEY, stream_envelopes
 from sensorwatch.streaming import windows as W
-from sensorwatch.streaming.keyed import ddm_kernel, ema_kernel, rolling_kernel, run_keyed, sma_kernel
-from sensorwatch.streaming.recompute import BucketedRecompute
+from sensorwatch.streaming.keyed import (KIND, KeyedSeriesStream, ddm_kernel, ema_kernel, rolling_kernel, run_keyed,
+                                         sma_kernel)
 from sensorwatch.streaming.runner import (BATCH, read_output, run_until_done, start_batches, use_rocksdb_state,
                                           write_batch)
 
@@ -54,12 +53,6 @@ def with_device(env: DataFrame) -> DataFrame:
     return device_of(env)
 
 
-def _recompute(spark, name, stream, keys, compute, output: str | None = None) -> DataFrame:
-    job = BucketedRecompute(spark, output or scratch_path(spark, name), keys, compute)
-    job.run(stream)
-    return job.table()
-
-
 def score_device_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Score the telemetry topic as a stream: one typed IoMT point per valid record, quarantine for the rest.
@@ -156,10 +149,6 @@ def format_logs_stream(spark: SparkSession, data_dir: str, output: str | None =
             .json(f"{root}/documents").drop("day"))
 
 
-def _device_records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    return with_device(device_stream(spark, data_dir, max_files_per_trigger))
-
-
 def heart_rate_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct heart-rate readings of the telemetry topic as a stream."""
     return field_readings(device_stream(spark, data_dir, max_files_per_trigger)).select(*D.READING_COLUMNS)
@@ -228,17 +217,49 @@ def rule_alerts_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 def anomaly_log_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every detector hit of the telemetry stream in the anomaly log, kept in a table partitioned by date."""
+    """Detector hits of the telemetry stream appended to ``<output>/anomaly_log``, partitioned by date.
+
+    Rule and model hits depend on one record each: every micro-batch appends them under its
+    batch id, so a retry rewrites the same files.  Rolling-deviation results come from the keyed
+    rolling stream; each version it emits is appended too, marked live when flagged, so a late
+    record that changes a flag retracts or adds the hit.  The table is the newest version of
+    each rolling result that is live, plus every rule and model hit.
+    """
     _prepare(spark)
     root = output or scratch_path(spark, "anomaly-stream")
+    log_dir = f"{root}/anomaly_log"
     rules = D.deployed_rules(spark, data_dir)
     net = V.deployed_network(spark, data_dir)
-    log = _recompute(spark, "anomaly-stream", _device_records(spark, data_dir, max_files_per_trigger), ["device"],
-                     lambda h: D.anomaly_log_of(h, rules, net).withColumn("device", F.col("series_key")), root)
-    log = log.drop("device")
-    (log.withColumn("date", F.to_date("ts")).write.mode("overwrite").partitionBy("date")
-     .parquet(f"{root}/anomaly_log"))
-    return read_output(spark, f"{root}/anomaly_log").drop("date").select(*log.columns)
+    hits = D.rule_and_model_hits(parsed_stream(spark, data_dir, max_files_per_trigger), rules, net).withColumn("date", F.to_date("ts"))
+
+    def append_hits(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{log_dir}/per_record", batch_id, ("date",))
+
+    run_until_done(start_batches(hits, append_hits, f"{root}/checkpoint-hits"))
+
+    def append_rolling(rows: DataFrame, batch_id: int, kind: int) -> None:
+        versions = (D.rolling_log_rows(rows, "flagged").withColumnRenamed("flagged", "_live")
+                    .withColumns({"date": F.to_date("ts"), KIND: F.lit(kind)}))
+        write_batch(versions, f"{log_dir}/rolling_stddev", batch_id, ("date", KIND))
+
+    rolling = KeyedSeriesStream(spark, f"{root}/rolling", rolling_kernel(), publish=append_rolling)
+    rolling.run(D.heart_series(parsed_stream(spark, data_dir, max_files_per_trigger)))
+    return anomaly_log_table(spark, log_dir)
+
+
+def parsed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return D.parsed_records(device_stream(spark, data_dir, max_files_per_trigger))
+
+
+def anomaly_log_table(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The anomaly log as written by ``anomaly_log_stream``: per-record hits and live rolling hits."""
+    cols = list(ANOMALY_LOG_COLUMNS)
+    per_record = read_output(spark, f"{log_dir}/per_record").select(*cols)
+    versions = read_output(spark, f"{log_dir}/rolling_stddev")
+    newest = Window.partitionBy("partition", "offset").orderBy(F.col(BATCH).desc(), F.col(KIND).desc())
+    rolling = (versions.withColumn("_rn", F.row_number().over(newest))
+               .where((F.col("_rn") == 1) & F.col("_live")).select(*cols))
+    return per_record.unionByName(rolling)
 
 
 def multimodal_fusion_stream(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -31,10 +31,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sensorwatch.operators import series
 from sensorwatch.operators.detectors import ddm_states, error_rate_drift
-from sensorwatch.streaming.recompute import BUCKET, bucket_of
 from sensorwatch.streaming.runner import BATCH, read_output, run_until_done, start_batches, write_batch
 
 KEY_COLUMNS = ("device", "partition", "offset", "ts")
+BUCKET = "_bucket"
 REBUILD = "_rebuild"
 KIND = "_kind"
 ORDER = ("ts", "partition", "offset")
@@ -47,6 +47,11 @@ STATE_SCHEMA = T.StructType([
     T.StructField("external", T.BooleanType())])
 
 
+def bucket_of(keys, buckets: int):
+    """Hash bucket of the key columns, a partition column that keeps one device's rows together."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
 @dataclass(frozen=True)
 class SeriesKernel:
     """A detector over one ordered series of numbers.
@@ -221,11 +226,16 @@ def _handler(kernel: SeriesKernel, tail_rows: int):
 
 
 class KeyedSeriesStream:
-    """Run ``kernel`` per device over a stream of readings (``device, partition, offset, ts, <value>``)."""
+    """Run ``kernel`` per device over a stream of readings (``device, partition, offset, ts, <value>``).
+
+    ``publish(rows, batch_id, kind)``, when given, also receives every written version of the
+    results, so another table can follow them (``kind`` 1 marks rebuilt rows).
+    """
 
     def __init__(self, spark: SparkSession, root: str, kernel: SeriesKernel, tail_rows: int = DEFAULT_TAIL_ROWS,
-                 buckets: int = 64):
+                 buckets: int = 64, publish: Callable[[DataFrame, int, int], None] | None = None):
         self.spark = spark
+        self.publish = publish
         self.root = root.rstrip("/")
         self.kernel = kernel
         self.tail_rows = tail_rows
@@ -244,6 +254,10 @@ class KeyedSeriesStream:
     def _write(self, df: DataFrame, batch_id: int, kind: int) -> None:
         tagged = df.withColumns({BUCKET: bucket_of(["device"], self.buckets), KIND: F.lit(kind)})
         write_batch(tagged.sortWithinPartitions("device", *ORDER), self.log, batch_id, (BUCKET, KIND))
+        if self.publish is not None:
+            written = (read_output(self.spark, self.log)
+                       .where((F.col(BATCH) == batch_id) & (F.col(KIND) == kind) & ~F.col(REBUILD)))
+            self.publish(written.drop(BUCKET, BATCH, REBUILD), batch_id, kind)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self._write(batch, batch_id, 0)

@@ -49,6 +49,7 @@ def split_dir(tmp_path_factory, sf001):
     (jobs.ema_stream, detectors.ema_heart_rate),
     (jobs.rolling_stddev_stream, detectors.rolling_stddev_flags),
     (jobs.error_rate_drift_stream, detectors.error_rate_drift),
+    (jobs.anomaly_log_stream, detectors.anomaly_log),
     (jobs.rule_alerts_stream, detectors.dedup_rule_alerts),
     (jobs.count_anomalies_stream, detectors.count_anomalies_hourly),
     (jobs.time_threshold_stream, detectors.time_threshold_temp),

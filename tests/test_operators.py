@@ -142,6 +142,8 @@ def test_point_store_increments_and_reapplication(spark, tmp_path):
         wa = pt + dt.timedelta(seconds=rng.randint(0, 3))
         rows.append((i, rng.choice(["IoMT", "industry_logs"]), rng.choice(["a", None]), rng.choice(["Temp", "LIT101"]),
                      pt, rng.choice([1.0, 2.0, float("nan"), None]), None, wa))
+    # Odd rows: a point without a time, written twice.
+    rows += [(300, "IoMT", "a", "Temp", None, 5.0, None, T0), (301, "IoMT", "a", "Temp", None, 6.0, None, T0)]
     whole = P.current_points(_writes(spark, rows))
     store = P.PointStore(spark, str(tmp_path / "store"))
     shuffled = rows[:]

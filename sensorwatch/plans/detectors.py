@@ -57,7 +57,11 @@ def rolling_stddev_flags(spark: SparkSession, data_dir: str, n: int = 20, z: flo
 
 
 def events_rolling_stddev(spark: SparkSession, data_dir: str, n: int = 20, z: float = 3.0) -> DataFrame:
-    """Flag shared events far from the mean of the same user's previous ``n`` events."""
+    """Flag shared events far from the mean of the same user's previous ``n`` events.
+
+    A user's series is ordered by ``(ts, event_id)`` ascending with unknown times first, the
+    order Spark sorts in; events without a usable value are left out.
+    """
     ensure_utc(spark)
     events = read_table(spark, data_dir, "events").select("event_id", "user_id", "ts", "value")
     events = events.where(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -212,7 +216,7 @@ EVENTS_ROLLING_STDDEV_SQL = """
 WITH v AS (SELECT event_id, user_id, ts, value FROM events WHERE value IS NOT NULL AND NOT isnan(value)),
 w AS (
   SELECT *, count(value) OVER p AS cnt, avg(value) OVER p AS m, stddev_samp(value) OVER p AS s
-  FROM v WINDOW p AS (PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+  FROM v WINDOW p AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
 SELECT event_id, user_id, ts, value,
        CASE WHEN cnt >= 20 THEN m END AS mean, CASE WHEN cnt >= 20 THEN s END AS sd,
        coalesce(cnt >= 20 AND abs(value - m) > 3 * s, false) AS flagged
@@ -229,7 +233,7 @@ readings AS (
 SMA_HEART_RATE_SQL = f"""
 WITH {HEART_RATE_READINGS_SQL}
 SELECT device, "partition", "offset", ts, value,
-       avg(value) OVER (PARTITION BY device ORDER BY ts, "partition", "offset" ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma
+       avg(value) OVER (PARTITION BY device ORDER BY ts NULLS FIRST, "partition", "offset" ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma
 FROM readings WHERE value IS NOT NULL
 """
 
@@ -238,7 +242,7 @@ WITH {HEART_RATE_READINGS_SQL},
 w AS (
   SELECT *, count(value) OVER p AS cnt, avg(value) OVER p AS m, stddev_samp(value) OVER p AS s
   FROM readings WHERE value IS NOT NULL
-  WINDOW p AS (PARTITION BY device ORDER BY ts, "partition", "offset" ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+  WINDOW p AS (PARTITION BY device ORDER BY ts NULLS FIRST, "partition", "offset" ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
 SELECT device, "partition", "offset", ts, value,
        CASE WHEN cnt >= 20 THEN m END AS mean, CASE WHEN cnt >= 20 THEN s END AS sd,
        CASE WHEN cnt >= 20 AND s <> 0 THEN abs(value - m) / s END AS score,

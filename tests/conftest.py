@@ -1,6 +1,7 @@
 """Shared fixtures: one local Spark session and the folder of test tables.
 
-TEST_DATA_DIR names the folder that holds the sf0.001, sf0.01 and sf0.1 table folders.
+TEST_DATA_DIR names the folder that holds the sf0.001, sf0.01 and sf0.1 table folders, and
+``odd``: a small copy of the tables with nulls, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -43,3 +44,11 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path

@@ -1,4 +1,4 @@
-"""Jobs over the sf0.01 tables against SQL statements of the same results run in DuckDB."""
+"""Jobs over the sf0.01 tables and the odd tables against SQL statements of the same results run in DuckDB."""
 
 from __future__ import annotations
 
@@ -36,6 +36,11 @@ def test_job_matches_sql(spark, sf001, job, sql, tables):
     assert_same_rows(raw_rows(job(spark, sf001)), duck_raw(sql, sf001, tables))
 
 
+@pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql, tables):
+    assert_same_rows(raw_rows(job(spark, odd_dir)), duck_raw(sql, odd_dir, tables))
+
+
 def test_events_known_answers(spark, sf001):
     got = {(r.category, r.prediction): r.readings for r in device.events_telemetry_confusion(spark, sf001).collect()}
     assert got == {("normal", 0): 7817, ("normal", 2): 169, ("Spoofing", 0): 88, ("Spoofing", 1): 887,

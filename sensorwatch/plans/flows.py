@@ -128,3 +128,31 @@ SELECT Packet_num,
             THEN 'test' ELSE 'train' END AS split
 FROM device_flows
 """
+
+ONE_HOT_LABELS_SQL = """
+WITH l AS (
+  SELECT Packet_num, Attack_Category,
+         CASE Attack_Category WHEN 'normal' THEN 0 WHEN 'Spoofing' THEN 1 WHEN 'Data Alteration' THEN 2 END AS label
+  FROM device_flows)
+SELECT Packet_num, Attack_Category AS attack_category, label,
+       CASE WHEN label IS NOT NULL
+            THEN [CAST(label = 0 AS DOUBLE), CAST(label = 1 AS DOUBLE), CAST(label = 2 AS DOUBLE)] END AS one_hot
+FROM l
+"""
+
+# Twenty bins per feature; the maximum falls in the last bin, a constant feature has one bin.
+FEATURE_HISTOGRAMS_FLOWS_SQL = """
+WITH v AS ({stacked}),
+b AS (SELECT feature, min(v) AS lo, max(v) AS hi, count(*) AS total, (max(v) - min(v)) / 20.0 AS w
+      FROM v GROUP BY feature),
+g AS (SELECT b.*, bin FROM b, range(0, CASE WHEN lo = hi THEN 1 ELSE 20 END) AS t(bin)),
+c AS (SELECT v.feature, CASE WHEN lo = hi THEN 0 ELSE least(floor((v - lo) / w), 19) END AS bin, count(*) AS n
+      FROM v JOIN b USING (feature) GROUP BY ALL)
+SELECT g.feature, CAST(g.bin AS INTEGER) AS bin,
+       CASE WHEN lo = hi THEN lo ELSE lo + g.bin * w END AS lower,
+       CASE WHEN lo = hi THEN hi ELSE lo + (g.bin + 1) * w END AS upper,
+       coalesce(n, 0) AS rows, coalesce(n, 0) / total AS share, coalesce(n, 0) / total < 0.01 AS rare
+FROM g LEFT JOIN c ON g.feature = c.feature AND g.bin = c.bin
+""".format(stacked=" UNION ALL ".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS v FROM device_flows WHERE {f} IS NOT NULL AND NOT isnan(CAST({f} AS DOUBLE))"
+    for f in FEATURES))

@@ -14,6 +14,8 @@ CASES = [
     (points.rolling_7d_average, points.ROLLING_7D_AVERAGE_SQL, ["point_writes"]),
     (flows.class_balance_flows, flows.CLASS_BALANCE_FLOWS_SQL, ["device_flows"]),
     (flows.split_train_test, flows.SPLIT_TRAIN_TEST_SQL, ["device_flows"]),
+    (flows.one_hot_labels, flows.ONE_HOT_LABELS_SQL, ["device_flows"]),
+    (flows.feature_histograms_flows, flows.FEATURE_HISTOGRAMS_FLOWS_SQL, ["device_flows"]),
     (plant.count_file_rows, plant.COUNT_FILE_ROWS_SQL, ["plant_lines"]),
     (device.events_telemetry_confusion, device.EVENTS_TELEMETRY_CONFUSION_SQL, ["events"]),
     (detectors.events_rolling_stddev, detectors.EVENTS_ROLLING_STDDEV_SQL, ["events"]),

@@ -292,6 +292,17 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
                     F.nullif(F.coalesce("component_id", "id"), F.lit(NO_ID)).alias("component_id")))
 
 
+def one_per_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents that stay when one of each near-duplicate group does: the one with the smallest id.
+
+    Documents without words, and those without an id, link with nothing here and stay.  Rows that
+    repeat the id that stays are all kept.
+    """
+    groups = near_duplicate_groups(documents, id_column, text_column)
+    gone = groups.where(F.col("component_id") < F.col(id_column)).select(F.col(id_column).alias("gone")).distinct()
+    return documents.join(gone, F.col(id_column) == F.col("gone"), "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, by whole texts."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))

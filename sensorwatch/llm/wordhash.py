@@ -1,6 +1,7 @@
 """Word and shingle hashes of whole Arrow text columns, computed with numpy inside tasks.
 
-Words are runs of bytes other than the six ASCII white-space characters; A-Z count as a-z.  The
+Words are runs of bytes other than the six ASCII white-space characters, unless a caller names other
+separators; A-Z count as a-z.  The
 bytes of a batch are hashed a segment at a time, so memory does not follow the length of a text.
 """
 
@@ -16,11 +17,12 @@ SLICE_BYTES = 8 << 20
 
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+NO_LETTER = np.zeros(256, dtype=bool)  # ASCII that is neither a letter nor a digit
+NO_LETTER[:128] = [not chr(c).isalnum() for c in range(128)]
 
 _random = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
-_BYTE_VALUES[SEPARATOR] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,18 +52,22 @@ def text_buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the column, and where each text's words begin (one more than texts)."""
+def word_hashes(strings: pa.Array, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the column, and where each text's words begin (one more than texts).
+
+    ``separator`` marks the byte values that part words.
+    """
+    values = np.where(separator, np.uint64(0), _BYTE_VALUES)
     data, offsets = text_buffers(strings)
     hashes, places, powers = [], [], _powers(4096)
     at = 0
     while at < len(data):
         end = min(at + SEGMENT_BYTES, len(data))
-        while end < len(data) and not SEPARATOR[data[end]]:  # a segment ends at white space or the last byte
-            ahead = np.flatnonzero(SEPARATOR[data[end:end + 4096]])
+        while end < len(data) and not separator[data[end]]:  # a segment ends at white space or the last byte
+            ahead = np.flatnonzero(separator[data[end:end + 4096]])
             end = min(end + (int(ahead[0]) if len(ahead) else 4096), len(data))
         part = data[at:end]
-        inside = ~SEPARATOR[part]
+        inside = ~separator[part]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         low, high = np.searchsorted(offsets, (at, end))
@@ -72,7 +78,7 @@ def word_hashes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             place = np.arange(starts[0], len(part)) - np.repeat(starts, np.diff(starts, append=len(part)))
             if (longest := int(place.max()) + 1) > len(powers):
                 powers = _powers(longest)
-            hashes.append(np.add.reduceat(_BYTE_VALUES[part[starts[0]:]] * powers[place], starts - starts[0]))
+            hashes.append(np.add.reduceat(values[part[starts[0]:]] * powers[place], starts - starts[0]))
             places.append(starts + at)
         at = end
     if not hashes:

@@ -5,8 +5,8 @@ least 0.75.  The join finds every link between different sets:
 
 1. Shingles get one global order, rare ones first (frequent shingles are marked in a bitmap of fixed
    size, so the order is exact in use and cheap to share).
-2. Equal sets become one node.  Nodes that share a minimum hash are compared with the smallest node
-   of their bucket, which ties large groups of copies together with few comparisons.
+2. Equal sets become one node.  Where many nodes share two minimum hashes with the smallest node of
+   their bucket, they are compared with it, which ties large groups of copies with few comparisons.
 3. Two similar sets always share a shingle in the first quarter of that order.  Nodes that share one
    and are not yet in one class are candidates; size and position bounds drop hopeless ones.
 4. Candidates are verified against a prefix tree of their ordered sets: the walk reuses the overlap
@@ -33,6 +33,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 FREQUENT = 16  # texts with a shingle, from which it is ordered last
 BANDS = 6
+LARGE_GROUP = 8  # nodes with one minimum hash, from which they are first compared with their head
 PAIRS_PER_STEP = 1 << 20
 BLOCK = 64
 NO_ID = (1 << 63) - 1  # stands for a missing id, behind all others
@@ -267,9 +268,11 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         F.min("id").alias("id"), *(F.min(c).alias(c) for c in _BAND_COLUMNS)), "ngram-nodes")
 
     bands = nodes.select("key", F.posexplode(F.array(*_BAND_COLUMNS)).alias("band", "value"))
-    heads = bands.groupBy("band", "value").agg(F.min("key").alias("head"), F.count("*").alias("held")).where("held > 1")
+    heads = (bands.groupBy("band", "value").agg(F.min("key").alias("head"), F.count("*").alias("held"))
+             .where(F.col("held") >= LARGE_GROUP))
     first = stored(bands.join(heads, ["band", "value"]).where("head <> key")
-                   .select(F.col("head").alias("a"), F.col("key").alias("b")).distinct(), "ngram-heads")
+                   .groupBy(F.col("head").alias("a"), F.col("key").alias("b")).count().where("count > 1")
+                   .select("a", "b"), "ngram-heads")
     tied = stored(verified(docs, nodes, first, shingle_words, percent, frequent), "ngram-ties")
 
     # a class is a node and some nodes that link to it, so its members need no further comparison

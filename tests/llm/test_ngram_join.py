@@ -58,6 +58,7 @@ def made_up_rows(seed: int) -> list[tuple]:
 @pytest.mark.parametrize("frequent", [2, 16])
 def test_equals_all_pairs(spark, monkeypatch, frequent):
     monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
+    monkeypatch.setattr(ngram_join, "LARGE_GROUP", frequent)
     rows = made_up_rows(frequent)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, id string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}

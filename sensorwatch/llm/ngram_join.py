@@ -7,8 +7,8 @@ least 0.75.  The join finds every link between different sets:
    size, so the order is exact in use and cheap to share).
 2. Equal sets become one node.  Where many nodes share two minimum hashes with the smallest node of
    their bucket, they are compared with it, which ties large groups of copies with few comparisons.
-3. Two similar sets always share a shingle in the first quarter of that order.  Nodes that share one
-   and are not yet in one class are candidates; size and position bounds drop hopeless ones.
+3. Two similar sets always share shingles in the first quarter of that order.  Nodes that do and are
+   not yet in one class are candidates; bounds on size, position and shared shingles drop hopeless ones.
 4. Candidates are verified against a prefix tree of their ordered sets: the walk reuses the overlap
    of shared prefixes and leaves a subtree when its remaining length can't reach the threshold.
 5. Links become components.
@@ -16,7 +16,7 @@ least 0.75.  The join finds every link between different sets:
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -136,7 +136,11 @@ def required_overlap(a, b, percent: int):
 
 
 def candidate_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Group function: pairs of nodes of different classes that share a prefix token and pass the bounds."""
+    """Group function: pairs (a, b) of nodes of different classes that share prefix tokens of the bucket.
+
+    ``shared`` counts those tokens and ``lacking`` is how many a similar pair shares at least: the common
+    tokens that aren't in both prefixes all lie behind the prefix of one of the two.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         get = lambda c, kind: np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
@@ -150,7 +154,8 @@ def candidate_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
         first = kin_ends[np.searchsorted(kin_ends, entry, "right")]
         count = token_ends[np.searchsorted(token_ends, entry, "right")] - first
         total = np.cumsum(count)
-        found, low = set(), 0
+        found: Counter = Counter()
+        low = 0
         while low < len(token):
             base = total[low - 1] if low else 0
             high = max(low + 1, int(np.searchsorted(total, base + PAIRS_PER_STEP, "right")))
@@ -160,11 +165,15 @@ def candidate_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
             # the shared token, and at most the shorter part before it and the shorter part after it
             most = np.minimum(place[left], place[right]) + np.minimum(size[left] - place[left], size[right] - place[right])
             ok = most >= required_overlap(size[left], size[right], percent)
-            a, b = node[left[ok]], node[right[ok]]
-            found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))
+            left, right = left[ok], right[ok]
+            behind = np.maximum(size[left] - prefix_length(size[left], percent), size[right] - prefix_length(size[right], percent))
+            lacking = required_overlap(size[left], size[right], percent) - behind
+            a, b = node[left], node[right]
+            found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), lacking.tolist()))
             low = high
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        a, b, lacking = zip(*found) if found else ((), (), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()),
+                         "lacking": pa.array(lacking, pa.int64()), "shared": pa.array(list(found.values()), pa.int64())})
 
     return run
 
@@ -277,12 +286,14 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
 
     # a class is a node and some nodes that link to it, so its members need no further comparison
     kin = tied.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("kin"))
-    buckets = max(16, nodes.count() // 1000)
+    buckets = max(16, nodes.count() // 4000)
     prefixes = (signed.select("id", "key", "prefix").join(nodes.select("id", "key", "n"), ["id", "key"])
                 .join(kin, "key", "left").select("key", F.coalesce("kin", "key").alias("kin"), "n", "prefix"))
     pairs = stored(prefixes.mapInArrow(
         deal_prefixes(buckets), "bucket long, tokens binary, nodes binary, kin binary, sizes binary, places binary")
-        .groupBy("bucket").applyInArrow(candidate_pairs(percent), "a long, b long").distinct(), "ngram-pairs")
+        .groupBy("bucket").applyInArrow(candidate_pairs(percent), "a long, b long, lacking long, shared long")
+        .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("lacking").alias("lacking"))
+        .where("shared >= lacking").select("a", "b"), "ngram-pairs")
     links = tied.unionByName(verified(docs, nodes, pairs, shingle_words, percent, frequent))
 
     components = connected_components(links).withColumnRenamed("node", "key")

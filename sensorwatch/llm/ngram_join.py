@@ -6,17 +6,18 @@ least 0.75.  The join finds every link between different sets:
 1. Shingles get one global order, rare ones first (frequent shingles are marked in a bitmap of fixed
    size, so the order is exact in use and cheap to share).
 2. Equal sets become one node.  Where many nodes share two minimum hashes with the smallest node of
-   their bucket, they are compared with it, which ties large groups of copies with few comparisons.
-3. Two similar sets always share shingles in the first quarter of that order.  Nodes that do and are
-   not yet in one class are candidates; bounds on size, position and shared shingles drop hopeless ones.
-4. Candidates are verified against a prefix tree of their ordered sets: the walk reuses the overlap
-   of shared prefixes and leaves a subtree when its remaining length can't reach the threshold.
+   their bucket, they form a crowd.  A crowd's sets are stored in prefix trees; one walk of a tree counts the
+   overlaps with all members at once, shares those of common prefixes, and leaves a subtree when
+   every member lacks too many of its tokens.  Only links that join two parts are passed on.
+3. Two similar sets always share shingles in the first quarter of that order.  Nodes that do and aren't
+   of one crowd are candidates; bounds on size, position and shared shingles drop hopeless ones.
+4. Candidates are verified against a prefix tree of their ordered sets in the same way.
 5. Links become components.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -31,9 +32,10 @@ from sensorwatch.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-FREQUENT = 16  # texts with a shingle, from which it is ordered last
+FREQUENT = 8  # texts with a shingle, from which it is ordered last
 BANDS = 6
-LARGE_GROUP = 8  # nodes with one minimum hash, from which they are first compared with their head
+CROWD = 8  # nodes with one minimum hash, from which they can form a crowd
+CROWD_ROWS = 1024  # members of a crowd in one tree
 PAIRS_PER_STEP = 1 << 20
 BLOCK = 64
 NO_ID = (1 << 63) - 1  # stands for a missing id, behind all others
@@ -56,7 +58,7 @@ def repeated_shingles(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             tokens.sort()
             starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])) if len(tokens) else tokens
             counts = np.diff(starts, append=len(tokens))
-            many = counts >= 3
+            many = counts >= 2
             yield pa.record_batch([pa.array(_cells(tokens[starts[many].astype(np.int64)])),
                                    pa.array(counts[many].astype(np.int64))], ["cell", "texts"])
 
@@ -106,7 +108,7 @@ def signatures(size: int, percent: int, frequent) -> Callable[[Iterator[pa.Recor
 
 
 def deal_prefixes(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function: prefix tokens packed by bucket, with node, class, set size and position."""
+    """Task function: prefix tokens packed by bucket, with node, crowd, set size and position."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,13 +132,19 @@ def deal_prefixes(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
+def _indexed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different values, each entry's place among them, and where each value comes first."""
+    different, first, index = np.unique(values, return_index=True, return_inverse=True)
+    return different, index, first
+
+
 def required_overlap(a, b, percent: int):
     """Least intersection of two sets of these sizes that are similar enough."""
     return -(-percent * (a + b) // (100 + percent))
 
 
 def candidate_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Group function: pairs (a, b) of nodes of different classes that share prefix tokens of the bucket.
+    """Group function: pairs (a, b) of nodes of different crowds that share prefix tokens of the bucket.
 
     ``shared`` counts those tokens and ``lacking`` is how many a similar pair shares at least: the common
     tokens that aren't in both prefixes all lie behind the prefix of one of the two.
@@ -154,8 +162,8 @@ def candidate_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
         first = kin_ends[np.searchsorted(kin_ends, entry, "right")]
         count = token_ends[np.searchsorted(token_ends, entry, "right")] - first
         total = np.cumsum(count)
-        found: Counter = Counter()
-        low = 0
+        nodes, index, firsts = _indexed(node)
+        found, low = [], 0
         while low < len(token):
             base = total[low - 1] if low else 0
             high = max(low + 1, int(np.searchsorted(total, base + PAIRS_PER_STEP, "right")))
@@ -165,15 +173,16 @@ def candidate_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
             # the shared token, and at most the shorter part before it and the shorter part after it
             most = np.minimum(place[left], place[right]) + np.minimum(size[left] - place[left], size[right] - place[right])
             ok = most >= required_overlap(size[left], size[right], percent)
-            left, right = left[ok], right[ok]
-            behind = np.maximum(size[left] - prefix_length(size[left], percent), size[right] - prefix_length(size[right], percent))
-            lacking = required_overlap(size[left], size[right], percent) - behind
-            a, b = node[left], node[right]
-            found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), lacking.tolist()))
+            a, b = index[left[ok]], index[right[ok]]
+            found.append(np.unique(np.minimum(a, b) * len(nodes) + np.maximum(a, b), return_counts=True))
             low = high
-        a, b, lacking = zip(*found) if found else ((), (), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()),
-                         "lacking": pa.array(lacking, pa.int64()), "shared": pa.array(list(found.values()), pa.int64())})
+        pairs, inverse = np.unique(np.concatenate([p for p, _ in found] or [entry]), return_inverse=True)
+        shared = np.bincount(inverse, np.concatenate([n for _, n in found] or [entry]), len(pairs)).astype(np.int64)
+        a, b = pairs // max(1, len(nodes)), pairs % max(1, len(nodes))
+        sizes = size[firsts]
+        behind = np.maximum(sizes[a] - prefix_length(sizes[a], percent), sizes[b] - prefix_length(sizes[b], percent))
+        return pa.table({"a": nodes[a], "b": nodes[b], "shared": shared,
+                         "lacking": required_overlap(sizes[a], sizes[b], percent) - behind})
 
     return run
 
@@ -213,6 +222,48 @@ def tree_links(probe: np.ndarray, sets: dict[int, np.ndarray], percent: int) ->
             yield key
 
 
+def crowd_links(probes: dict[int, np.ndarray], leaves: dict[int, np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between two groups of ordered sets, as many as it takes to connect what they connect.
+
+    ``overlap`` counts for every probe the tokens it has of the path walked so far.  From one leaf to the
+    next only the part that isn't shared is taken back and walked anew.  No set below a path can link
+    to a probe that lacks more of its tokens than (100 - percent) / percent of the probe's size.
+    """
+    keys = np.array(list(probes))
+    sizes = np.array([len(s) for s in probes.values()])
+    tokens = np.concatenate(list(probes.values()))
+    order = np.argsort(tokens, kind="stable")
+    row, different = np.repeat(np.arange(len(keys)), sizes)[order], np.unique(tokens)
+    holders = dict(zip(different.tolist(), np.split(row, np.searchsorted(tokens[order], different[1:]))))
+    nobody = np.zeros(0, np.int64)
+    part = {key: i for i, key in enumerate(dict.fromkeys([*probes, *leaves]))}
+    parts = np.arange(len(part))
+    at = np.array([part[k] for k in probes])
+    may_lack = sizes * (100 - percent) // percent
+    overlap, path, dead = np.zeros(len(keys), np.int64), [], None
+    for key, leaf in sorted(((k, s.tolist()) for k, s in leaves.items()), key=lambda item: item[1]):
+        shared = next((i for i, (x, y) in enumerate(zip(path, leaf)) if x != y), min(len(path), len(leaf)))
+        if dead is not None and shared >= dead:
+            continue
+        for token in path[shared:]:
+            overlap[holders.get(token, nobody)] -= 1
+        path, dead = path[:shared], None
+        for token in leaf[shared:]:
+            overlap[holders.get(token, nobody)] += 1
+            path.append(token)
+            if len(path) % BLOCK == 0 and (len(path) - overlap > may_lack).all():
+                dead = len(path)
+                break
+        if dead is None:
+            linked = np.flatnonzero(overlap * (100 + percent) >= percent * (sizes + len(leaf)))
+            own = parts[part[key]]
+            others, where = np.unique(parts[at[linked]], return_index=True)
+            for other, probe in zip(others.tolist(), keys[linked[where]].tolist()):
+                if other != own:
+                    parts[parts == other] = own
+                    yield min(key, probe), max(key, probe)
+
+
 def wanted_sets(size: int, frequent, wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Task function: the ordered sets of the documents whose id has its cell in ``wanted``."""
 
@@ -227,32 +278,64 @@ def wanted_sets(size: int, frequent, wanted) -> Callable[[Iterator[pa.RecordBatc
     return run
 
 
-def verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int, frequent) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough, by prefix trees of the partners of each a."""
-    spark = docs.sparkSession
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = spark.sparkContext.broadcast(cell_bitmap(nodes.join(ends, "key").select(id_cell(F.col("id")))))
-    sets = docs.select(id_cell(F.col("id")).alias("cell"), "text").mapInArrow(
+def sets_of(docs: DataFrame, nodes: DataFrame, keys: DataFrame, size: int, frequent) -> DataFrame:
+    """(node, tokens) for the nodes whose key is in ``keys``, and a few others."""
+    wanted = docs.sparkSession.sparkContext.broadcast(cell_bitmap(nodes.join(keys.distinct(), "key").select(id_cell(F.col("id")))))
+    return docs.select(id_cell(F.col("id")).alias("cell"), "text").mapInArrow(
         wanted_sets(size, frequent, wanted), "node long, tokens binary")
+
+
+def _links(found: Iterable[tuple[int, int]]) -> pa.Table:
+    found = list(found)
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _by_key(table: pa.Table, *key: str) -> dict[tuple, dict[int, np.ndarray]]:
+    held: dict[tuple, dict[int, np.ndarray]] = defaultdict(dict)
+    for *k, node, tokens in zip(*(table.column(c).to_pylist() for c in (*key, "node", "tokens"))):
+        held[tuple(k)][node] = np.frombuffer(tokens, np.uint64)
+    return held
+
+
+def linked_crowds(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the members of each crowd (key, crowd) as all their links do.
+
+    A large crowd is cut into shares; every two shares meet in a task of their own.
+    """
+    shares = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / CROWD_ROWS).alias("shares"))
+    share = F.pmod(F.hash("key"), F.col("shares"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))
+    dealt = (crowds.join(shares, "crowd").select("crowd", F.col("key").alias("node"), share.alias("share"), other.alias("other"))
+             .select("crowd", "node", "share", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high")))
+
+    def join(table: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        groups = _by_key(table, "crowd", "low", "high", "share")
+        for (crowd, low, high, own), held in groups.items():
+            if own == high and (crowd, low, high, low) in groups:
+                found += crowd_links(held, groups[crowd, low, high, low], percent)
+        return _links(found)
+
+    return (dealt.join(sets, "node").withColumn("task", F.pmod(F.xxhash64("crowd", "low", "high"), F.lit(1 << 12)))
+            .groupBy("task").applyInArrow(join, "a long, b long"))
+
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are similar enough, by prefix trees of the partners of each a."""
     groups = max(1, pairs.count() // 512)
     # a node with many partners has them dealt over several trees
     trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / 256).alias("trees"))
     dealt = pairs.join(trees, "a").select("a", F.pmod(F.hash("b"), F.col("trees")).alias("tree"), "b")
     asked = dealt.select("a", "tree", F.col("b").alias("node")).unionByName(
         dealt.select("a", "tree", F.col("a").alias("node")).distinct())
-    schema = "a long, b long"
 
     def links(table: pa.Table) -> pa.Table:
-        trees_of: dict[tuple, dict[int, np.ndarray]] = defaultdict(dict)
-        for a, tree, node, tokens in zip(*(table.column(c).to_pylist() for c in ("a", "tree", "node", "tokens"))):
-            trees_of[a, tree][node] = np.frombuffer(tokens, np.uint64)
-        found = [(a, b) for (a, _), held in trees_of.items() if a in held
-                 for b in tree_links(held.pop(a), held, percent)]
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        return _links((a, b) for (a, _), held in _by_key(table, "a", "tree").items() if a in held
+                      for b in tree_links(held.pop(a), held, percent))
 
     return (asked.join(sets, "node").withColumn("dealt", F.pmod(F.hash("a", "tree"), F.lit(groups)))
-            .groupBy("dealt").applyInArrow(links, schema))
+            .groupBy("dealt").applyInArrow(links, "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -277,24 +360,21 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         F.min("id").alias("id"), *(F.min(c).alias(c) for c in _BAND_COLUMNS)), "ngram-nodes")
 
     bands = nodes.select("key", F.posexplode(F.array(*_BAND_COLUMNS)).alias("band", "value"))
-    heads = (bands.groupBy("band", "value").agg(F.min("key").alias("head"), F.count("*").alias("held"))
-             .where(F.col("held") >= LARGE_GROUP))
-    first = stored(bands.join(heads, ["band", "value"]).where("head <> key")
-                   .groupBy(F.col("head").alias("a"), F.col("key").alias("b")).count().where("count > 1")
-                   .select("a", "b"), "ngram-heads")
-    tied = stored(verified(docs, nodes, first, shingle_words, percent, frequent), "ngram-ties")
-
-    # a class is a node and some nodes that link to it, so its members need no further comparison
-    kin = tied.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("kin"))
+    heads = bands.groupBy("band", "value").agg(F.min("key").alias("crowd"), F.count("*").alias("held")).where(F.col("held") >= CROWD)
+    crowds = stored(bands.join(heads, ["band", "value"]).groupBy("key", "crowd").count().where("count > 1")
+                    .groupBy("key").agg(F.min("crowd").alias("crowd")), "ngram-crowds")
+    tied = stored(linked_crowds(crowds, sets_of(docs, nodes, crowds.select("key"), shingle_words, frequent), percent), "ngram-ties")
+
     buckets = max(16, nodes.count() // 4000)
     prefixes = (signed.select("id", "key", "prefix").join(nodes.select("id", "key", "n"), ["id", "key"])
-                .join(kin, "key", "left").select("key", F.coalesce("kin", "key").alias("kin"), "n", "prefix"))
+                .join(crowds, "key", "left").select("key", F.coalesce("crowd", "key").alias("kin"), "n", "prefix"))
     pairs = stored(prefixes.mapInArrow(
         deal_prefixes(buckets), "bucket long, tokens binary, nodes binary, kin binary, sizes binary, places binary")
-        .groupBy("bucket").applyInArrow(candidate_pairs(percent), "a long, b long, lacking long, shared long")
+        .groupBy("bucket").applyInArrow(candidate_pairs(percent), "a long, b long, shared long, lacking long")
         .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("lacking").alias("lacking"))
         .where("shared >= lacking").select("a", "b"), "ngram-pairs")
-    links = tied.unionByName(verified(docs, nodes, pairs, shingle_words, percent, frequent))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+    links = tied.unionByName(verified(pairs, sets_of(docs, nodes, ends, shingle_words, frequent), percent))
 
     components = connected_components(links).withColumnRenamed("node", "key")
     member = nodes.select("key", "n", "id").join(components, "key", "left").select(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from sensorwatch.llm import ngram_join
-from sensorwatch.llm.ngram_join import near_duplicate_groups, required_overlap, tree_links
+from sensorwatch.llm.ngram_join import crowd_links, near_duplicate_groups, required_overlap, tree_links
 
 
 def shingles(text: str | None) -> frozenset:
@@ -58,7 +58,8 @@ def made_up_rows(seed: int) -> list[tuple]:
 @pytest.mark.parametrize("frequent", [2, 16])
 def test_equals_all_pairs(spark, monkeypatch, frequent):
     monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
-    monkeypatch.setattr(ngram_join, "LARGE_GROUP", frequent)
+    monkeypatch.setattr(ngram_join, "CROWD", frequent)
+    monkeypatch.setattr(ngram_join, "CROWD_ROWS", 3)
     rows = made_up_rows(frequent)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, id string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
@@ -88,3 +89,25 @@ def test_tree_walk_finds_every_similar_set():
         want = {k for k, s in sets.items()
                 if len(np.intersect1d(s, probe)) >= required_overlap(len(s), len(probe), 75)}
         assert set(tree_links(probe, sets, 75)) == want
+
+
+def test_crowd_links_connect_what_all_links_connect():
+    rng = np.random.default_rng(8)
+    for _ in range(40):
+        base = rng.choice(3000, 200, replace=False)
+        sets = {k: np.unique(np.where(rng.random(200) < rng.choice([.02, .1, .3]), rng.choice(3000, 200), base)).astype(np.uint64)
+                for k in range(30)}
+        left, right = {k: s for k, s in sets.items() if k < 12}, {k: s for k, s in sets.items() if k >= 9}
+        every = [(a, b) for a in left for b in right if a != b
+                 and len(np.intersect1d(left[a], right[b])) >= required_overlap(len(left[a]), len(right[b]), 75)]
+        some = list(crowd_links(left, right, 75))
+        assert {(min(p), max(p)) for p in every} >= set(some)
+        assert parts(every) == parts(some)
+
+
+def parts(links: list[tuple[int, int]]) -> set[frozenset]:
+    part = {x: frozenset([x]) for link in links for x in link}
+    for a, b in links:
+        whole = part[a] | part[b]
+        part |= dict.fromkeys(whole, whole)
+    return set(part.values())

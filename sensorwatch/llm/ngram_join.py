@@ -33,7 +33,7 @@ from sensorwatch.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 75
 FREQUENT = 8  # texts with a shingle, from which it is ordered last
-BANDS = 6
+BANDS = 8
 CROWD = 8  # nodes with one minimum hash, from which they can form a crowd
 CROWD_ROWS = 1024  # members of a crowd in one tree
 PAIRS_PER_STEP = 1 << 20
@@ -361,8 +361,10 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
 
     bands = nodes.select("key", F.posexplode(F.array(*_BAND_COLUMNS)).alias("band", "value"))
     heads = bands.groupBy("band", "value").agg(F.min("key").alias("crowd"), F.count("*").alias("held")).where(F.col("held") >= CROWD)
-    crowds = stored(bands.join(heads, ["band", "value"]).groupBy("key", "crowd").count().where("count > 1")
-                    .groupBy("key").agg(F.min("crowd").alias("crowd")), "ngram-crowds")
+    near = stored(bands.join(heads, ["band", "value"]).groupBy("key", "crowd").count().where("count > 1")
+                  .groupBy("key").agg(F.min("crowd").alias("crowd")), "ngram-heads")
+    above = near.select(F.col("key").alias("crowd"), F.col("crowd").alias("next"))
+    crowds = stored(near.join(above, "crowd", "left").select("key", F.coalesce("next", "crowd").alias("crowd")), "ngram-crowds")
     tied = stored(linked_crowds(crowds, sets_of(docs, nodes, crowds.select("key"), shingle_words, frequent), percent), "ngram-ties")
 
     buckets = max(16, nodes.count() // 4000)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,8 @@ END_ID = 0
 SCALE_BITS = 20
 LANES = 2048
 BLOCK_TOKENS = 1 << 19
-KEPT_PIECES = 1 << 18
+KEPT_PIECES = 1 << 19
+PIECES_PER_CALL = 4096
 
 # White space as the tokenizer's split pattern has it.  A run of other characters, with one space before
 # it, is never joined with its neighbours, so its ids can be kept for the next time it comes.
@@ -54,8 +56,10 @@ class PieceCache:
             self.kept.clear()
         split = [_PIECES.findall(t) for t in texts]
         new = list({p for pieces in split for p in pieces if p not in self.kept})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.kept[piece] = np.array(found.ids, "<u4").tobytes()
+        for low in range(0, len(new), PIECES_PER_CALL):  # the tokenizer's results are far larger than the ids
+            some = new[low:low + PIECES_PER_CALL]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.kept[piece] = array("I", found.ids).tobytes()
         return [b"".join(map(self.kept.__getitem__, pieces)) for pieces in split]
 
 
@@ -113,7 +117,7 @@ def tokenized(documents: DataFrame, tokenizer_file: str, id_column: str, text_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = PieceCache(tokenizer_json.value)
         end = np.array([END_ID], "<u4").tobytes()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             ids = cache.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("id"), pa.array([i + end for i in ids], pa.binary())], ["id", "ids"])
 

@@ -107,13 +107,13 @@ def shingle_sets(strings: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut by rows so that a piece holds at most about SLICE_BYTES of text, or one row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut by rows so that a piece holds at most about ``size`` bytes of text, or one row."""
     for batch in batches:
         _, offsets = text_buffers(batch.column(column))
         low = 0
         while low < batch.num_rows:
-            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
             yield batch.slice(low, high - low)
             low = high
 

@@ -81,17 +81,16 @@ def link_quotes(messages: DataFrame, id_column: str = "message_id", text_column:
     chosen = met.groupBy("id").agg(F.max(F.when(F.col("whole"), F.col("author"))).alias("whole"), F.max("author").alias("part"))
     parents = chosen.select("id", F.coalesce("whole", "part").alias("parent"))
 
-    # each round doubles the distance that a message looks up: its ancestor's ancestor
+    # each round doubles the distance that a message looks up: its ancestor's ancestor; roots end it
     ids = parsed.select("id").distinct()
-    up = stored(ids.join(parents, "id", "left").select("id", F.col("parent").alias("parent_id"), F.coalesce("parent", "id").alias("root"),
-                                                       F.col("parent").isNotNull().cast("long").alias("depth")), "replies")
-    while True:
-        above = up.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        further = stored(up.join(above, "root").select("id", "parent_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
-                                                       (F.col("more") > 0).alias("moved")), "replies")
-        up = further.drop("moved")
-        if further.where("moved").isEmpty():
-            break
+    up = stored(ids.join(parents, "id", "left").select(
+        "id", F.col("parent").alias("parent_id"), F.coalesce("parent", "id").alias("root"),
+        F.col("parent").isNotNull().cast("long").alias("depth"), F.col("parent").isNull().alias("done")), "replies")
+    while not up.where("not done").isEmpty():
+        above = up.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ends"))
+        further = up.where("not done").join(above, "root").select(
+            "id", "parent_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done"))
+        up = stored(up.where("done").unionByName(further), "replies")
     texts = parsed.select("id", "own").dropDuplicates(["id"])
     return texts.join(up, "id").select(F.col("id").alias(id_column), F.col("root").alias("conversation_id"), "parent_id", "depth",
                                        F.col("own").alias("text")).orderBy("conversation_id", "depth", id_column)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorwatch.functions.times import utc
 from sensorwatch.functions.numbers import strip_space
 from sensorwatch.functions.text import decode_utf8, words
 from sensorwatch.operators.telemetry import CORRUPT
@@ -25,18 +26,21 @@ _LOG_SCHEMA = T.StructType([T.StructField("type", T.StringType()), T.StructField
 def format_logs(records: DataFrame) -> DataFrame:
     """Structure log records: ``log_id, topic, ts, format, type, host, level, message``.
 
-    JSON objects with a ``message`` member are ``json``; ``<time> <host> <text>`` lines are
-    ``text``; anything else is ``raw`` with the whole text as message.  Row-local, no shuffle.
+    JSON objects with a text ``message`` member are ``json``; ``<time> <host> <text>`` lines are
+    ``text`` if the time exists; anything else is ``raw`` with the whole text as message.  Row-local, no shuffle.
     """
     text = decode_utf8(F.col("value"))
     key_text = decode_utf8(F.col("key"))
     j = F.from_json(text, _LOG_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
     base = records.select("topic", "partition", "offset", "timestamp", text.alias("_text"), key_text.alias("_key"),
                           j.alias("_j"))
-    is_json = F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & F.col("_j.message").isNotNull()
+    # the schema reads numbers as text too, so the kind of the member is asked of the document itself
+    message = F.try_variant_get(F.try_parse_json(F.col("_text")), "$.message", "variant")
+    is_json = (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & F.col("_j.message").isNotNull()
+               & F.coalesce(F.schema_of_variant(message) == "STRING", F.lit(False)))
     m = F.regexp_extract("_text", TEXT_LINE, 1)
-    is_text = ~is_json & (m != "")
-    text_ts = F.to_timestamp(F.regexp_extract("_text", TEXT_LINE, 1), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    text_ts = F.try_to_timestamp(m, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    is_text = ~is_json & text_ts.isNotNull()
     fmt = F.when(is_json, "json").when(is_text, "text").otherwise("raw")
     ts = F.when(is_text, text_ts).otherwise(F.col("timestamp"))
     typ = F.when(is_json, F.col("_j.type"))
@@ -58,7 +62,7 @@ def search(docs: DataFrame, terms: Sequence[str], start, end, k: int) -> DataFra
     """
     wanted = [t.lower() for t in terms]
     w = words(F.col("message"))
-    cond = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
+    cond = (F.col("ts") >= utc(start)) & (F.col("ts") < utc(end))
     for t in wanted:
         cond = cond & F.array_contains(w, F.lit(t))
     top = docs.where(cond).orderBy(F.col("ts").desc(), F.col("log_id").desc()).limit(k)

@@ -18,8 +18,10 @@ def _comparable(df: DataFrame, name: str) -> Column:
 def _sketchable(df: DataFrame, name: str) -> Column:
     """Integers and text as they are; other types as text (distinct values stay distinct)."""
     c = _comparable(df, name)
-    if isinstance(df.schema[name].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.StringType)):
+    if isinstance(df.schema[name].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return c
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return F.concat(F.lit("="), c)  # sketches skip empty text
     if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
         return (c + F.lit(0.0)).cast("string")
     return c.cast("string")

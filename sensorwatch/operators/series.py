@@ -32,6 +32,7 @@ CHUNK = "_chunk"
 HALO = "_halo"
 _BUCKET = "_bucket"
 _RANK = "_rank"
+NO_TIME_BUCKET = -(1 << 62)
 
 # Rows per chunk: large enough that ordinary series stay whole, small enough for one task.
 DEFAULT_TARGET_ROWS = 2_000_000
@@ -39,7 +40,9 @@ DEFAULT_BUCKET_SECONDS = 60
 
 
 def _time_bucket(ts: Column, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    """The bucket of a time; rows without one share a bucket before all others, as they sort first."""
+    bucket = F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    return F.coalesce(bucket, F.lit(NO_TIME_BUCKET))
 
 
 def chunk_layout(df: DataFrame, keys: Sequence[str], ts_col: str, target_rows: int = DEFAULT_TARGET_ROWS,

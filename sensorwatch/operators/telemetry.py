@@ -42,8 +42,14 @@ def with_json_object(df: DataFrame, fields: Sequence[str], value: str = "value")
     """
     text = F.col(value).cast("string")
     parsed = df.withColumn("_j", F.from_json(text, message_schema(fields),
-                                             {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
-    ok = F.is_valid_utf8(text) & F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
+                                             {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
+    # the parser stops at the end of the object; only where more follows a brace is the
+    # text parsed as the one member of a list and of an object, which nothing can follow
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}")))
+    alone = listed.isNotNull() & member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    whole = ~text.rlike(r"(?s)\}\s*\S") | alone
+    ok = F.is_valid_utf8(text) & F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & whole
     return parsed.withColumn("is_object", F.coalesce(ok, F.lit(False)))
 
 

@@ -146,8 +146,8 @@ def dedup_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_records(env: DataFrame) -> DataFrame:
-    """Distinct telemetry records parsed once (works on streams too)."""
-    return distinct_records(parse_telemetry(env).drop("reject_reason", "is_object"))
+    """Distinct telemetry records that are JSON objects, parsed once (works on streams too)."""
+    return distinct_records(parse_telemetry(env).drop("reject_reason")).where("is_object").drop("is_object")
 
 
 def heart_series(parsed: DataFrame) -> DataFrame:

@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from sensorwatch.functions.numbers import lenient_double, strip_space
 
-# Widest export handled; extra cells beyond it are ignored.
-MAX_COLUMNS = 64
-
 
 def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every CSV file directly inside ``folder`` (not recursive), each read by its own header.
@@ -54,10 +51,14 @@ def _drop_cr(c):
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Column names of each file (line 1), stripped of padding: ``(file_name, names)``."""
+    """Column names of each file (line 1), stripped of padding: ``(file_name, names)``.
+
+    A name that comes again in a header gets its position: ``name#5``.
+    """
     head = lines.where(F.col("line_no") == 1)
     names = F.transform(F.split(_drop_cr(F.col("line")), ","), lambda n: strip_space(n))
-    return head.select("file_name", names.alias("names"))
+    unique = F.transform("names", lambda n, i: F.when(F.array_position("names", n) == i + 1, n).otherwise(F.concat(n, F.lit("#"), i + 1)))
+    return head.select("file_name", names.alias("names")).select("file_name", unique.alias("names"))
 
 
 def cells_by_name(lines: DataFrame) -> DataFrame:
@@ -65,12 +66,13 @@ def cells_by_name(lines: DataFrame) -> DataFrame:
 
     Cells are split by a CSV parser (quoted cells may hold commas); empty cells are NULL.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
+    width = headers(lines).agg(F.max(F.size("names"))).first()[0] or 1
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     data = lines.where(F.col("line_no") > 1)
     parsed = data.select("file_name", "line_no", "line",
                          F.from_csv(_drop_cr(F.col("line")), schema.simpleString(), {"mode": "PERMISSIVE"}).alias("_c"))
     joined = parsed.join(headers(lines), "file_name", "inner")
-    cells = F.array(*[F.col("_c")[f"c{i}"] for i in range(MAX_COLUMNS)])
+    cells = F.array(*[F.col("_c")[f"c{i}"] for i in range(width)])
     n = F.size("names")
     mapping = F.map_from_arrays(F.col("names"), F.slice(cells, 1, n))
     return joined.select("file_name", "line_no", "line", mapping.alias("cells"))

@@ -31,8 +31,9 @@ from sensorwatch.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_WORDS = 1 << 18
-KEPT_BOUNDARIES = 1 << 18
+SLICE_BYTES = 1 << 20
+KEPT_WORDS = 1 << 17
+KEPT_BOUNDARIES = 1 << 16
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -140,7 +141,7 @@ def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_i
     model = documents.sparkSession.sparkContext.broadcast(PieceTransducer.from_file(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = [model.value.encode(t) for t in texts]
             sizes = np.array([len(i) // 4 for i in ids], np.int64)

@@ -395,8 +395,8 @@ def one_per_group(documents: DataFrame, id_column: str = "doc_id", text_column:
     repeat the id that stays are all kept.
     """
     groups = near_duplicate_groups(documents, id_column, text_column)
-    gone = groups.where(F.col("component_id") < F.col(id_column)).select(F.col(id_column).alias("gone")).distinct()
-    return documents.join(gone, F.col(id_column) == F.col("gone"), "left_anti")
+    gone = groups.where(F.col("component_id") < F.col(id_column)).select(id_column).distinct()
+    return documents.join(gone, id_column, "left_anti").select(*documents.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,5 +76,5 @@ def is_error_log(level: Column, typ: Column) -> Column:
 
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write documents as JSON lines, one folder per day."""
-    (docs.withColumn("day", F.to_date("ts")).write.mode("append").partitionBy("day")
+    (docs.withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.mode("append").partitionBy("day")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))

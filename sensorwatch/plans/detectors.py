@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sensorwatch.operators import detectors as det
 from sensorwatch.operators import series
+from sensorwatch.operators.drift import distribution_distance
 from sensorwatch.operators.telemetry import device_of, parse_field_values, parse_telemetry
 from sensorwatch.operators.network import DenseNetwork
 from sensorwatch.plans.device import (TELEMETRY_RECORDS_SQL, deployed_network, device_envelopes, field_readings,
                                       flags_from_scored, numeric_member_sql, score_readings, valid_readings)
-from sensorwatch.schemas import ANOMALY_LOG_COLUMNS
-from sensorwatch.session import ensure_utc, materialize
+from sensorwatch.schemas import ANOMALY_LOG_COLUMNS, FEATURES
+from sensorwatch.session import ensure_utc, materialize, scratch_path
 from sensorwatch.sources.tables import read_table
 from sensorwatch.sources.topics import distinct_records
 
@@ -180,19 +181,62 @@ def rule_and_model_hits(parsed: DataFrame, rules: list[det.Rule], net: DenseNetw
     return rule_rows.unionByName(model).select(*ANOMALY_LOG_COLUMNS)
 
 
-def anomaly_log_of(env: DataFrame, rules: list[det.Rule], net: DenseNetwork) -> DataFrame:
-    """Rolling-deviation, rule and model hits from one parse and one de-duplication of the records."""
-    parsed = materialize(parsed_records(env))
+def anomaly_log_of(parsed: DataFrame, rules: list[det.Rule], net: DenseNetwork) -> DataFrame:
+    """Rolling-deviation, rule and model hits of parsed records, which are read several times."""
     rolled = series.rolling_deviation(heart_series(parsed), ["device"], SERIES_ORDER, "ts", "value")
     rolling = rolling_log_rows(rolled.where(F.col("flagged")))
     return rolling.unionByName(rule_and_model_hits(parsed, rules, net)).select(*ANOMALY_LOG_COLUMNS)
 
 
-def anomaly_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits of the rolling-deviation, rule and model detectors in one log of common shape."""
+def detector_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return anomaly_log_of(device_envelopes(spark, data_dir), deployed_rules(spark, data_dir),
-                          deployed_network(spark, data_dir))
+    parsed = materialize(parsed_records(device_envelopes(spark, data_dir)))
+    return anomaly_log_of(parsed, deployed_rules(spark, data_dir), deployed_network(spark, data_dir))
+
+
+def anomaly_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hits of the rolling-deviation, rule and model detectors in one log of common shape.
+
+    The hits are also added to the table ``output``, which is partitioned by date.
+    """
+    log = materialize(detector_hits(spark, data_dir))
+    write_anomaly_log(log, output or scratch_path(spark, "anomaly-log"))
+    return log
+
+
+def scorecard(labelled: DataFrame, log: DataFrame, names: list[str]) -> DataFrame:
+    """Per detector in ``names``: labelled readings hit, attacks among them, all attacks, precision and recall.
+
+    ``labelled`` holds partition, offset and label once per reading; a reading counts once per detector.
+    """
+    is_attack = F.col("label") > 0
+    attacks = labelled.where(is_attack).count()
+    found = (log.select("detector", "partition", "offset").distinct().join(labelled, ["partition", "offset"])
+             .groupBy("detector").agg(F.count("*").alias("hits"), F.count_if(is_attack).alias("true_hits")))
+    every = labelled.sparkSession.createDataFrame([(n,) for n in names], "detector string")
+    count = lambda c: F.coalesce(c, F.lit(0).cast("long")).alias(c)
+    ratio = lambda total: F.col("true_hits") / F.nullif(total, F.lit(0))
+    return (every.join(found, "detector", "left").select("detector", count("hits"), count("true_hits"), F.lit(attacks).cast("long").alias("attacks"))
+            .withColumns({"precision": ratio(F.col("hits")), "recall": ratio(F.col("attacks"))}))
+
+
+def detector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each detector of the anomaly log finds the labelled attacks in the telemetry."""
+    ensure_utc(spark)
+    parsed = materialize(parsed_records(device_envelopes(spark, data_dir)))
+    rules = deployed_rules(spark, data_dir)
+    log = anomaly_log_of(parsed, rules, deployed_network(spark, data_dir))
+    names = sorted({"rolling_stddev", "model", *(f"rule:{r.rule_name}" for r in rules if r.enabled)})
+    return scorecard(parsed.where("valid and label is not null").select("partition", "offset", "label"), log, names)
+
+
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and model feature, the distance between the telemetry's values and the training table's."""
+    ensure_utc(spark)
+    values = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("float").alias("v")) for f in FEATURES]))
+    training = read_table(spark, data_dir, "device_flows").select(values).where("v is not null and not isnan(v)")
+    live = valid_readings(device_envelopes(spark, data_dir)).select(F.to_date("timestamp").alias("day"), *FEATURES)
+    return distribution_distance(training, live.select("day", values))
 
 
 def daily_report(log: DataFrame) -> DataFrame:
@@ -203,12 +247,12 @@ def daily_report(log: DataFrame) -> DataFrame:
 
 def daily_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and detector: hits, distinct devices hit and the highest score."""
-    return daily_report(anomaly_log(spark, data_dir))
+    return daily_report(detector_hits(spark, data_dir))
 
 
 def write_anomaly_log(log: DataFrame, path: str) -> None:
     """Append the log to a table partitioned by date."""
-    log.withColumn("date", F.to_date("ts")).write.mode("append").partitionBy("date").parquet(path)
+    log.withColumn("date", F.to_date("ts")).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
 
 
 # SQL statement of the same result over tables registered under their names, used to cross-check the job.

@@ -12,7 +12,8 @@ from sensorwatch.operators.splits import features_complete, is_test_row, one_hot
 from sensorwatch.operators.telemetry import label_of
 from sensorwatch.plans.device import deployed_network
 from sensorwatch.schemas import FEATURES, TELEMETRY_TOPIC
-from sensorwatch.session import ensure_utc
+from sensorwatch.session import materialize, scratch_path
+from sensorwatch.sources.csv_exports import read_typed_csv, write_csv
 from sensorwatch.sources.tables import read_table
 
 CATEGORY = "Attack_Category"
@@ -78,16 +79,27 @@ def evaluate_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_and_prune_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct values of every column, with the columns of at most one value marked for dropping."""
-    profile = distinct_profile(flows(spark, data_dir))
-    return profile.withColumn("kept", F.col("distinct_count") > 1)
+    """Distinct values of every column; ``kept`` marks those that the profile of the pruned table still lists."""
+    df = flows(spark, data_dir)
+    profile = materialize(distinct_profile(df))
+    pruned, kept = prune_constant_columns(df, profile)
+    if not kept:
+        return profile.withColumn("kept", F.lit(False))
+    again = distinct_profile(pruned).select("column_name", (F.col("distinct_count") > 1).alias("kept"))
+    return profile.join(again, "column_name", "left").select(
+        "column_position", "column_name", "distinct_count", F.coalesce("kept", F.lit(False)).alias("kept"))
+
 
+def load_training_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The flow table sent through headed CSV files: a typed training table whose ``Label`` is the class id.
 
-def prune_flows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Profile, drop constant columns, profile again: (pruned table, its profile, kept columns in order)."""
+    The files are written to ``folder``, which must be new, and read back by header with the table's types.
+    """
     df = flows(spark, data_dir)
-    pruned, kept = prune_constant_columns(df, distinct_profile(df))
-    return pruned, distinct_profile(pruned), kept
+    folder = folder or scratch_path(spark, "training-csv")
+    write_csv(df, folder)
+    table = read_typed_csv(spark, folder, df.schema)
+    return table.withColumn("Label", label_of(F.col(CATEGORY))).drop(CATEGORY)
 
 
 def distinct_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from sensorwatch.functions.text import decode_utf8
 from sensorwatch.operators import detectors as det
 from sensorwatch.operators.delivery import delivery_report
 from sensorwatch.operators.logs import format_logs as structure_logs
-from sensorwatch.operators.logs import is_error_log, search
+from sensorwatch.operators.logs import is_error_log, search, write_documents
 from sensorwatch.schemas import LOG_TOPICS, MEDIA_TOPICS
-from sensorwatch.session import ensure_utc
+from sensorwatch.session import ensure_utc, materialize, scratch_path
 from sensorwatch.sources.tables import read_table
 from sensorwatch.sources.topics import distinct_records, widen_small_scan
 
@@ -29,17 +29,23 @@ def log_documents(spark: SparkSession, data_dir: str, topics=LOG_TOPICS) -> Data
     return distinct_records(structure_logs(env), ("log_id",))
 
 
-def format_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw log messages of the log topics as structured documents (time, type, host, level, message)."""
+def format_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raw log messages of the log topics as structured documents (time, type, host, level, message).
+
+    The documents are also added to ``output`` as JSON lines, one folder per day.
+    """
     ensure_utc(spark)
-    return log_documents(spark, data_dir)
+    docs = materialize(log_documents(spark, data_dir))
+    write_documents(docs, output or scratch_path(spark, "log-documents"))
+    return docs
 
 
 def search_logs(spark: SparkSession, data_dir: str, terms=("pump", "ERROR"),
                 start: dt.datetime = dt.datetime(2026, 3, 9), end: dt.datetime = dt.datetime(2026, 3, 16),
                 k: int = 20) -> DataFrame:
     """The newest ``k`` logs in ``[start, end)`` holding every term as a word, ignoring case."""
-    return search(format_logs(spark, data_dir), list(terms), start, end, k)
+    ensure_utc(spark)
+    return search(log_documents(spark, data_dir), list(terms), start, end, k)
 
 
 def log_error_spikes(spark: SparkSession, data_dir: str, high: int = 10) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorwatch.operators.clustering import fit_outlier_model, load_outlier_model, save_outlier_model, standardise
 from sensorwatch.operators.clustering import kmeans_outliers as cluster_outliers
-from sensorwatch.operators.clustering import standardise
 from sensorwatch.operators.network import argmax_column, load_network_table, score_rows
 from sensorwatch.operators.splits import features_complete, hash_fraction_below
 from sensorwatch.operators.training import TrainConfig, load_network, save_network, train_network
@@ -57,10 +57,12 @@ def train_attack_classifier(spark: SparkSession, data_dir: str, config: TrainCon
                     "majority_rate", "test_accuracy", "test_loss"))
 
 
-def early_stopping_history(spark: SparkSession, data_dir: str, config: TrainConfig | None = None) -> DataFrame:
-    """Per-epoch training and validation loss, with the best (kept) epoch marked."""
+def early_stopping_history(spark: SparkSession, data_dir: str, config: TrainConfig | None = None,
+                           output: str | None = None) -> DataFrame:
+    """Per-epoch training and validation loss, with the best epoch marked; its weights are saved to ``output``."""
     fit_rows, val_rows, _ = split_parts(spark, data_dir)
     result = train_network(fit_rows, val_rows, config=config)
+    save_network(spark, result.network, output or scratch_path(spark, "best-epoch"))
     rows = [(h["epoch"], h["train_loss"], h["val_loss"], h["epoch"] == result.best_epoch) for h in result.history]
     schema = T.StructType([T.StructField("epoch", T.IntegerType()), T.StructField("train_loss", T.DoubleType()),
                            T.StructField("val_loss", T.DoubleType()), T.StructField("best", T.BooleanType())])
@@ -120,3 +122,20 @@ def kmeans_embeddings_outliers(spark: SparkSession, data_dir: str, k: int = 10,
     points = emb.where(ok).select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
     out, _, _ = cluster_outliers(points, ["vec_id"], "v", k, quantile)
     return out
+
+
+def kmeans_model_save(spark: SparkSession, data_dir: str, k: int = 3, quantile: float = 0.99,
+                      output: str | None = None) -> DataFrame:
+    """Fit K-means on the complete flow rows, save it with scaling and distance threshold, and list the saved model.
+
+    One row per cluster and feature: its scaling, the standardised centre, the cluster's rows and the threshold.
+    """
+    rows = flows(spark, data_dir).where(features_complete())
+    path = output or scratch_path(spark, "kmeans-model")
+    save_outlier_model(spark, fit_outlier_model(rows, list(FEATURES), k, quantile), path)
+    model = load_outlier_model(spark, path)
+    sizes = {r["cluster"]: r["count"] for r in model.score(rows, []).groupBy("cluster").count().collect()}
+    listed = [(c, i, f, model.mean[i], 1 / model.scale[i] if model.scale[i] else 0.0, centre[i], sizes.get(c, 0), model.threshold)
+              for c, centre in enumerate(model.centres) for i, f in enumerate(model.features)]
+    return spark.createDataFrame(listed, "cluster int, position int, feature string, mean double, sd double, "
+                                         "centre double, rows long, threshold double")

@@ -9,13 +9,33 @@ files in a folder (``read_csv_lines``) or already as a line table
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorwatch.functions.numbers import lenient_double, strip_space
 
 
+# Every cell is quoted and keeps its white space; a quote within a cell is doubled.
+CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "", "emptyValue": "",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Headed CSV files in a new folder; NULL and empty text become empty cells."""
+    df.write.options(**CSV_FORMAT, quoteAll="true").csv(folder)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headed CSV files as a table of ``schema``, whose names must be the header's; empty cells are NULL.
+
+    Quoted cells may hold line breaks, so a file is read by one task: keep exports in files of moderate size.
+    """
+    return spark.read.options(**CSV_FORMAT, multiLine="true", enforceSchema="false", mode="FAILFAST").schema(schema).csv(path)
+
+
 def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every CSV file directly inside ``folder`` (not recursive), each read by its own header.
 
@@ -25,21 +45,23 @@ def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "false").load(folder).select("path"))
-    paths = [r["path"] for r in files.collect()]
+    paths = [unquote(r["path"]) for r in files.collect()]
     if not paths:
         raise FileNotFoundError(f"no {pattern} files in {folder}")
-    firsts = (spark.read.text(paths).withColumn("_file", F.input_file_name())
-              .groupBy("_file").agg(F.first("value").alias("_header")))
+    # only the split at a file's start holds its header
+    firsts = (spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
+              .where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("_header")))
     groups: dict[tuple[str, ...], list[str]] = {}
     for r in firsts.collect():
-        names = tuple(n.strip() for n in r["_header"].rstrip("\r").split(","))
-        groups.setdefault(names, []).append(r["_file"])
+        names = [n.strip() for n in r["_header"].rstrip("\r").split(",")]
+        unique = tuple(n if names.index(n) == i else f"{n}#{i + 1}" for i, n in enumerate(names))
+        groups.setdefault(unique, []).append(unquote(r["file_path"]))
     frames = []
     for names, group in groups.items():
         df = (spark.read.option("header", "true").option("inferSchema", "false")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .csv(group))
-        frames.append(df.toDF(*names).withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
+        frames.append(df.select("*", "_metadata.file_name").toDF(*names, "file_name"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

@@ -20,10 +20,6 @@ def normalise(value, places: int = 6):
     return value
 
 
-def rows_of(df, places: int = 3) -> list[tuple]:
-    return sorted((tuple(normalise(v, places) for v in r) for r in df.collect()), key=repr)
-
-
 def raw_rows(df) -> list[tuple]:
     return [tuple(normalise(v, 15) for v in r) for r in df.collect()]
 
@@ -47,12 +43,3 @@ def duck_raw(sql: str, data_dir: str, tables: list[str]) -> list[tuple]:
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return [tuple(normalise(v, 15) for v in r) for r in con.execute(sql).fetchall()]
-
-
-def duck_rows(sql: str, data_dir: str, tables: list[str], places: int = 3) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    out = con.execute(sql).fetchall()
-    return sorted((tuple(normalise(v, places) for v in r) for r in out), key=repr)

@@ -31,7 +31,9 @@ MAX_REPEATED_PERCENT = 50
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_COMMON = 100
 MAX_CLASS_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.4
+# A text without any common word is 0.27 or more from its language, one labelled good hardly ever over 0.2:
+# of labelled documents with 100 words or more this rejects 498 of 504 bad and 4 of 2,931 good ones.
+MAX_WORD_DISTANCE = 0.2
 
 _PLACE_BITS = 30  # a text of 2 GB has fewer than 2^30 words
 _PLACE_MASK = (1 << _PLACE_BITS) - 1

@@ -57,6 +57,17 @@ def test_prose_stays_and_noise_goes(spark):
     assert kept == set(range(40))
 
 
+def test_text_without_common_words_goes(spark):
+    rng = random.Random(11)
+    common, rare = "the of and to in is that for".split(), ["".join(rng.choices("bdfglmnrsu", k=6)) for _ in range(900)]
+    prose = lambda: " ".join(rng.choice(common if rng.random() < .2 else rare) for _ in range(400))
+    table = lambda: "\n".join(" | ".join(rng.choices(rare, k=4)) for _ in range(100))
+    rows = [(i, prose(), "en", None) for i in range(40)] + [(100 + i, table(), "en", None) for i in range(3)]
+    found = judge_documents(spark.createDataFrame(rows, SCHEMA), ["doc_id"]).collect()
+    assert {r.row.doc_id for r in found if r.kept} == set(range(40))
+    assert all(not r.base_failed and r.class_distance < .3 for r in found)  # the words alone tell
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert keep_good_documents(docs).columns == docs.columns and keep_good_documents(docs).collect() == []

@@ -11,6 +11,7 @@ Scoring runs over whole texts, in Arrow batches.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -33,10 +34,14 @@ TOXIC_FROM = 0.5
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """Word hashes (sorted), and per category the weights of bias, words and earlier probabilities."""
+    """Word hashes (sorted), and per category the weights of bias, words and earlier probabilities.
+
+    A text is toxic from a probability of ``toxic_from`` of the last category.
+    """
 
     words: np.ndarray
     weights: tuple[np.ndarray, ...]
+    toxic_from: float = TOXIC_FROM
 
     def probabilities(self, strings: pa.Array) -> np.ndarray:
         """A row per text with the probability of each category, in chain order."""
@@ -115,6 +120,7 @@ def train_toxicity_chain(documents: DataFrame, labels: DataFrame, chain: tuple[s
 
     Labels that are null, and documents without a text or id, take no part.  Without labelled rows, or
     if a category has one value only, its probability is near that value everywhere (0.5 without rows).
+    If the last category has no labelled rows, nothing is toxic.
     """
     marks = [F.col(c).cast("double").alias(f"y{k}") for k, c in enumerate(chain)]
     sample = (labels.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("labelled"), *marks)
@@ -144,18 +150,19 @@ def train_toxicity_chain(documents: DataFrame, labels: DataFrame, chain: tuple[s
     bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint8).reshape(rows.num_rows, -1 if rows.num_rows else 0)
     x = np.unpackbits(bits, axis=1)[:, :len(words)].astype(float) if rows.num_rows else np.zeros((0, len(words)))
     y = np.column_stack([rows.column(m).to_numpy().astype(float) for m in schema_marks])
-    return ToxicityChain(words, fit_chain(x, y))
+    return ToxicityChain(words, fit_chain(x, y), math.inf if np.isnan(y[:, -1]).all() else TOXIC_FROM)
 
 
 def toxicity(documents: DataFrame, labels: DataFrame, chain: tuple[str, ...] = CHAIN, id_column: str = "doc_id",
              text_column: str = "text") -> DataFrame:
     """(id, p_<category> for each category, toxic) per document, by its whole text.
 
-    ``toxic`` is true from a probability of TOXIC_FROM of the chain's last category.  A null text
-    counts as empty.  Repeated rows are scored each; other columns are not read.
+    ``toxic`` is true from a probability of TOXIC_FROM of the chain's last category, and false everywhere
+    if no document has a label of that category.  A null text counts as empty.  Repeated rows are scored
+    each; other columns are not read.
     """
-    model = documents.sparkSession.sparkContext.broadcast(
-        train_toxicity_chain(documents, labels, chain, id_column, text_column))
+    trained = train_toxicity_chain(documents, labels, chain, id_column, text_column)
+    model = documents.sparkSession.sparkContext.broadcast(trained)
     names = [f"p_{c}" for c in chain]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,18 +172,18 @@ def toxicity(documents: DataFrame, labels: DataFrame, chain: tuple[str, ...] = C
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(score, f"`{id_column}` long, " + ", ".join(f"`{n}` double" for n in names)).withColumn(
-        "toxic", F.col(names[-1]) >= TOXIC_FROM)
+        "toxic", F.col(names[-1]) >= trained.toxic_from)
 
 
 def drop_toxic_documents(documents: DataFrame, labels: DataFrame, chain: tuple[str, ...] = CHAIN,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that the chain doesn't call toxic, with their own columns."""
+    """The documents that the chain doesn't call toxic, with their own columns; all of them without labels to learn from."""
     model = documents.sparkSession.sparkContext.broadcast(
         train_toxicity_chain(documents, labels, chain, id_column, text_column))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
-            yield batch.filter(pa.array(model.value.probabilities(batch.column(text_column))[:, -1] < TOXIC_FROM))
+            yield batch.filter(pa.array(model.value.probabilities(batch.column(text_column))[:, -1] < model.value.toxic_from))
 
     return documents.mapInArrow(clean, documents.schema)
 

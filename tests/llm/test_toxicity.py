@@ -47,3 +47,7 @@ def test_without_rows_or_labels(spark):
     docs, labels = spark.createDataFrame([(1, "plain1 plain2", None, None)], SCHEMA), spark.createDataFrame([], LABELS)
     assert [(r.doc_id, r.p_toxic) for r in toxicity(docs, labels).collect()] == [(1, 0.5)]
     assert toxicity(docs.limit(0), labels).collect() == []
+    unusable = [labels, spark.createDataFrame([(1, 1, None, None)], LABELS), spark.createDataFrame([(2, 0, 1, None)], LABELS)]
+    for some in unusable:  # none at all, null only, of no document
+        assert [r.toxic for r in toxicity(docs, some).collect()] == [False]
+        assert drop_toxic_documents(docs, some).collect() == docs.collect()

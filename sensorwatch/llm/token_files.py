@@ -41,26 +41,31 @@ _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class PieceCache:
-    """Token ids of texts, through a tokenizer that sees each different piece once while it is kept."""
+    """Token ids of texts, through a tokenizer that sees each different piece once while it is kept.
+
+    Added tokens, such as one that ends a text, can join or cut pieces; texts that hold one are encoded whole.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kept: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers."""
         if len(self.kept) > KEPT_PIECES:
             self.kept.clear()
-        split = [_PIECES.findall(t) for t in texts]
+        whole = {i for i, t in enumerate(texts) if any(a in t for a in self.added)}
+        split = [[] if i in whole else _PIECES.findall(t) for i, t in enumerate(texts)]
         new = list({p for pieces in split for p in pieces if p not in self.kept})
         for low in range(0, len(new), PIECES_PER_CALL):  # the tokenizer's results are far larger than the ids
             some = new[low:low + PIECES_PER_CALL]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.kept[piece] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.kept.__getitem__, pieces)) for pieces in split]
+        return [array("I", self.tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes() if i in whole
+                else b"".join(map(self.kept.__getitem__, pieces)) for i, pieces in enumerate(split)]
 
 
 class FrequencyTable:

@@ -42,8 +42,10 @@ def test_odd_texts_and_several_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 20)
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
-    texts = [None, "", " ", "  a  b\t\n c", "it's    x 　 y \x1c z", "日本 語🎉", "a\n\n\n", "'ll 12 ab!? x"] * 5
+    texts = [None, "", " ", "  a  b\t\n c", "it's    x 　 y \x1c z", "日本 語🎉", "a\n\n\n", "'ll 12 ab!? x",
+             "one <|endoftext|>two<|endoftext|>  three", "<|endoftext|>", "<|endoftext |>"] * 5
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)] + [(None, "none", "own")], "doc_id long, text string, start string")
+    assert tokenizer.encode("a<|endoftext|>", add_special_tokens=False).ids[-1] == 50256
     table = write_token_files(docs, str(tmp_path / "files"), path)
     got = {r.doc_id: np.frombuffer(r.tokens, "<u4").tolist() for r in read_token_files(spark, str(tmp_path / "files"), table).collect()}
     assert got == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in [*enumerate(texts), (None, "none")]}

@@ -1,9 +1,10 @@
-"""License scans: exact phrases, and an exact set-similarity join of text lines with license notices.
+"""License scans: exact phrases, and an exact set-similarity join of blocks of text with license notices.
 
-A notice matches a line that holds at least CONTAINMENT of the notice's different words.  Words have one
-order by their frequency in the whole corpus, rare ones first.  A line that holds enough of a notice
-holds one of the notice's first words in that order (prefix filter), has enough words at all (length
-filter), and has enough of them left from the first shared word on (positional filter).  Only what passes is
+A block is a line with the words that follow it, as many as the notice has after its first one, so notices
+that wrap are found wherever they begin.  A notice matches a block that holds at least CONTAINMENT of the
+notice's different words.  Words have one order by their frequency in the whole corpus, rare ones first.  A
+block that holds enough of a notice holds one of the notice's first words in that order (prefix filter), has
+enough words at all (length filter), and has enough of them left from the first shared word on (positional filter).  Only what passes is
 compared word by word.  Everything is built from column expressions.
 """
 
@@ -15,6 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorwatch.llm.quality import let
 from sensorwatch.sources.tables import read_table
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -57,8 +59,11 @@ def phrase_places(text: Column, phrases: dict[str, str]) -> dict[str, Column]:
 
 
 def notice_matches(documents: DataFrame, notices: dict[str, str], containment: float = CONTAINMENT) -> DataFrame:
-    """(id, label, score) for each notice that a line of a text (columns id, text) holds; score is the part held."""
-    sets = {label: set(re.findall("[0-9a-z]+", notice.lower())) for label, notice in notices.items()}
+    """(id, label, score) for each notice that a block of a text (columns id, text) holds; score is the part held."""
+    listed = {label: re.findall("[0-9a-z]+", notice.lower()) for label, notice in notices.items()}
+    sets = {label: set(words) for label, words in listed.items()}
+    following = {label: len(words) - 1 for label, words in listed.items()}
+    most = max(following.values())
     vocabulary = sorted(set().union(*sets.values()))
     seen = documents.agg(*(F.count_if(F.contains(F.col("text"), F.lit(w))).alias(w) for w in vocabulary)).first().asDict()
     order = sorted(vocabulary, key=lambda w: (seen[w], w))
@@ -66,17 +71,26 @@ def notice_matches(documents: DataFrame, notices: dict[str, str], containment: f
     enough = {label: math.ceil(containment * len(words)) for label, words in sets.items()}
     prefixes = {(w, label, i) for label, words in ranked.items() for i, w in enumerate(words[:len(words) - enough[label] + 1])}
     spark = documents.sparkSession
-    index = spark.createDataFrame([(w, label, i, len(sets[label]), enough[label], ranked[label]) for w, label, i in sorted(prefixes)],
-                                  "word string, label string, place int, size int, enough int, notice array<string>")
-
-    anywhere = f"(?i)(?<![{LETTERS}])(" + "|".join(sorted({w for w, _, _ in prefixes})) + f")(?![{LETTERS}])"
-    lines = (documents.where(F.col("text").rlike(anywhere)).select("id", F.explode(F.split("text", "\n")).alias("line"))
-             .where(F.col("line").rlike(anywhere)))
-    words = F.array_distinct(F.regexp_extract_all(F.translate("line", CAPITALS, SMALL), F.lit(f"({_WORD})"), F.lit(1)))
-    # the words of the line that notices have, in the common order; others can't add to an overlap
-    held = F.array_intersect(F.array(*map(F.lit, order)), words)
-    blocks = lines.select("id", held.alias("held")).distinct()
-    met = (blocks.select("id", "held", F.posexplode("held").alias("at", "word")).join(index, "word")
+    index = spark.createDataFrame([(w, following[label], label, i, len(sets[label]), enough[label], ranked[label]) for w, label, i in sorted(prefixes)],
+                                  "word string, following int, label string, place int, size int, enough int, notice array<string>")
+
+    first_words = sorted({w for w, _, _ in prefixes})
+    anywhere = f"(?i)(?<![{LETTERS}])(" + "|".join(first_words) + f")(?![{LETTERS}])"
+    words = lambda line: F.regexp_extract_all(F.translate(line, CAPITALS, SMALL), F.lit(f"({_WORD})"), F.lit(1))
+    # lines without words part nothing; each other one adds a word at least, so ``most`` lines after one are enough
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda line: let(words(line), lambda w: F.struct(
+        w.alias("words"), F.arrays_overlap(w, F.array(*map(F.lit, first_words))).alias("met")))), lambda x: F.size(x["words"]) > 0)
+    runs = let(lines, lambda x: F.filter(F.transform(x, lambda _, i: F.slice(x, i + 1, F.lit(most + 1))),
+                                         lambda run: F.exists(run, lambda line: line["met"])))
+    parts = (documents.where(F.col("text").rlike(anywhere)).select("id", F.explode(runs).alias("run"))
+             .select("id", F.col("run")[0]["words"].alias("line"), F.flatten(F.transform(
+                 F.slice("run", 2, most), lambda x: F.slice(x["words"], 1, most))).alias("after")))
+    # the words of the block that notices have, in the common order; others can't add to an overlap
+    held = lambda n: F.array_intersect(F.array(*map(F.lit, order)), F.concat("line", F.slice("after", 1, n)))
+    blocks = parts.select("id", F.explode(F.array(*(F.struct(F.lit(n).alias("following"), held(n).alias("held"))
+                                                    for n in sorted(set(following.values()))))).alias("block")).select(
+        "id", "block.*").where(F.size("held") >= min(enough.values())).distinct()
+    met = (blocks.select("id", "following", "held", F.posexplode("held").alias("at", "word")).join(index, ["word", "following"])
            .where(F.size("held") >= F.col("enough"))
            .where(F.least(F.size("held") - F.col("at"), F.col("size") - F.col("place"))
                   + F.least(F.col("at"), F.col("place")) >= F.col("enough")))
@@ -91,7 +105,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     n_words counts words; n_base the places where a phrase stands; first_word and last_word are the first
     and last such place in words from 0, null without one.  base_labels are the phrases' labels, labels
     those and the ones of matching notices, both sorted and joined by commas.  score is 1 with a phrase,
-    else the largest part of a notice that a line holds, or 0.  A null text counts as empty.  Notices
+    else the largest part of a notice that a block holds, or 0.  A null text counts as empty.  Notices
     belong to an id: rows that repeat an id share them.
     """
     docs = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))

@@ -1,4 +1,4 @@
-"""License phrases against a word-by-word scan, notices against a comparison of every line."""
+"""License phrases against a word-by-word scan, notices against a comparison of every block."""
 
 from __future__ import annotations
 
@@ -20,10 +20,12 @@ def scanned(text: str | None) -> tuple:
     labels = {label for _, label in places}
     score = 1.0 if places else 0.0
     more = set()
-    for line in (text or "").split("\n"):
-        held = set(re.findall(WORD, lower(line)))
+    lines = [re.findall(WORD, lower(line)) for line in (text or "").split("\n")]
+    for i, line in enumerate(lines):
+        after = [w for other in lines[i + 1:] for w in other] if line else []
         for label, notice in NOTICES.items():
-            wanted = set(re.findall(WORD, lower(notice)))
+            wanted = re.findall(WORD, lower(notice))
+            held, wanted = {*line, *after[:len(wanted) - 1]}, set(wanted)
             if (part := len(held & wanted) / len(wanted)) >= CONTAINMENT - 1e-12:
                 more.add(label)
                 score = max(score, part)
@@ -43,3 +45,17 @@ def test_equals_plain_scan(spark):
     got = {r.doc_id: (*r[1:7], round(r.score, 9)) for r in scan_licenses(docs).collect()}
     assert got == {i: scanned(t) for i, t in enumerate(texts)}
     assert scan_licenses(docs.where("false")).collect() == []
+
+
+def test_wrapped_notices(spark):
+    bsd = """/* Copyright (c) the authors.  All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met: */"""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this file"""
+    narrow = "Some words first. " + NOTICES["mpl-2"].replace(" ", "\n\n")
+    apart = "Redistribution and use in source and binary forms\n" + "other words stand here\n" * 4 + "with or without modification, are permitted"
+    docs = spark.createDataFrame(list(enumerate([bsd, mpl, narrow, apart])), "doc_id long, text string")
+    assert {r.doc_id: (r.labels, r.score) for r in scan_licenses(docs).collect()} == {
+        0: ("bsd", 1.0), 1: ("mpl-2", 1.0), 2: ("mpl-2", 1.0), 3: ("", 0.0)}

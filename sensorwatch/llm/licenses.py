@@ -1,17 +1,18 @@
 """License scans: exact phrases, and an exact set-similarity join of blocks of text with license notices.
 
-A block is a line with the words that follow it, as many as the notice has after its first one, so notices
-that wrap are found wherever they begin.  A notice matches a block that holds at least CONTAINMENT of the
-notice's different words.  Words have one order by their frequency in the whole corpus, rare ones first.  A
-block that holds enough of a notice holds one of the notice's first words in that order (prefix filter), has
-enough words at all (length filter), and has enough of them left from the first shared word on (positional filter).  Only what passes is
-compared word by word.  Everything is built from column expressions.
+A block is a run of words as long as the notice, wherever its lines break.  A notice matches a block that holds at least
+CONTAINMENT of its different words, all those that it can't do without, and none that belong to another license.  Words have
+one order by their frequency in the whole corpus, rare ones first.  A block that holds enough of a notice
+holds one of the notice's first words in that order (prefix filter), so only blocks around such words are looked at.
+They are passed on if the words nearby can be enough (length filter) and if enough of the notice is left from that word on
+(positional filter).  Only what passes is compared word by word.  Everything is built from column expressions.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,36 @@ from sensorwatch.llm.quality import let
 from sensorwatch.sources.tables import read_table
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-# Usual one-line notices of well-known licenses.
-NOTICES = {
-    "mit": "Released under the MIT License",
-    "apache-2": "Licensed under the Apache License, Version 2.0",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "gpl-3": "This work is licensed under the GNU General Public License, version 3",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+
+
+class Notice(NamedTuple):
+    """A usual notice of a license, the words without which it means nothing, and words that tell of another license."""
+
+    label: str
+    text: str
+    needs: str
+    bars: str = ""
+
+
+# Usual notices of well-known licenses: their short forms and the beginnings of their headers.
+NOTICES = (
+    Notice("mit", "Released under the MIT License", "mit license"),
+    Notice("mit", "Released under the terms of the MIT License", "mit license"),
+    Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                  "documentation files", "permission granted software"),
+    Notice("apache-2", "Licensed under the Apache License, Version 2.0", "apache license 2"),
+    Notice("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    Notice("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+           "commons attribution noncommercial"),
+    Notice("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "commons attribution",
+           "noncommercial sharealike noderivatives noderivs"),
+    Notice("gpl-3", "This work is licensed under the GNU General Public License, version 3", "gnu general public 3", "lesser affero"),
+    Notice("gpl-3", "Licensed under the terms of the GNU General Public License version 3", "gnu general public 3", "lesser affero"),
+    Notice("gpl-3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 "
+                    "of the License", "gnu general public 3", "lesser affero"),
+    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution source binary"),
+    Notice("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public 2"),
+)
 CONTAINMENT = 0.8
 
 LETTERS = "0-9A-Za-z\\x80-\\x{10FFFF}"  # what words consist of: ASCII letters and digits, and all beyond ASCII
@@ -58,47 +79,39 @@ def phrase_places(text: Column, phrases: dict[str, str]) -> dict[str, Column]:
             "base": F.array_compact(F.array(*(F.when(n > 0, F.lit(phrases[p])) for p, n in found.items())))}
 
 
-def notice_matches(documents: DataFrame, notices: dict[str, str], containment: float = CONTAINMENT) -> DataFrame:
-    """(id, label, score) for each notice that a block of a text (columns id, text) holds; score is the part held."""
-    listed = {label: re.findall("[0-9a-z]+", notice.lower()) for label, notice in notices.items()}
-    sets = {label: set(words) for label, words in listed.items()}
-    following = {label: len(words) - 1 for label, words in listed.items()}
-    most = max(following.values())
-    vocabulary = sorted(set().union(*sets.values()))
+def notice_matches(documents: DataFrame, notices: tuple[Notice, ...], containment: float = CONTAINMENT) -> DataFrame:
+    """(id, label, score) for each license of which a text (columns id, text) holds a notice; score is the part held."""
+    split = lambda text: re.findall("[0-9a-z]+", text.lower())
+    sets = [set(split(n.text)) for n in notices]
+    vocabulary = sorted(set().union(*sets))
     seen = documents.agg(*(F.count_if(F.contains(F.col("text"), F.lit(w))).alias(w) for w in vocabulary)).first().asDict()
     order = sorted(vocabulary, key=lambda w: (seen[w], w))
-    ranked = {label: sorted(words, key=order.index) for label, words in sets.items()}
-    enough = {label: math.ceil(containment * len(words)) for label, words in sets.items()}
-    prefixes = {(w, label, i) for label, words in ranked.items() for i, w in enumerate(words[:len(words) - enough[label] + 1])}
-    spark = documents.sparkSession
-    index = spark.createDataFrame([(w, following[label], label, i, len(sets[label]), enough[label], ranked[label]) for w, label, i in sorted(prefixes)],
-                                  "word string, following int, label string, place int, size int, enough int, notice array<string>")
-
-    first_words = sorted({w for w, _, _ in prefixes})
+    index = []
+    for notice, words in zip(notices, sets):
+        enough = math.ceil(containment * len(words))
+        ranked = sorted(words, key=order.index)
+        index += [(word, notice.label, len(split(notice.text)), len(words) - place, enough, len(words), ranked, split(notice.needs), split(notice.bars))
+                  for place, word in enumerate(ranked) if len(words) - place >= enough]
+    index = documents.sparkSession.createDataFrame(index, "word string, label string, length int, left int, enough int, size int, "
+                                                          "notice array<string>, needs array<string>, bars array<string>")
+    first_words = sorted({row.word for row in index.select("word").distinct().collect()})
+    reach = max(len(split(n.text)) for n in notices) - 1  # words that a block can have on either side of one of its own
     anywhere = f"(?i)(?<![{LETTERS}])(" + "|".join(first_words) + f")(?![{LETTERS}])"
-    words = lambda line: F.regexp_extract_all(F.translate(line, CAPITALS, SMALL), F.lit(f"({_WORD})"), F.lit(1))
-    # lines without words part nothing; each other one adds a word at least, so ``most`` lines after one are enough
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda line: let(words(line), lambda w: F.struct(
-        w.alias("words"), F.arrays_overlap(w, F.array(*map(F.lit, first_words))).alias("met")))), lambda x: F.size(x["words"]) > 0)
-    runs = let(lines, lambda x: F.filter(F.transform(x, lambda _, i: F.slice(x, i + 1, F.lit(most + 1))),
-                                         lambda run: F.exists(run, lambda line: line["met"])))
-    parts = (documents.where(F.col("text").rlike(anywhere)).select("id", F.explode(runs).alias("run"))
-             .select("id", F.col("run")[0]["words"].alias("line"), F.flatten(F.transform(
-                 F.slice("run", 2, most), lambda x: F.slice(x["words"], 1, most))).alias("after")))
-    # the words of the block that notices have, in the common order; others can't add to an overlap
-    held = lambda n: F.array_intersect(F.array(*map(F.lit, order)), F.concat("line", F.slice("after", 1, n)))
-    blocks = parts.select("id", F.explode(F.array(*(F.struct(F.lit(n).alias("following"), held(n).alias("held"))
-                                                    for n in sorted(set(following.values()))))).alias("block")).select(
-        "id", "block.*").where(F.size("held") >= min(enough.values())).distinct()
-    met = (blocks.select("id", "following", "held", F.posexplode("held").alias("at", "word")).join(index, ["word", "following"])
-           .where(F.size("held") >= F.col("enough"))
-           .where(F.least(F.size("held") - F.col("at"), F.col("size") - F.col("place"))
-                  + F.least(F.col("at"), F.col("place")) >= F.col("enough")))
-    overlap = F.size(F.array_intersect("held", "notice"))
-    return (met.where(overlap >= F.col("enough")).groupBy("id", "label").agg(F.max(overlap / F.col("size")).alias("score")))
-
-
-def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
+    listed = F.regexp_extract_all(F.translate("text", CAPITALS, SMALL), F.lit(f"({_WORD})"), F.lit(1))
+    met = let(listed, lambda words: F.filter(F.transform(words, lambda word, i: F.when(word.isin(first_words), F.struct(
+        word.alias("word"), F.least(i, F.lit(reach)).alias("at"),
+        F.slice(words, F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("near")))), lambda x: x.isNotNull()))
+    near = (documents.where(F.col("text").rlike(anywhere)).select("id", F.explode(met).alias("met")).select("id", "met.*").distinct()
+            .join(F.broadcast(index), "word")  # as many rows as the notices have words
+            .where(F.col("left") >= F.col("enough")).where(F.size(F.array_intersect("notice", "near")) >= F.col("enough")))
+    starts = F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.col("at"))
+    held = F.transform(starts, lambda start: let(F.slice("near", start + 1, F.col("length")), lambda block: F.when(
+        (F.size(F.array_except("needs", block)) == 0) & ~F.arrays_overlap("bars", block), F.size(F.array_intersect("notice", block)))))
+    return (near.select("id", "label", "enough", "size", F.array_max(held).alias("held")).where("held >= enough")
+            .groupBy("id", "label").agg(F.max(F.col("held") / F.col("size")).alias("score")))
+
+
+def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: tuple[Notice, ...] = NOTICES,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """License phrases and notices per document, by whole texts.
 

@@ -6,12 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sensorwatch.functions.times import utc
 from sensorwatch.functions.numbers import strip_space
 from sensorwatch.functions.text import decode_utf8, words
-from sensorwatch.operators.telemetry import CORRUPT
+from sensorwatch.operators.telemetry import with_json_object
 from sensorwatch.sources.topics import message_id
 
 # Levels recognised as the first word of a message.
@@ -19,8 +18,7 @@ LEVELS = ("INFO", "WARN", "ERROR", "DEBUG")
 # A plain-text log line: ISO UTC time, host, then the message (which may span lines).
 TEXT_LINE = r"(?s)^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z) (\S+) (.*)$"
 
-_LOG_SCHEMA = T.StructType([T.StructField("type", T.StringType()), T.StructField("message", T.StringType()),
-                            T.StructField("host", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+LOG_FIELDS = ("type", "message", "host")
 
 
 def format_logs(records: DataFrame) -> DataFrame:
@@ -31,12 +29,11 @@ def format_logs(records: DataFrame) -> DataFrame:
     """
     text = decode_utf8(F.col("value"))
     key_text = decode_utf8(F.col("key"))
-    j = F.from_json(text, _LOG_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    base = records.select("topic", "partition", "offset", "timestamp", text.alias("_text"), key_text.alias("_key"),
-                          j.alias("_j"))
+    base = with_json_object(records.select("topic", "partition", "offset", "timestamp", text.alias("_text"), key_text.alias("_key")),
+                            LOG_FIELDS, "_text")
     # the schema reads numbers as text too, so the kind of the member is asked of the document itself
     message = F.try_variant_get(F.try_parse_json(F.col("_text")), "$.message", "variant")
-    is_json = (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & F.col("_j.message").isNotNull()
+    is_json = (F.col("is_object") & F.col("_j.message").isNotNull()
                & F.coalesce(F.schema_of_variant(message) == "STRING", F.lit(False)))
     m = F.regexp_extract("_text", TEXT_LINE, 1)
     text_ts = F.try_to_timestamp(m, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch.operators import points as P
 from sensorwatch.operators.network import score_rows
+from sensorwatch.operators.plant import text_messages
 from sensorwatch.operators.profile import category_balance, distinct_profile, prune_constant_columns
 from sensorwatch.operators.splits import features_complete, is_test_row, one_hot
 from sensorwatch.operators.telemetry import label_of
@@ -14,6 +15,7 @@ from sensorwatch.plans.device import deployed_network
 from sensorwatch.schemas import FEATURES, TELEMETRY_TOPIC
 from sensorwatch.session import materialize, scratch_path
 from sensorwatch.sources.csv_exports import read_typed_csv, write_csv
+from sensorwatch.sources.publishing import published
 from sensorwatch.sources.tables import read_table
 
 CATEGORY = "Attack_Category"
@@ -119,11 +121,7 @@ def feature_histograms_flows(spark: SparkSession, data_dir: str, bins: int = 20,
 
 def publish_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow row as a keyless JSON message of text values, as the producer sends a CSV to the telemetry topic."""
-    df = flows(spark, data_dir)
-    members = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in df.columns]
-    return df.select(F.lit(None).cast("binary").alias("key"),
-                     F.encode(F.to_json(F.struct(*members)), "UTF-8").alias("value"),
-                     F.lit(TELEMETRY_TOPIC).alias("topic"))
+    return published(text_messages(flows(spark, data_dir), TELEMETRY_TOPIC))
 
 
 # SQL statements of the same results over tables registered under their names, used to cross-check the jobs.

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sensorwatch.operators.network import DenseNetwork
 from sensorwatch.operators.plant import accepted, parse_plant_messages
-from sensorwatch.operators.telemetry import CORRUPT
+from sensorwatch.operators.telemetry import with_json_object
 from sensorwatch.plans.device import deployed_network, device_envelopes, score_readings, valid_readings
 from sensorwatch.session import ensure_utc
 from sensorwatch.sources.tables import read_table
@@ -17,8 +16,6 @@ from sensorwatch.sources.topics import distinct_records, widen_small_scan
 KINDS = ("device", "plant", "logs")
 SIGNAL_COLUMNS = ("kind", "topic", "partition", "offset", "ts")
 
-_TYPE_ONLY = T.StructType([T.StructField("type", T.StringType()), T.StructField(CORRUPT, T.StringType())])
-
 
 def device_signals(env: DataFrame, net: DenseNetwork) -> DataFrame:
     scored = score_readings(valid_readings(env), net)
@@ -34,11 +31,8 @@ def plant_signals(env: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def log_signals(env: DataFrame, dedupe: bool = True) -> DataFrame:
-    text = F.col("value").cast("string")
-    parsed = env.where(F.col("topic") == "logs").withColumn(
-        "_j", F.from_json(text, _TYPE_ONLY, {"columnNameOfCorruptRecord": CORRUPT}))
-    is_error = F.coalesce(F.is_valid_utf8(text) & F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
-                          & (F.col("_j.type") == "error"), F.lit(False))
+    parsed = with_json_object(env.where(F.col("topic") == "logs"), ["type"])
+    is_error = F.coalesce(F.col("is_object") & (F.col("_j.type") == "error"), F.lit(False))
     flagged = parsed.select("topic", "partition", "offset", "timestamp", is_error.alias("_err"))
     flagged = distinct_records(flagged) if dedupe else flagged
     return flagged.where(F.col("_err")).select(

@@ -14,6 +14,7 @@ from sensorwatch.operators.plant import accepted, filter_day, parse_plant_messag
 from sensorwatch.schemas import PLANT_LABEL_FIELD, PLANT_TOPIC
 from sensorwatch.session import ensure_utc
 from sensorwatch.sources.csv_exports import plant_readings
+from sensorwatch.sources.publishing import published
 from sensorwatch.sources.tables import read_table
 from sensorwatch.sources.topics import distinct_records, widen_small_scan
 
@@ -45,7 +46,7 @@ def plant_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_plant_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_PLANT_DAY) -> DataFrame:
     """The extracted day as keyless JSON messages for the plant topic (values as text)."""
-    return plant_json_messages(extract_plant_day(spark, data_dir, day), PLANT_TOPIC)
+    return published(plant_json_messages(extract_plant_day(spark, data_dir, day), PLANT_TOPIC))
 
 
 def count_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ files in a folder (``read_csv_lines``) or already as a line table
 
 from __future__ import annotations
 
+import csv
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,14 +54,12 @@ def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
               .where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("_header")))
     groups: dict[tuple[str, ...], list[str]] = {}
     for r in firsts.collect():
-        names = [n.strip() for n in r["_header"].rstrip("\r").split(",")]
+        names = [n.strip() for n in next(csv.reader([r["_header"].rstrip("\r")]))]
         unique = tuple(n if names.index(n) == i else f"{n}#{i + 1}" for i, n in enumerate(names))
         groups.setdefault(unique, []).append(unquote(r["file_path"]))
     frames = []
     for names, group in groups.items():
-        df = (spark.read.option("header", "true").option("inferSchema", "false")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-              .csv(group))
+        df = spark.read.options(**{k: v for k, v in CSV_FORMAT.items() if k != "lineSep"}).csv(group)
         frames.append(df.select("*", "_metadata.file_name").toDF(*names, "file_name"))
     out = frames[0]
     for f in frames[1:]:
@@ -78,7 +77,9 @@ def headers(lines: DataFrame) -> DataFrame:
     A name that comes again in a header gets its position: ``name#5``.
     """
     head = lines.where(F.col("line_no") == 1)
-    names = F.transform(F.split(_drop_cr(F.col("line")), ","), lambda n: strip_space(n))
+    cells = F.regexp_extract_all(_drop_cr(F.col("line")), F.lit(r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    bare = lambda n: F.when(n.startswith('"'), F.replace(F.substr(n, F.lit(2), F.length(n) - 2), F.lit('""'), F.lit('"'))).otherwise(n)
+    names = F.transform(cells, lambda n: strip_space(bare(n)))
     unique = F.transform("names", lambda n, i: F.when(F.array_position("names", n) == i + 1, n).otherwise(F.concat(n, F.lit("#"), i + 1)))
     return head.select("file_name", names.alias("names")).select("file_name", unique.alias("names"))
 
@@ -92,7 +93,7 @@ def cells_by_name(lines: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     data = lines.where(F.col("line_no") > 1)
     parsed = data.select("file_name", "line_no", "line",
-                         F.from_csv(_drop_cr(F.col("line")), schema.simpleString(), {"mode": "PERMISSIVE"}).alias("_c"))
+                         F.from_csv(_drop_cr(F.col("line")), schema.simpleString(), {"mode": "PERMISSIVE", "escape": '"'}).alias("_c"))
     joined = parsed.join(headers(lines), "file_name", "inner")
     cells = F.array(*[F.col("_c")[f"c{i}"] for i in range(width)])
     n = F.size("names")
@@ -111,6 +112,32 @@ def parse_plant_time(c: Column) -> Column:
     return F.try_to_timestamp(F.upper(strip_space(c)), F.lit(PLANT_TIME_FORMAT))
 
 
+def plant_cells(lines: DataFrame) -> DataFrame:
+    """Export lines with a valid time as ``Timestamp, MV101, LIT101, Normal/Attack``; all but the time are the cells' text."""
+    m = F.col("cells")
+    return cells_by_name(lines).select(
+        parse_plant_time(m["Timestamp"]).alias("Timestamp"), *(m[c].alias(c) for c in ("MV101", "LIT101", "Normal/Attack"))
+    ).where("Timestamp is not null")
+
+
+DAY_COLUMNS = T.StructType([T.StructField(c, T.StringType()) for c in ("Timestamp", "MV101", "LIT101", "Normal/Attack")])
+
+
+def write_days(rows: DataFrame, folder: str) -> None:
+    """Headed CSV files, one folder a calendar day: ``day=2026-03-18``.  Timestamp reads ``yyyy-MM-dd HH:mm:ss``."""
+    (rows.withColumn("day", F.to_date("Timestamp")).withColumn("Timestamp", F.date_format("Timestamp", "yyyy-MM-dd HH:mm:ss"))
+     .select(*DAY_COLUMNS.names, "day").hint("rebalance", "day")
+     .write.partitionBy("day").options(**CSV_FORMAT, quoteAll="true").csv(folder))
+
+
+def read_days(spark: SparkSession, folder: str) -> DataFrame:
+    """All days of ``write_days``, as text; empty cells are NULL."""
+    days = T.StructType([*DAY_COLUMNS, T.StructField("day", T.DateType())])
+    if not any(spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(folder).select("path").take(1)):
+        return spark.createDataFrame([], DAY_COLUMNS)
+    return spark.read.options(**CSV_FORMAT, multiLine="true").schema(days).csv(folder).drop("day")
+
+
 def plant_readings(lines: DataFrame) -> DataFrame:
     """Parse export lines into ``file_name, line_no, Timestamp, MV101, LIT101, Normal/Attack``.
 

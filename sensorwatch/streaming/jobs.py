@@ -11,24 +11,30 @@ returns the output table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorwatch.operators.clustering import fit_outlier_model, load_outlier_model, save_outlier_model
 from sensorwatch.operators.logs import format_logs as structure_logs
 from sensorwatch.operators.splits import features_complete
-from sensorwatch.operators.plant import parse_plant_messages
+from sensorwatch.operators.plant import parse_plant_messages, text_messages
 from sensorwatch.operators.telemetry import device_of, parse_telemetry
 from sensorwatch.plans import detectors as D
 from sensorwatch.plans import device as V
 from sensorwatch.plans import fusion as U
 from sensorwatch.plans.device import field_readings
 from sensorwatch.plans.logs import mirror_records
-from sensorwatch.schemas import ANOMALY_LOG_COLUMNS, FEATURES, LOG_TOPICS, MEDIA_TOPICS
-from sensorwatch.session import ensure_utc, scratch_path
+from sensorwatch.schemas import ANOMALY_LOG_COLUMNS, FEATURES, LOG_TOPICS, PLANT_TOPIC
+from sensorwatch.session import ensure_utc, materialize, scratch_path
+from sensorwatch.sources.csv_exports import plant_cells, read_days, write_days
+from sensorwatch.sources.publishing import publish_to_capture
 from sensorwatch.sources.tables import read_table, table_path
 from sensorwatch.sources.topics import RECORD_KEY, stream_envelopes
 from sensorwatch.streaming import windows as W
+from sensorwatch.streaming.delivery import Connection, FolderStore, Retry, deliver_batch, point_lines, undelivered
 from sensorwatch.streaming.keyed import (KIND, KeyedSeriesStream, ddm_kernel, ema_kernel, rolling_kernel, run_keyed,
                                          sma_kernel)
 from sensorwatch.streaming.runner import (BATCH, read_output, run_until_done, start_batches, use_rocksdb_state,
@@ -68,12 +74,13 @@ def score_device_stream(spark: SparkSession, data_dir: str, output: str | None =
     parsed = parse_telemetry(env.withColumn("raw_value", F.col("value")),
                              keep=("topic", "partition", "offset", "timestamp", "raw_value"))
 
+    def points_of(rows: DataFrame) -> DataFrame:
+        return V.to_points(V.score_readings(rows.where("valid"), net)).withColumn("event_date", F.to_date("event_time"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            good = batch.where(F.col("valid"))
-            points = V.to_points(V.score_readings(good, net)).withColumn("event_date", F.to_date("event_time"))
-            write_batch(points, f"{root}/points", batch_id, ("event_date",))
+            write_batch(points_of(batch), f"{root}/points", batch_id, ("event_date",))
             bad = batch.where(~F.col("valid")).select("topic", "partition", "offset", "timestamp", "raw_value",
                                                       "reject_reason")
             write_batch(bad, f"{root}/quarantine", batch_id)
@@ -83,7 +90,51 @@ def score_device_stream(spark: SparkSession, data_dir: str, output: str | None =
     run_until_done(start_batches(parsed, handle, f"{root}/checkpoint"))
     cols = ["partition", "offset", "event_time", "device", "prediction", "p_normal", "label", "SrcBytes", "DstBytes",
             "SrcLoad", "DstLoad", "Temp", "SpO2", "Pulse_Rate", "SYS", "DIA", "Heart_rate"]
-    return read_output(spark, f"{root}/points").select(*cols)
+    return read_output(spark, f"{root}/points", points_of(parsed).schema).select(*cols)
+
+
+def deliver_scored_points(spark: SparkSession, data_dir: str, connect: Callable[[], Connection] | None = None, output: str | None = None,
+                          retry: Retry = Retry(), max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score the telemetry topic as a stream and send every valid reading as one point to the store behind ``connect``.
+
+    What the store doesn't take is reported in ``<output>/undelivered``.  Without ``connect`` the store is a folder of text
+    files, ``<output>/store``, and its points are returned; with it, the points sent so far without a report.
+    """
+    _prepare(spark)
+    root = output or scratch_path(spark, "deliver-points")
+    store = FolderStore(f"{root}/store")
+    net = V.deployed_network(spark, data_dir)
+    parsed = parse_telemetry(device_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(list(RECORD_KEY)))
+    lines = point_lines(V.to_points(V.score_readings(parsed.where("valid"), net)), "IoMT",
+                        ["Prediction=prediction", "SrcBytes", "DstBytes", "SpO2", "Pulse_Rate", "SYS", "DIA", "Heart_rate"], ["SrcLoad", "DstLoad", "Temp"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if connect is None:
+            deliver_batch(batch, batch_id, store, f"{root}/undelivered", retry)
+            return
+        batch = materialize(batch)
+        deliver_batch(batch, batch_id, connect, f"{root}/undelivered", retry)
+        write_batch(batch, f"{root}/sent", batch_id)
+
+    run_until_done(start_batches(lines, handle, f"{root}/checkpoint"))
+    if connect is None:
+        return store.points(spark)
+    sent = read_output(spark, f"{root}/sent", lines.schema).drop(BATCH)
+    return sent.join(undelivered(spark, f"{root}/undelivered"), ["partition", "offset"], "left_anti")
+
+
+def backfill_plant_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring all plant exports into the point store: clean them, write a CSV folder a day, publish that to the plant topic and
+    ingest the topic.
+
+    ``<output>/days`` holds the CSV files, ``<output>/plant_messages.parquet`` the topic, ``<output>/ingest`` the points and what
+    was rejected.  Rows without a valid time are dropped; repeats stay.
+    """
+    _prepare(spark)
+    root = output or scratch_path(spark, "plant-backfill")
+    write_days(plant_cells(read_table(spark, data_dir, "plant_lines")), f"{root}/days")
+    publish_to_capture(text_messages(read_days(spark, f"{root}/days"), PLANT_TOPIC), table_path(root, "plant_messages"))
+    return ingest_plant_stream(spark, root, f"{root}/ingest").select("reading_time", "MV101", "LIT101", "Normal_Attack")
 
 
 def ingest_plant_stream(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -98,13 +149,14 @@ def ingest_plant_stream(spark: SparkSession, data_dir: str, output: str | None =
     env = stream_envelopes(spark, table_path(data_dir, "plant_messages"), max_files_per_trigger)
     parsed = parse_plant_messages(env.dropDuplicates(list(RECORD_KEY)))
 
+    def points_of(rows: DataFrame) -> DataFrame:
+        return rows.where("reject_reason is null").select(
+            "partition", "offset", "reading_time", "MV101", "LIT101", "Normal_Attack", F.to_date("reading_time").alias("reading_date"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            ok = batch.where(F.col("reject_reason").isNull()).select(
-                "partition", "offset", "reading_time", "MV101", "LIT101", "Normal_Attack",
-                F.to_date("reading_time").alias("reading_date"))
-            write_batch(ok, f"{root}/points", batch_id, ("reading_date",))
+            write_batch(points_of(batch), f"{root}/points", batch_id, ("reading_date",))
             bad = batch.where(F.col("reject_reason").isNotNull()).select(
                 "topic", "partition", "offset", "timestamp", "raw_value", "reject_reason")
             write_batch(bad, f"{root}/quarantine", batch_id)
@@ -112,25 +164,31 @@ def ingest_plant_stream(spark: SparkSession, data_dir: str, output: str | None =
             batch.unpersist()
 
     run_until_done(start_batches(parsed, handle, f"{root}/checkpoint"))
-    return read_output(spark, f"{root}/points").select("partition", "offset", "reading_time", "MV101", "LIT101",
-                                                       "Normal_Attack")
+    return read_output(spark, f"{root}/points", points_of(parsed).schema).select(
+        "partition", "offset", "reading_time", "MV101", "LIT101", "Normal_Attack")
 
 
-def mirror_media_topics(spark: SparkSession, data_dir: str, output: str | None = None, console: bool = False,
+def mirror_media_topics(spark: SparkSession, data_dir: str, output: str | None = None, console: bool = True,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the images, logs and audio topics as one stream and show every record with key and value as text."""
+    """Read the images, logs and audio topics as one stream and show every record with key and value as text.
+
+    ``console`` prints each record whole, as a line of JSON; the driver holds one partition of a micro-batch at a time.  Leave it
+    out for topics that nobody can read along.
+    """
     _prepare(spark)
     root = output or scratch_path(spark, "mirror-media")
     env = stream_envelopes(spark, table_path(data_dir, "raw_messages"), max_files_per_trigger)
     rows = mirror_records(env)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if console:
-            batch.show(n=1_000_000, truncate=False)
         write_batch(batch, f"{root}/records", batch_id)
+        if console:
+            written = read_output(spark, f"{root}/records", rows.schema).where(F.col(BATCH) == batch_id).drop(BATCH)
+            for record in written.select(F.to_json(F.struct("*"))).toLocalIterator():
+                print(record[0])
 
     run_until_done(start_batches(rows, handle, f"{root}/checkpoint"))
-    return read_output(spark, f"{root}/records").drop(BATCH)
+    return read_output(spark, f"{root}/records", rows.schema).drop(BATCH)
 
 
 def format_logs_stream(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -244,18 +302,18 @@ def anomaly_log_stream(spark: SparkSession, data_dir: str, output: str | None =
 
     rolling = KeyedSeriesStream(spark, f"{root}/rolling", rolling_kernel(), publish=append_rolling)
     rolling.run(D.heart_series(parsed_stream(spark, data_dir, max_files_per_trigger)))
-    return anomaly_log_table(spark, log_dir)
+    return anomaly_log_table(spark, log_dir, hits.schema)
 
 
 def parsed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return D.parsed_records(device_stream(spark, data_dir, max_files_per_trigger))
 
 
-def anomaly_log_table(spark: SparkSession, log_dir: str) -> DataFrame:
+def anomaly_log_table(spark: SparkSession, log_dir: str, hit_schema: T.StructType) -> DataFrame:
     """The anomaly log as written by ``anomaly_log_stream``: per-record hits and live rolling hits."""
     cols = list(ANOMALY_LOG_COLUMNS)
-    per_record = read_output(spark, f"{log_dir}/per_record").select(*cols)
-    versions = read_output(spark, f"{log_dir}/rolling_stddev")
+    per_record = read_output(spark, f"{log_dir}/per_record", hit_schema).select(*cols)
+    versions = read_output(spark, f"{log_dir}/rolling_stddev", T.StructType(hit_schema.fields).add("_live", T.BooleanType()).add(KIND, T.IntegerType()))
     newest = Window.partitionBy("partition", "offset").orderBy(F.col(BATCH).desc(), F.col(KIND).desc())
     rolling = (versions.withColumn("_rn", F.row_number().over(newest))
                .where((F.col("_rn") == 1) & F.col("_live")).select(*cols))
@@ -298,4 +356,4 @@ def kmeans_score_stream(spark: SparkSession, data_dir: str, output: str | None =
         write_batch(batch, f"{root}/scores", batch_id)
 
     run_until_done(start_batches(scored, handle, f"{root}/checkpoint"))
-    return read_output(spark, f"{root}/scores").drop(BATCH)
+    return read_output(spark, f"{root}/scores", scored.schema).drop(BATCH)

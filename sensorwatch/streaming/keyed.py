@@ -242,6 +242,7 @@ class KeyedSeriesStream:
         self.buckets = buckets
         self.log = f"{self.root}/log"
         self.checkpoint = f"{self.root}/checkpoint"
+        self.schema = _output_schema(kernel).add(BUCKET, T.IntegerType()).add(KIND, T.IntegerType())
 
     def results(self, readings: DataFrame) -> DataFrame:
         """The stateful per-device stream of (re)computed results."""
@@ -255,18 +256,18 @@ class KeyedSeriesStream:
         tagged = df.withColumns({BUCKET: bucket_of(["device"], self.buckets), KIND: F.lit(kind)})
         write_batch(tagged.sortWithinPartitions("device", *ORDER), self.log, batch_id, (BUCKET, KIND))
         if self.publish is not None:
-            written = (read_output(self.spark, self.log)
+            written = (read_output(self.spark, self.log, self.schema)
                        .where((F.col(BATCH) == batch_id) & (F.col(KIND) == kind) & ~F.col(REBUILD)))
             self.publish(written.drop(BUCKET, BATCH, REBUILD), batch_id, kind)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self._write(batch, batch_id, 0)
-        marked = read_output(self.spark, self.log).where((F.col(BATCH) == batch_id) & (F.col(KIND) == 0) & F.col(REBUILD))
+        marked = read_output(self.spark, self.log, self.schema).where((F.col(BATCH) == batch_id) & (F.col(KIND) == 0) & F.col(REBUILD))
         devices = marked.select("device", BUCKET).distinct()
         buckets = [r[0] for r in devices.select(BUCKET).distinct().collect()]
         if not buckets:
             return
-        history = (read_output(self.spark, self.log).where(F.col(BUCKET).isin(buckets))
+        history = (read_output(self.spark, self.log, self.schema).where(F.col(BUCKET).isin(buckets))
                    .join(devices.select("device"), "device", "left_semi")
                    .select(*KEY_COLUMNS, self.kernel.value).dropDuplicates(["partition", "offset"]))
         rebuilt = self.kernel.batch(history).select(*KEY_COLUMNS, self.kernel.value,
@@ -279,7 +280,7 @@ class KeyedSeriesStream:
     def table(self) -> DataFrame:
         """Newest version of every record's result."""
         cols = [*KEY_COLUMNS, self.kernel.value, *[f.name for f in self.kernel.outputs]]
-        log = read_output(self.spark, self.log).where(~F.col(REBUILD))
+        log = read_output(self.spark, self.log, self.schema).where(~F.col(REBUILD))
         newest = Window.partitionBy("partition", "offset").orderBy(F.col(BATCH).desc(), F.col(KIND).desc())
         return (log.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).select(*cols))
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "_batch"
@@ -45,15 +47,22 @@ def run_until_done(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (), fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Idempotent micro-batch write: partitions ``(*partition_cols, _batch=batch_id)`` are replaced."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols, BATCH).format(fmt).save(path))
+       .partitionBy(*partition_cols, BATCH).parquet(path))
 
 
-def read_output(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What ``write_batch`` has written to ``path``: the columns of ``schema`` and the batch id.
+
+    Without any row yet, when no folder or no file is there, the table is empty.
+    """
+    known = T.StructType([f for f in schema if f.name != BATCH] + [T.StructField(BATCH, T.LongType())])
+    try:
+        return spark.read.schema(known).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], known)

@@ -22,8 +22,8 @@ from sensorwatch.streaming.runner import BATCH, read_output, run_until_done, wri
 class Changelog:
     """Append-only log of updated rows; the table view keeps the latest row of each key."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark = spark
+    def __init__(self, path: str, keys: Sequence[str], rows: DataFrame):
+        self.spark, self.schema = rows.sparkSession, rows.schema
         self.path = path
         self.keys = list(keys)
 
@@ -31,13 +31,24 @@ class Changelog:
         write_batch(batch, self.path, batch_id)
 
     def table(self) -> DataFrame:
-        log = read_output(self.spark, self.path)
+        log = read_output(self.spark, self.path, self.schema)
         cols = [c for c in log.columns if c != BATCH]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in self.keys]),
                                                       F.col(BATCH)).alias("_row"))
         return latest.select(*self.keys, "_row.*").select(*cols)
 
 
+class SilenceLog(Changelog):
+    """Changelog of hourly counts that also reports silent hours after every micro-batch."""
+
+    silences: str
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        super().handle(batch, batch_id)
+        hours = read_output(self.spark, self.path, self.schema).select("device", "hour_start", BATCH)
+        write_batch(new_silences(hours, batch_id), self.silences, batch_id)
+
+
 def run_update_query(aggregated: DataFrame, log: Changelog, checkpoint: str, available_now: bool = True) -> None:
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(log.handle)
               .option("checkpointLocation", checkpoint))
@@ -60,7 +71,7 @@ def time_threshold(spark: SparkSession, envelopes: DataFrame, root: str, field:
            .agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_temp"))
            .select("device", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "readings", "mean_temp"))
-    log = Changelog(spark, f"{root}/windows", ["device", "window_start"])
+    log = Changelog(f"{root}/windows", ["device", "window_start"], agg)
     run_update_query(agg, log, f"{root}/checkpoint")
     current = log.table()
     return current.where((F.col("mean_temp") < low) | (F.col("mean_temp") > high))
@@ -68,16 +79,35 @@ def time_threshold(spark: SparkSession, envelopes: DataFrame, root: str, field:
 
 def device_hours(spark: SparkSession, envelopes: DataFrame, root: str, low: int = 1, high: int = 20) -> DataFrame:
     """Messages per device and hour kept in state; silent hours between a device's first and last
-    hour are filled with zero when the table is read."""
+    hour are filled with zero when the table is read.
+
+    ``<root>/silences`` lists (device, hour_start) of silent hours as they pass, before the device sends again.
+    """
     events = (device_of(envelopes.dropDuplicates(list(RECORD_KEY)))
               .select(F.col("timestamp").alias("ts"), "device").where(F.col("device").isNotNull()))
     agg = (events.groupBy("device", F.date_trunc("hour", "ts").alias("hour_start"))
            .agg(F.count(F.lit(1)).alias("events")))
-    log = Changelog(spark, f"{root}/hours", ["device", "hour_start"])
+    log = SilenceLog(f"{root}/hours", ["device", "hour_start"], agg)
+    log.silences = f"{root}/silences"
     run_update_query(agg, log, f"{root}/checkpoint")
     return det.fill_periods(log.table(), ["device"], low, high, "hour")
 
 
+def new_silences(log: DataFrame, batch_id: int) -> DataFrame:
+    """(device, hour_start) of the hours in which a device sent nothing and that micro-batch ``batch_id`` showed to be over.
+
+    ``log`` (device, hour_start, _batch) names the hours that each micro-batch counted messages in.  Time stands at the newest
+    of them, whatever device it is from; that hour is still open.  So a device is reported while it is silent, hour by hour.
+    """
+    log = log.where(F.col(BATCH) <= batch_id)
+    now, before = log.agg(F.max("hour_start"), F.max(F.when(F.col(BATCH) < batch_id, F.col("hour_start")))).first()
+    hour = F.expr("INTERVAL 1 HOUR")
+    first = F.greatest(F.max("hour_start") + hour, F.lit(before).cast("timestamp"))
+    last = F.lit(now).cast("timestamp") - hour
+    silent = log.groupBy("device").agg(first.alias("first")).where(F.col("first") <= last)
+    return silent.select("device", F.explode(F.sequence("first", last, hour)).alias("hour_start"))
+
+
 def rule_alerts(spark: SparkSession, envelopes: DataFrame, rules: list[det.Rule], root: str) -> tuple[DataFrame, DataFrame]:
     """Alerts per device, rule and hour kept in state, plus the alert deliveries (one per alert).
 
@@ -91,7 +121,7 @@ def rule_alerts(spark: SparkSession, envelopes: DataFrame, rules: list[det.Rule]
     hits = hits.withColumn("period_start", F.date_trunc("hour", "ts"))
     agg = (hits.groupBy("device", "rule_id", "severity", "period_start")
            .agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("hits")))
-    log = Changelog(spark, f"{root}/alerts", ["device", "rule_id", "period_start"])
+    log = Changelog(f"{root}/alerts", ["device", "rule_id", "period_start"], agg)
     run_update_query(agg, log, f"{root}/checkpoint")
     first_hits = hits.dropDuplicates(["device", "rule_id", "period_start"]).select(
         "device", "rule_id", "rule_name", "severity", "period_start", F.col("ts").alias("first_seen_ts"))
@@ -100,7 +130,7 @@ def rule_alerts(spark: SparkSession, envelopes: DataFrame, rules: list[det.Rule]
                 .option("checkpointLocation", f"{root}/delivery-checkpoint").trigger(availableNow=True).start())
     run_until_done(delivery)
     return (log.table().select("device", "rule_id", "severity", "period_start", "first_ts", "hits"),
-            read_output(spark, f"{root}/delivered").drop(BATCH))
+            read_output(spark, f"{root}/delivered", first_hits.schema).drop(BATCH))
 
 
 def fused_windows(spark: SparkSession, signals: DataFrame, root: str, min_modalities: int = 2,
@@ -109,7 +139,7 @@ def fused_windows(spark: SparkSession, signals: DataFrame, root: str, min_modali
     unique = signals.dropDuplicates(["kind", "topic", "partition", "offset"])
     agg = (unique.groupBy(F.window("ts", width).start.alias("window_start"))
            .agg(*[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(f"{k}_hits") for k in ("device", "plant", "logs")]))
-    log = Changelog(spark, f"{root}/windows", ["window_start"])
+    log = Changelog(f"{root}/windows", ["window_start"], agg)
     run_update_query(agg, log, f"{root}/checkpoint")
     current = log.table()
     modalities = sum((F.col(f"{k}_hits") > 0).cast("int") for k in ("device", "plant", "logs"))

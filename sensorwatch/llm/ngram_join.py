@@ -38,6 +38,7 @@ CROWD = 8  # nodes with one minimum hash, from which they can form a crowd
 CROWD_ROWS = 1024  # members of a crowd in one tree
 PAIRS_PER_STEP = 1 << 20
 BLOCK = 64
+PREFIX_BYTES = 5
 NO_ID = (1 << 63) - 1  # stands for a missing id, behind all others
 
 _SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -55,6 +56,7 @@ def repeated_shingles(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         for batch in batches:
             sets = [s for part in slices([batch], "text") for s in shingle_sets(part.column("text"), size)]
             tokens = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+            sets = None
             tokens.sort()
             starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])) if len(tokens) else tokens
             counts = np.diff(starts, append=len(tokens))
@@ -86,6 +88,18 @@ def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return mix(sums.view(np.uint64) + sizes.astype(np.uint64)).view(np.int64)
 
 
+def packed(tokens: np.ndarray) -> np.ndarray:
+    """The first 40 bits of each token as a row of bytes: they keep the order, and a pair that only they join is dropped
+    when it is verified."""
+    return tokens.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :PREFIX_BYTES]
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // PREFIX_BYTES, 8), np.uint8)
+    out[:, 8 - PREFIX_BYTES:] = np.frombuffer(data, np.uint8).reshape(-1, PREFIX_BYTES)
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
 def prefix_length(n: int, percent: int) -> int:
     """So many first tokens of a set hold one of every set that is similar enough."""
     return n - -(-percent * n // 100) + 1
@@ -100,7 +114,7 @@ def signatures(size: int, percent: int, frequent) -> Callable[[Iterator[pa.Recor
             sizes = np.array([len(s) for s in sets], np.int64)
             tokens, per_set = np.concatenate(sets), lambda values, reduce: _per_set(values, sizes, reduce)
             bands = [per_set(mix(tokens ^ s) >> np.uint64(1), np.minimum) for s in _SEEDS]
-            prefixes = [ordered_set(s, frequent.value)[:prefix_length(len(s), percent)] if len(s) else s for s in sets]
+            prefixes = [packed(ordered_set(s, frequent.value)[:prefix_length(len(s), percent)] if len(s) else s) for s in sets]
             yield pa.record_batch([batch.column("id"), pa.array(sizes), pa.array(set_keys(sets)), binaries(prefixes),
                                    *map(pa.array, bands)], ["id", "n", "key", "prefix", *_BAND_COLUMNS])
 
@@ -112,11 +126,12 @@ def deal_prefixes(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = [np.frombuffer(p, np.uint64) for p in batch.column("prefix").to_pylist()]
+            prefixes = [unpacked(p) for p in batch.column("prefix").to_pylist()]
             if not prefixes:
                 continue
             lengths = np.array([len(p) for p in prefixes])
             tokens = np.concatenate(prefixes)
+            small = tokens.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - PREFIX_BYTES:]
             row = np.repeat(np.arange(len(prefixes)), lengths)
             place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             bucket = (tokens % np.uint64(buckets)).astype(np.int64)
@@ -125,7 +140,7 @@ def deal_prefixes(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             cuts = np.flatnonzero(np.diff(bucket)) + 1
             node, kin, n = (batch.column(c).to_numpy()[row] for c in ("key", "kin", "n"))
             split = lambda x: binaries(np.split(x, cuts))
-            yield pa.record_batch([pa.array(bucket[np.concatenate([[0], cuts])]), split(tokens[order]), split(node),
+            yield pa.record_batch([pa.array(bucket[np.concatenate([[0], cuts])]), split(small[order]), split(node),
                                    split(kin), split(n.astype(np.int32)), split(place[order].astype(np.int32))],
                                   ["bucket", "tokens", "nodes", "kin", "sizes", "places"])
 
@@ -152,7 +167,7 @@ def candidate_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
 
     def run(table: pa.Table) -> pa.Table:
         get = lambda c, kind: np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-        token, node, kin = get("tokens", np.uint64), get("nodes", np.int64), get("kin", np.int64)
+        token, node, kin = unpacked(b"".join(table.column("tokens").to_pylist())), get("nodes", np.int64), get("kin", np.int64)
         size, place = get("sizes", np.int32).astype(np.int64), get("places", np.int32).astype(np.int64)
         order = np.lexsort((kin, token))
         token, node, kin, size, place = (x[order] for x in (token, node, kin, size, place))

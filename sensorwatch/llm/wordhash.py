@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SEGMENT_BYTES = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -108,7 +108,10 @@ def shingle_sets(strings: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut by rows so that a piece holds at most about ``size`` bytes of text, or one row."""
+    """The batches cut by rows so that a piece holds at most about ``size`` bytes of text, or one row.
+
+    At the end Arrow gives back the memory that it keeps for later, as the process may stay idle for long.
+    """
     for batch in batches:
         _, offsets = text_buffers(batch.column(column))
         low = 0
@@ -116,6 +119,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
             yield batch.slice(low, high - low)
             low = high
+        batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def binaries(arrays: list[np.ndarray]) -> pa.Array:

@@ -18,25 +18,33 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorwatch.llm.kept import Kept
 from sensorwatch.llm.wordhash import slices
 from sensorwatch.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 SLICE_BYTES = 1 << 20
-KEPT_WORDS = 1 << 17
-KEPT_BOUNDARIES = 1 << 16
+KEPT_WORDS = 1 << 18
+KEPT_BOUNDARIES = 1 << 17
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Words that no piece joins: parted by spaces, and between a letter or digit and a sentence mark unless a piece has the
+    letter before a mark."""
+    joined = {c for piece in pieces for c in re.findall("([^\\W_])[.,;:!?]", piece)}
+    apart = f"(?<![{''.join(map(re.escape, sorted(joined)))}])" if joined else ""
+    return re.compile(f"{SPACE}*[^\\W_]+{apart}(?=[.,;:!?])|{_WORDS.pattern}")
+
+
 class PieceTransducer:
     """The compiled model: ``pieces`` gives id and score by string, ``byte_ids`` the id of each byte."""
 
@@ -56,8 +64,10 @@ class PieceTransducer:
             node[""] = True
         self.text_of = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
         self.text_of |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        self.boundary = lru_cache(KEPT_BOUNDARIES)(lambda a, b: self.merged(a + b) == [a, b])
-        self.word_ids = lru_cache(KEPT_WORDS)(self._word_ids)
+        self.words = word_pattern(self.pieces)
+        self.kept_edges = Kept(self.edges, len(self.pieces) + 1)
+        self.boundary = Kept(self.stays, KEPT_BOUNDARIES)
+        self.word_ids = Kept(self._word_ids, KEPT_WORDS)
 
     @classmethod
     def from_file(cls, model_file: str) -> PieceTransducer:
@@ -74,10 +84,10 @@ class PieceTransducer:
             raise ValueError("only models with byte fallback and pieces within words are supported")
         return cls({model.id_to_piece(i): (i, model.get_score(i)) for i in plain}, bytes_)
 
-    def merged(self, text: str) -> list[str]:
-        """The merge rules applied to a short string: the best pair first, the leftmost of equals."""
+    def merged(self, text: str, least: int = 1) -> list[str]:
+        """The merge rules applied to a short string: the best pair first, the leftmost of equals, until ``least`` are left."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > least:
             scores = [self.pieces.get(a + b, (0, -np.inf))[1] for a, b in zip(parts, parts[1:])]
             best = max(scores)
             if best == -np.inf:
@@ -86,32 +96,70 @@ class PieceTransducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def edges(self, piece: str) -> tuple[list[tuple[str, float]], ...]:
+        """The strings that stand at the left and at the right edge of a piece while it is merged, each with the score of
+        the merge that ends it.  Nothing if a merge has a better score than one of those it needs."""
+        if len(piece) < 2:
+            return [(piece, -np.inf)], [(piece, -np.inf)]
+        score = self.pieces[piece][1]
+        left, right = self.merged(piece, 2)
+        if any(len(part) > 1 and self.pieces[part][1] <= score for part in (left, right)):
+            return ()
+        inner = self.kept_edges[left], self.kept_edges[right]
+        if () in inner:
+            return ()
+        ended = lambda chain: [(part, max(end, score)) for part, end in chain] + [(piece, -np.inf)]
+        return ended(inner[0][0]), ended(inner[1][1])
+
+    def stays(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the two pieces' text afresh gives the same two: no merge across the border comes before
+        those that end the strings beside it."""
+        one, two = self.kept_edges[pair[0]], self.kept_edges[pair[1]]
+        if not one or not two:
+            return self.merged("".join(pair)) == [*pair]
+        pieces = self.pieces
+        for left, left_end in one[1]:
+            for right, right_end in two[0]:
+                found = pieces.get(left + right)
+                if found is not None and found[1] > left_end and found[1] >= right_end:  # the leftmost of equals comes first
+                    return False
+        return True
+
     def path(self, word: str) -> list[str]:
         """The strings along the shortest path of one word.
 
-        At most one string can end a possible path at each place, so one state is kept per place.
+        All possible paths weigh nothing, so the first one that reaches the end is the shortest.  Longer pieces are
+        tried first.  At most one string can end a possible path at each place, so a place that led nowhere is
+        not entered again.
         """
         if word.startswith(SPACE * 2):  # pieces for runs of spaces have equal scores, which the boundaries don't order
             return self.merged(word)
-        boundary, n = self.boundary, len(word)
-        last: list[str | None] = [""] + [None] * n
-        for start in range(n):
-            before, node = last[start], self.lexicon
-            for end in range(start, n):
-                node = node.get(word[end])
-                if node is None:
+        boundary, lexicon, n = self.boundary, self.lexicon, len(word)
+        parts, tries, dead, start, options = [], [], set(), 0, None
+        while start < n:
+            if options is None:  # where pieces from here on end, the nearest first
+                node, options = lexicon, []
+                for end in range(start, n):
+                    node = node.get(word[end])
+                    if node is None:
+                        break
+                    if "" in node:
+                        options.append(end + 1)
+                if not options or options[0] > start + 1:  # a character that is no piece stands for itself
+                    options.insert(0, start + 1)
+            while options:
+                end = options.pop()
+                part = word[start:end]
+                if end not in dead and (not start or boundary[parts[-1], part]):
+                    parts.append(part)
+                    tries.append(options)
+                    start, options = end, None
                     break
-                if last[end + 1] is None and "" in node:
-                    part = word[start:end + 1]
-                    if not start or boundary(before, part):
-                        last[end + 1] = part
-            if last[start + 1] is None:  # the only way on is a character that is no piece
-                last[start + 1] = word[start]
-        parts, end = [], len(word)
-        while end:
-            parts.append(last[end])
-            end -= len(last[end])
-        return parts[::-1]
+            else:
+                dead.add(start)
+                start -= len(parts.pop())
+                options = tries.pop()
+        return parts
 
     def _word_ids(self, word: str) -> bytes:
         ids = []
@@ -123,7 +171,7 @@ class PieceTransducer:
         """Piece ids of a text as 32-bit integers."""
         if not text:
             return b""
-        return b"".join(map(self.word_ids, _WORDS.findall(SPACE + text.replace(" ", SPACE))))
+        return b"".join(map(self.word_ids.__getitem__, self.words.findall(SPACE + text.replace(" ", SPACE))))
 
     def decode(self, ids: bytes) -> str:
         """The text of piece ids, without the space that encoding puts first."""

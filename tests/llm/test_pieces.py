@@ -22,7 +22,8 @@ def made_up_texts() -> list[str | None]:
     rng = random.Random(4)
     alphabet = "aaeeiotnshrdlu  ABC.,'-019\n\té ß中文字🙂́‍"
     texts = ["".join(rng.choices(alphabet, k=rng.choice([1, 3, 20, 300]))) for _ in range(400)]
-    return texts + [None, "", " ", "   ", "a", " a  b ", "the same words, the same words", "x" * 3000, "internationalisation " * 5000]
+    return texts + [None, "", " ", "   ", "a", " a  b ", "the same words, the same words", "x" * 3000, "internationalisation " * 5000,
+                    "5 m². 5 m²; x².", "one,two;3.5 (a.b). c...d!?e", "word.word. .word"]
 
 
 def test_ids_equal_the_library(spark, model_file):

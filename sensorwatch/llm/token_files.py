@@ -12,8 +12,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorwatch.llm.kept import Kept
 from sensorwatch.llm.storage import stored
 from sensorwatch.llm.wordhash import binaries, slices
 from sensorwatch.session import scratch_path
@@ -35,15 +36,24 @@ KEPT_PIECES = 1 << 19
 PIECES_PER_CALL = 4096
 
 # White space as the tokenizer's split pattern has it.  A run of other characters, with one space before
-# it, is never joined with its neighbours, so its ids can be kept for the next time it comes.
+# it, is never joined with its neighbours, nor are letters and digits with a sentence mark behind them.  So the ids of
+# such pieces can be kept for the next time they come.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_PIECES = re.compile(f" ?[^\\W_]+(?=[.,;:!?])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+
+
+# Words of these letters are one unit of a byte-level tokenizer, with a space before them or without.
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# The character that such a tokenizer has for each byte: itself if it is visible, else one from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARACTERS = {b: 0x100 + n for n, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class PieceCache:
     """Token ids of texts, through a tokenizer that sees each different piece once while it is kept.
 
     Added tokens, such as one that ends a text, can join or cut pieces; texts that hold one are encoded whole.
+    Ids take 16 bits each where the vocabulary allows it, else 32.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,21 +61,63 @@ class PieceCache:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kept: dict[str, bytes] = {}
+        self.kind = id_kind(self.tokenizer)
+        self.between = self.ids_of(["\n"])[0]
+        self.model = self.tokenizer.model
+        some = [" Wörter", "words", " ǅ", " a"]
+        self.by_model = [self.word_ids(w) for w in some] == self.ids_of(some)
+        self.kept = Kept(lambda piece: self.ids_of([piece])[0], KEPT_PIECES)
+
+    def ids_of(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def word_ids(self, word: str) -> bytes:
+        """The ids of one unit straight from the tokenizer's model."""
+        characters = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return np.array([t.id for t in self.model.tokenize(characters)], self.kind).tobytes()
+
+    def learn(self, pieces: list[str]) -> None:
+        """Keep the ids of new pieces.  Words go to the model itself where that gives the same; other pieces without white
+        space inside are encoded as lines of one text, which is cheaper than one by one."""
+        lines = []
+        for piece in pieces:
+            if self.by_model and _WORD.fullmatch(piece):
+                self.kept.keep(piece, self.word_ids(piece))
+            elif not piece.isspace():
+                lines.append(piece)
+        if not lines:
+            return
+        found = np.frombuffer(self.ids_of(["\n".join(lines)])[0], self.kind)
+        size = found.itemsize
+        ends = np.flatnonzero(found == np.frombuffer(self.between, self.kind)[0]) if len(self.between) == size else found
+        if len(ends) != len(lines) - 1:  # not a tokenizer that sets line ends apart
+            for piece, ids in zip(lines, self.ids_of(lines)):
+                self.kept.keep(piece, ids)
+            return
+        data = found.tobytes()
+        starts = [0, *((ends + 1) * size).tolist()]
+        for piece, start, end in zip(lines, starts, [*(ends * size).tolist(), len(data)]):
+            self.kept.keep(piece, data[start:end])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as 32-bit integers."""
-        if len(self.kept) > KEPT_PIECES:
-            self.kept.clear()
+        """Ids of each text."""
         whole = {i for i, t in enumerate(texts) if any(a in t for a in self.added)}
         split = [[] if i in whole else _PIECES.findall(t) for i, t in enumerate(texts)]
-        new = list({p for pieces in split for p in pieces if p not in self.kept})
+        kept, older = self.kept, self.kept.older
+        new = [p for p in set().union(*split) if p not in kept and p not in older]
         for low in range(0, len(new), PIECES_PER_CALL):  # the tokenizer's results are far larger than the ids
-            some = new[low:low + PIECES_PER_CALL]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.kept[piece] = array("I", found.ids).tobytes()
-        return [array("I", self.tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes() if i in whole
-                else b"".join(map(self.kept.__getitem__, pieces)) for i, pieces in enumerate(split)]
+            self.learn(new[low:low + PIECES_PER_CALL])
+        return [self.ids_of([texts[i]])[0] if i in whole else b"".join(map(kept.__getitem__, pieces)) for i, pieces in enumerate(split)]
+
+
+def id_kind(tokenizer) -> str:
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
+@lru_cache(1)
+def piece_cache(tokenizer_json: str) -> PieceCache:
+    """One cache a worker process, which its later tasks find filled."""
+    return PieceCache(tokenizer_json)
 
 
 class FrequencyTable:
@@ -114,14 +166,13 @@ class FrequencyTable:
         return ids
 
 
-def tokenized(documents: DataFrame, tokenizer_file: str, id_column: str, text_column: str) -> DataFrame:
+def tokenized(documents: DataFrame, tokenizer_text: str, id_column: str, text_column: str) -> DataFrame:
     """(id, ids) per document: the token ids of its whole text and the end id, as binary."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer_json = documents.sparkSession.sparkContext.broadcast(f.read())
+    tokenizer_json = documents.sparkSession.sparkContext.broadcast(tokenizer_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = PieceCache(tokenizer_json.value)
-        end = np.array([END_ID], "<u4").tobytes()
+        cache = piece_cache(tokenizer_json.value)
+        end = np.array([END_ID], cache.kind).tobytes()
         for batch in slices(batches, "text", 1 << 20):
             ids = cache.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("id"), pa.array([i + end for i in ids], pa.binary())], ["id", "ids"])
@@ -130,15 +181,19 @@ def tokenized(documents: DataFrame, tokenizer_file: str, id_column: str, text_co
         run, "id long, ids binary")
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+def count_ids(kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task function: how often each id comes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1, np.int64)
+        for batch in batches:
+            more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
             counts = np.pad(counts, (0, max(0, len(more) - len(counts))))
             counts[:len(more)] += more
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], ["token", "n"])
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], ["token", "n"])
+
+    return run
 
 
 BLOCK_SCHEMA = ("part int, before long, ids array<long>, lengths array<long>, states binary, words binary, checksum long")
@@ -151,18 +206,23 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
     The table's size is that of the vocabulary.  Blocks keep the ascending order of document ids, rows
     without an id first; a null text has the end id only.
     """
-    rows = stored(tokenized(documents, tokenizer_file, id_column, text_column), "token-ids")
-    counts = rows.mapInArrow(_count_ids, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer_text = f.read()
+    kind = id_kind(Tokenizer.from_str(tokenizer_text))
+    rows = stored(tokenized(documents, tokenizer_text, id_column, text_column), "token-ids")
+    counts = rows.mapInArrow(count_ids(kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     totals = np.bincount(counts.column("token").to_numpy(), counts.column("n").to_numpy()) if counts.num_rows else np.zeros(0)
     table = documents.sparkSession.sparkContext.broadcast(FrequencyTable(totals))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, held, size = TaskContext.get().partitionId(), 0, [], 0
+        part, before, held, size, width = TaskContext.get().partitionId(), 0, [], 0, np.dtype(kind).itemsize
 
         def block() -> pa.RecordBatch:
-            tokens = b"".join(ids for _, ids in held)
-            states, words = table.value.encode(np.frombuffer(tokens, "<u4"))
-            values = [part, before, [i for i, _ in held], [len(ids) // 4 for _, ids in held], states.tobytes(), words.tobytes(), zlib.crc32(tokens)]
+            tokens = np.frombuffer(b"".join(ids for _, ids in held), kind).astype("<u4")
+            states, words = table.value.encode(tokens)
+            values = [part, before, [i for i, _ in held], [len(ids) // width for _, ids in held], states.tobytes(), words.tobytes(), zlib.crc32(tokens)]
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64()]
             return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds)],
                                    ["part", "before", "ids", "lengths", "states", "words", "checksum"])
@@ -170,7 +230,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
         for batch in batches:
             for doc, ids in zip(batch.column("id").to_pylist(), batch.column("ids")):
                 held.append((doc, ids.as_py()))
-                size += len(held[-1][1]) // 4
+                size += len(held[-1][1]) // width
                 if size >= BLOCK_TOKENS:
                     yield block()
                     before, held, size = before + size, [], 0

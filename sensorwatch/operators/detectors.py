@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorwatch.operators.series import sequential_scan
+from sensorwatch.operators.series import (CHUNK, DEFAULT_TARGET_ROWS, assign_chunks, needs_chunks, null_safe_keys,
+                                          sequential_scan)
+from sensorwatch.session import materialize
 
 HOUR_US = 3_600_000_000
 
@@ -149,6 +151,10 @@ def alerts(hits: DataFrame, keys: Sequence[str], ts: str, period: str = "hour",
 DDM_SCHEMA_FIELDS = [T.StructField("n", T.LongType()), T.StructField("p", T.DoubleType()),
                      T.StructField("s", T.DoubleType()), T.StructField("state", T.StringType())]
 
+# A DDM state: rows and errors since the last reset, and p and s where their sum was least.
+START = ("_n", "_errs", "_p_min", "_s_min")
+FRESH = (0, 0, math.inf, math.inf)
+
 
 def ddm_states(errors: np.ndarray, state, min_n: int = 30, warn: float = 2.0, drift: float = 3.0,
                block: int = 256, max_block: int = 1 << 16):
@@ -160,7 +166,7 @@ def ddm_states(errors: np.ndarray, state, min_n: int = 30, warn: float = 2.0, dr
     drift in the block ends it, resetting the state.  Blocks double while no drift occurs.  The
     arithmetic is the same as a row-by-row scan, so the states are identical.
     """
-    n, errs, p_min, s_min = state if state is not None else (0, 0, math.inf, math.inf)
+    n, errs, p_min, s_min = state if state is not None else FRESH
     errors = np.asarray(errors, dtype=np.int64)
     m = len(errors)
     out_n = np.empty(m, dtype=np.int64)
@@ -195,7 +201,7 @@ def ddm_states(errors: np.ndarray, state, min_n: int = 30, warn: float = 2.0, dr
         out_code[sl] = np.where(is_drift[:stop], 2, np.where(is_warn[:stop], 1, 0))
         pos += stop
         if len(hits):
-            n, errs, p_min, s_min = 0, 0, math.inf, math.inf
+            n, errs, p_min, s_min = FRESH
             size = block
         else:
             n, errs = int(nn[-1]), int(ee[-1])
@@ -205,20 +211,69 @@ def ddm_states(errors: np.ndarray, state, min_n: int = 30, warn: float = 2.0, dr
     return (out_n, out_p, out_s, list(labels)), (n, errs, p_min, s_min)
 
 
+def _packed_errors(chunked: DataFrame, keys: list[str], order_cols: Sequence[str], error_col: str) -> DataFrame:
+    """Each chunk's errors in order as runs of one bit a row: (keys, chunk, ``_run``, ``_rows``, ``_bits``)."""
+    slim = chunked.select(*keys, CHUNK, *[c for c in order_cols if c not in keys], error_col)
+    schema = T.StructType([slim.schema[k] for k in (*keys, CHUNK)] + [
+        T.StructField("_run", T.LongType()), T.StructField("_rows", T.LongType()), T.StructField("_bits", T.BinaryType())])
+
+    def pack(_key, batch: pd.DataFrame, run):
+        run = run or 0
+        out = batch[[*keys, CHUNK]].iloc[:1].copy()
+        out["_run"], out["_rows"] = run, len(batch)
+        out["_bits"] = [np.packbits(batch[error_col].to_numpy(dtype=bool)).tobytes()]
+        return out, run + 1
+
+    return sequential_scan(slim, [*keys, CHUNK], order_cols, pack, schema)
+
+
+def _chunk_starts(packed: DataFrame, keys: list[str], rule: tuple) -> DataFrame:
+    """The DDM state in which each chunk starts, from one pass over the packed errors of its series."""
+    schema = T.StructType([packed.schema[k] for k in (*keys, CHUNK)] + [
+        T.StructField(c, t()) for c, t in zip(START, (T.LongType, T.LongType, T.DoubleType, T.DoubleType))])
+
+    def follow(_key, batch: pd.DataFrame, state):
+        state = state or FRESH
+        starts = []
+        for run, rows, bits in zip(batch["_run"], batch["_rows"], batch["_bits"]):
+            if run == 0:
+                starts.append(state)
+            _, state = ddm_states(np.unpackbits(np.frombuffer(bits, np.uint8), count=rows), state, *rule)
+        out = batch.loc[batch["_run"] == 0, [*keys, CHUNK]].copy()
+        for column, values in zip(START, zip(*starts)):
+            out[column] = values
+        return out, state
+
+    return sequential_scan(packed, keys, [CHUNK, "_run"], follow, schema)
+
+
 def error_rate_drift(scored: DataFrame, keys: Sequence[str], order_cols: Sequence[str], error_col: str = "error",
-                     min_n: int = 30, warn: float = 2.0, drift: float = 3.0, partitions: int | None = None) -> DataFrame:
+                     min_n: int = 30, warn: float = 2.0, drift: float = 3.0,
+                     target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """DDM per series over a boolean error column; adds ``n``, ``p``, ``s`` and ``state``.
 
-    The state machine resets on drift, so a series is scanned in order; each key's rows
-    stream through one sorted partition with bounded memory.
+    The state machine resets on drift, so a row's state depends on all rows before it.  Series longer than
+    ``target_rows`` are cut into chunks by time (the first of ``order_cols``).  One pass over a series' errors,
+    a bit a row, finds the state in which each chunk starts; then all chunks are evaluated side by side.
+    Rows stream through sorted partitions, so memory stays bounded.
     """
-    in_fields = scored.schema.fields
-    out_schema = T.StructType(list(in_fields) + DDM_SCHEMA_FIELDS)
+    rule = (min_n, warn, drift)
+    work, wkeys = null_safe_keys(scored, keys)
+    work = materialize(work)
+    series = wkeys
+    if needs_chunks(work, wkeys, target_rows):
+        chunked = assign_chunks(work, wkeys, order_cols[0], target_rows)
+        starts = _chunk_starts(_packed_errors(chunked, wkeys, order_cols, error_col), wkeys, rule)
+        work, series = chunked.join(starts, [*wkeys, CHUNK], "inner"), [*wkeys, CHUNK]
+    out_schema = T.StructType(list(scored.schema.fields) + DDM_SCHEMA_FIELDS)
 
     def step(_key, batch: pd.DataFrame, state):
-        (n, p, s, st), state = ddm_states(batch[error_col].to_numpy(dtype=bool), state, min_n, warn, drift)
-        out = batch.copy()
+        if state is None and CHUNK in series:
+            state = tuple(batch[c].iloc[0] for c in START)
+        (n, p, s, st), state = ddm_states(batch[error_col].to_numpy(dtype=bool), state, *rule)
+        out = batch[scored_columns].copy()
         out["n"], out["p"], out["s"], out["state"] = n, p, s, st
         return out, state
 
-    return sequential_scan(scored, keys, order_cols, step, out_schema, partitions)
+    scored_columns = scored.columns
+    return sequential_scan(work, series, order_cols, step, out_schema)

@@ -37,6 +37,8 @@ NO_TIME_BUCKET = -(1 << 62)
 # Rows per chunk: large enough that ordinary series stay whole, small enough for one task.
 DEFAULT_TARGET_ROWS = 2_000_000
 DEFAULT_BUCKET_SECONDS = 60
+# Slots in a span of time; a divisor of a million, so that slots of whole microseconds fill any span of whole seconds.
+SPAN_SLOTS = 160
 
 
 def _time_bucket(ts: Column, bucket_seconds: int) -> Column:
@@ -101,7 +103,7 @@ def with_halo(rows: DataFrame, buckets: DataFrame, keys: Sequence[str], order_co
     return out.unionByName(halo.select(*out.columns))
 
 
-def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Replace nullable string keys by a non-null stand-in so joins treat NULL as one key of its own."""
     out_keys = []
     for k in keys:
@@ -127,7 +129,7 @@ def rolling_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     longer are series cut into chunks with halos.
     """
     original = df.columns
-    work, wkeys = _null_safe_keys(df, keys)
+    work, wkeys = null_safe_keys(df, keys)
     work = materialize(work)
     if not needs_chunks(work, wkeys, target_rows):
         out = work.withColumns(compute(Window.partitionBy(*wkeys).orderBy(*order_cols)))
@@ -209,7 +211,7 @@ def ema(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], ts_col: s
     then each chunk runs the recurrence in NumPy from that value.
     """
     original = df.columns
-    work, wkeys = _null_safe_keys(df, keys)
+    work, wkeys = null_safe_keys(df, keys)
     work = materialize(work)
     decay = 1.0 - alpha
     order = list(order_cols)
@@ -299,41 +301,36 @@ def sequential_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str
     return ordered.mapInPandas(scan, out_schema)
 
 
-def trailing_range_mean(df: DataFrame, keys: Sequence[str], ts_col: str, value: str, span_seconds: int,
-                        target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def trailing_range_mean(df: DataFrame, keys: Sequence[str], ts_col: str, value: str, span_seconds: int) -> DataFrame:
     """Mean and count of each series' values with time in ``[t - span, t]`` (both ends included).
 
-    Cumulative sums answer any time range as a difference.  For every distinct (series, t) a
-    query row placed at ``t - span`` asks for the cumulative sum strictly before it; rows and
-    queries are chunked together by running counts, so a running sum within each chunk plus the
-    totals of earlier chunks gives both cumulatives without one task per series.  Both depend
-    only on (series, t), so rows and answers meet again by an equi-join on (series, t).  Adds
-    ``_avg`` and ``_cnt``.
+    Time is cut into slots, ``SPAN_SLOTS`` to a span.  The range of a row holds the start of its own slot up to
+    the row, the whole slots before it, and the end of the slot in which the range begins.  Whole slots are summed
+    once for all their rows, so the work grows with the rows however many a range holds, and no task holds more of
+    a series than one slot.  Rows without a time are a range of their own.  Adds ``_avg`` and ``_cnt``.
     """
     original = df.columns
-    work, wkeys = _null_safe_keys(df, keys)
-    span_us = span_seconds * 1_000_000
-    work = materialize(work.withColumn("_t", F.unix_micros(F.col(ts_col).cast("timestamp"))))
-    if not needs_chunks(work, wkeys, target_rows):
-        w = Window.partitionBy(*wkeys).orderBy("_t").rangeBetween(-span_us, 0)
-        return work.select(*original, F.avg(F.col(value)).over(w).alias("_avg"), F.count(F.col(value)).over(w).alias("_cnt"))
-    data = work.withColumns({"_kind": F.lit(1), "_v": F.col(value).cast("double"), "_at": F.col("_t")})
-    queries = (work.select(*wkeys, "_t").dropDuplicates([*wkeys, "_t"])
-               .select(*wkeys, F.col("_t").alias("_at"), (F.col("_t") - F.lit(span_us)).alias("_t"),
-                       F.lit(0).alias("_kind"), F.lit(None).cast("double").alias("_v")))
-    both = data.unionByName(queries, allowMissingColumns=True).withColumn("_ts", F.timestamp_micros("_t"))
-    chunked = assign_chunks(both, wkeys, "_ts", target_rows)
-    totals = chunked.groupBy(*wkeys, CHUNK).agg(F.sum("_v").alias("_cs"), F.count("_v").alias("_cc"))
-    earlier = Window.partitionBy(*wkeys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select(*wkeys, CHUNK, F.coalesce(F.sum("_cs").over(earlier), F.lit(0.0)).alias("_bs"),
-                          F.coalesce(F.sum("_cc").over(earlier), F.lit(0)).alias("_bc"))
-    upto = Window.partitionBy(*wkeys, CHUNK).orderBy("_t", "_kind").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (chunked.join(bases, [*wkeys, CHUNK], "inner")
-               .withColumns({"_s": F.col("_bs") + F.coalesce(F.sum("_v").over(upto), F.lit(0.0)),
-                             "_c": F.col("_bc") + F.count("_v").over(upto)}))
-    rows = running.where(F.col("_kind") == 1).select(*original, *wkeys, "_at", F.col("_s").alias("_s1"),
-                                                     F.col("_c").alias("_c1"))
-    answers = running.where(F.col("_kind") == 0).select(*wkeys, "_at", F.col("_s").alias("_s0"), F.col("_c").alias("_c0"))
-    out = rows.join(answers, [*wkeys, "_at"], "inner")
-    cnt = F.col("_c1") - F.col("_c0")
-    return out.select(*original, ((F.col("_s1") - F.col("_s0")) / cnt).alias("_avg"), cnt.cast("long").alias("_cnt"))
+    work, wkeys = null_safe_keys(df, keys)
+    span = span_seconds * 1_000_000
+    time = F.coalesce(F.unix_micros(F.col(ts_col).cast("timestamp")), F.lit(NO_TIME_BUCKET))
+    work = materialize(work.withColumns({"_t": time, "_v": F.col(value).cast("double")}))
+    width = span // SPAN_SLOTS
+    rows = work.withColumn("_slot", F.expr(f"(_t - pmod(_t, {width}L)) div {width}L"))
+
+    def total(window) -> tuple[Column, Column]:
+        return F.coalesce(F.sum("_v").over(window), F.lit(0.0)), F.count("_v").over(window)
+
+    slots = rows.groupBy(*wkeys, "_slot").agg(F.sum("_v").alias("_sum"), F.count("_v").alias("_n"))
+    between = Window.partitionBy(*wkeys).orderBy("_slot").rangeBetween(1 - SPAN_SLOTS, -1)
+    whole = slots.select(*wkeys, "_slot", F.coalesce(F.sum("_sum").over(between), F.lit(0.0)).alias("_sum"),
+                         F.coalesce(F.sum("_n").over(between), F.lit(0)).alias("_n"))
+    in_slot = Window.partitionBy(*wkeys, "_slot").orderBy("_t")
+    own_sum, own_n = total(in_slot.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    asking = (rows.withColumns({"_own_sum": own_sum, "_own_n": own_n}).join(whole, [*wkeys, "_slot"])
+              .select(*original, *wkeys, (F.col("_slot") - SPAN_SLOTS).alias("_slot"), (F.col("_t") - span).alias("_t"),
+                      (F.col("_own_sum") + F.col("_sum")).alias("_sum"), (F.col("_own_n") + F.col("_n")).alias("_n")))
+    both = asking.unionByName(rows.select(*wkeys, "_slot", "_t", "_v"), allowMissingColumns=True)
+    first_sum, first_n = total(in_slot.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    answered = both.withColumns({"_first_sum": first_sum, "_cnt": F.col("_n") + first_n}).where(F.col("_n").isNotNull())
+    mean = F.when(F.col("_cnt") > 0, (F.col("_sum") + F.col("_first_sum")) / F.col("_cnt"))
+    return answered.select(*original, mean.alias("_avg"), "_cnt")

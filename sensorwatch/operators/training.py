@@ -2,15 +2,17 @@
 
 ``train_network`` fits a ReLU network with dropout and Adam by iterative parameter
 mixing: every epoch each partition trains a copy of the current weights on its own
-rows in mini-batches, and the copies are averaged by row count.  Only weights (bounded
-by the architecture times the partition count) travel to the driver; rows stay in the
-cluster.  Early stopping watches the loss on validation rows after every epoch and
-keeps the best epoch's weights.
+rows, and the copies are averaged by row count.  Rows lie in an order drawn once by hash
+and stream through a task in Arrow batches, each cut anew into mini-batches every epoch, so
+a task's memory does not grow with its rows.  Copies are averaged in groups before
+the driver averages the groups.  Early stopping watches the loss on validation rows after
+every epoch and keeps the best epoch's weights.
 """
 
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -36,6 +38,8 @@ class TrainConfig:
     learning_rate: float = 1e-3
     seed: int = 42
     partitions: int = 8
+    # with more rows than these for each of ``partitions``, there are more partitions
+    partition_rows: int = 1_000_000
 
 
 @dataclass
@@ -149,7 +153,8 @@ def _prepared(df: DataFrame, features: Sequence[str], label: str, mean: np.ndarr
               partitions: int, seed: int) -> DataFrame:
     x = F.array(*[(F.col(f).cast("double") - F.lit(float(mu))) * F.lit(float(s)) for f, mu, s in zip(features, mean, scale)])
     spread = F.xxhash64(F.lit(seed), *[F.col(f) for f in features], F.col(label))
-    return df.select(x.alias("x"), F.col(label).cast("int").alias("y")).repartition(partitions, spread)
+    dealt = df.select(x.alias("x"), F.col(label).cast("int").alias("y"), spread.alias("spread")).repartition(partitions, "spread")
+    return dealt.sortWithinPartitions(F.xxhash64("spread")).drop("spread")
 
 
 def evaluate_loss(prepared: DataFrame, params: list[np.ndarray]) -> tuple[float, float, int]:
@@ -177,15 +182,33 @@ def evaluate_loss(prepared: DataFrame, params: list[np.ndarray]) -> tuple[float,
     return (float(tot[0]) / n if n else float("nan"), float(tot[1]) / n if n else float("nan"), n)
 
 
+# Copies of the weights that the driver averages itself; of more, it gets about the square root of their number.
+COLLECTED_COPIES = 32
+_COPY = "n long, loss double, steps double, state binary"
+
+
+def mixed(copies: pd.DataFrame) -> pd.DataFrame:
+    """One copy of the training state from several: the mean by row count, losses summed."""
+    total = copies["n"].sum()
+    mean = None
+    for n, state in zip(copies["n"], copies["state"]):
+        weighted = [a * (n / total) for a in _unpack(state)]
+        mean = weighted if mean is None else [x + y for x, y in zip(mean, weighted)]
+    steps = (copies["steps"] * copies["n"]).sum() / total
+    return pd.DataFrame({"n": [total], "loss": [copies["loss"].sum()], "steps": [steps], "state": [_pack(mean)]})
+
+
 def train_network(train: DataFrame, validation: DataFrame | None, features: Sequence[str] = FEATURES,
                   label: str = "label", config: TrainConfig | None = None) -> TrainResult:
     """Fit the network; with ``validation`` rows, stop early on validation loss and keep the best epoch."""
     cfg = config or TrainConfig()
     mean, scale = standardiser(train, features)
-    tr = _prepared(train, features, label, mean, scale, cfg.partitions, cfg.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(cfg.partitions, -(-train.count() // cfg.partition_rows))
+    groups = math.isqrt(parts)
+    tr = _prepared(train, features, label, mean, scale, parts, cfg.seed).persist(StorageLevel.MEMORY_AND_DISK)
     va = None
     if validation is not None:
-        va = _prepared(validation, features, label, mean, scale, cfg.partitions, cfg.seed).persist(StorageLevel.MEMORY_AND_DISK)
+        va = _prepared(validation, features, label, mean, scale, parts, cfg.seed).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = [len(features), *cfg.hidden, cfg.classes]
     params = init_layers(sizes, cfg.seed)
     m = [np.zeros_like(p) for p in params]
@@ -193,8 +216,6 @@ def train_network(train: DataFrame, validation: DataFrame | None, features: Sequ
     step = 0
     history: list[dict] = []
     best = (np.inf, 0, [p.copy() for p in params])
-    out_schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("loss", T.DoubleType()),
-                               T.StructField("steps", T.LongType()), T.StructField("state", T.BinaryType())])
     try:
         for epoch in range(1, cfg.max_epochs + 1):
             blob = _pack(params + m + v)
@@ -203,29 +224,28 @@ def train_network(train: DataFrame, validation: DataFrame | None, features: Sequ
             def run(batches, blob=blob, epoch=epoch, step0=step):
                 import pyspark
                 pid = pyspark.TaskContext.get().partitionId()
-                rows = [pdf for pdf in batches if not pdf.empty]
-                if not rows:
-                    return
-                pdf = pd.concat(rows, ignore_index=True)
-                x = _features_matrix(pdf)
-                y = pdf["y"].to_numpy(dtype=np.int64)
                 state = _unpack(blob)
                 ps, ms, vs = state[:k], state[k:2 * k], state[2 * k:]
                 rng = np.random.default_rng([cfg.seed, epoch, pid])
-                ps, ms, vs, s, loss = train_partition_epoch(ps, ms, vs, step0, x, y, cfg.dropout, cfg.learning_rate,
-                                                            cfg.batch_size, rng)
-                yield pd.DataFrame({"n": [len(y)], "loss": [loss], "steps": [s - step0], "state": [_pack(ps + ms + vs)]})
-
-            parts = tr.mapInPandas(run, out_schema).collect()
-            total = sum(r["n"] for r in parts)
-            merged = None
-            for r in parts:
-                st = _unpack(r["state"])
-                w = r["n"] / total
-                merged = [a * w for a in st] if merged is None else [acc + a * w for acc, a in zip(merged, st)]
-            params, m, v = merged[:k], merged[k:2 * k], merged[2 * k:]
-            step += int(round(sum(r["steps"] * r["n"] for r in parts) / total))
-            train_loss = sum(r["loss"] for r in parts) / total
+                steps, n, loss = step0, 0, 0.0
+                for pdf in batches:
+                    if pdf.empty:
+                        continue
+                    y = pdf["y"].to_numpy(dtype=np.int64)
+                    ps, ms, vs, steps, lost = train_partition_epoch(ps, ms, vs, steps, _features_matrix(pdf), y, cfg.dropout,
+                                                                    cfg.learning_rate, cfg.batch_size, rng)
+                    n, loss = n + len(y), loss + lost
+                if n:
+                    yield pd.DataFrame({"n": [n], "loss": [loss], "steps": [float(steps - step0)], "state": [_pack(ps + ms + vs)]})
+
+            copies = tr.mapInPandas(run, _COPY)
+            if parts > COLLECTED_COPIES:
+                copies = copies.groupBy(F.pmod(F.xxhash64("state"), F.lit(groups))).applyInPandas(mixed, _COPY)
+            whole = mixed(copies.toPandas()).iloc[0]
+            state = _unpack(whole["state"])
+            params, m, v = state[:k], state[k:2 * k], state[2 * k:]
+            step += int(round(whole["steps"]))
+            train_loss = whole["loss"] / whole["n"]
             record = {"epoch": epoch, "train_loss": float(train_loss)}
             if va is not None:
                 val_loss, val_acc, _ = evaluate_loss(va, params)

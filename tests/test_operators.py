@@ -32,6 +32,16 @@ def test_histogram_bins_and_constant_column(spark):
     assert out[("b", 0)].rows == 2 and ("b", 1) not in out
 
 
+def test_histogram_shuffles_no_values(spark, monkeypatch):
+    df = spark.range(10_000).select(F.when(F.col("id") % 3 > 0, "hot").alias("k"), (F.col("id") % 100).cast("double").alias("v"))
+    plan = P.histogram(df, ["k"], "v", bins=10)
+    found = sorted((r.k or "", r.bin, r.rows) for r in plan.collect())
+    assert len(found) == 20 and sum(r[2] for r in found) == 10_000
+    assert "SortMergeJoin" not in plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    monkeypatch.setattr(P, "SENT_GROUPS", 0)
+    assert sorted((r.k or "", r.bin, r.rows) for r in P.histogram(df, ["k"], "v", bins=10).collect()) == found
+
+
 def test_rule_hits_skip_null_nan_and_disabled(spark):
     rules = [det.Rule(1, "low", "x", "<", 10.0, "high"), det.Rule(2, "off", "x", ">", 0.0, "low", enabled=False),
              det.Rule(3, "ge", "y", ">=", 5.0, "medium")]

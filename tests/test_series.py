@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorwatch.operators import series
-from sensorwatch.operators.detectors import ddm_states
+from sensorwatch.operators.detectors import ddm_states, error_rate_drift
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -126,12 +126,41 @@ def test_trailing_range_mean_equals_range_window(spark):
     df = spark.createDataFrame(rows, "k string, t timestamp, v double").withColumn("id", F.monotonically_increasing_id())
     w = Window.partitionBy("k").orderBy(F.unix_micros("t")).rangeBetween(-7 * 86400 * 1_000_000, 0)
     expected = sorted((r.id, r.a, r.c) for r in df.select("id", F.avg("v").over(w).alias("a"), F.count("v").over(w).alias("c")).collect())
-    for target in (5, 64, 1_000_000):
-        got = sorted((r.id, r._avg, r._cnt) for r in series.trailing_range_mean(df, ["k"], "t", "v", 7 * 86400,
-                                                                                 target_rows=target).collect())
-        assert [g[0] for g in got] == [e[0] for e in expected]
-        for (_, a, c), (_, ea, ec) in zip(got, expected):
-            assert c == ec and abs(a - ea) < 1e-9
+    got = sorted((r.id, r._avg, r._cnt) for r in series.trailing_range_mean(df, ["k"], "t", "v", 7 * 86400).collect())
+    assert [g[0] for g in got] == [e[0] for e in expected]
+    for (_, a, c), (_, ea, ec) in zip(got, expected):
+        assert c == ec and (a == ea or abs(a - ea) < 1e-9)
+
+
+def test_trailing_range_mean_keeps_small_values_after_large_ones(spark):
+    rows = [(T0 + dt.timedelta(days=i), 1e17 if i < 5 else 0.1) for i in range(40)]
+    df = spark.createDataFrame(rows, "t timestamp, v double").withColumn("k", F.lit("a"))
+    late = series.trailing_range_mean(df, ["k"], "t", "v", 7 * 86400).where(F.col("t") > F.lit(T0 + dt.timedelta(days=12)))
+    assert {(round(r._avg, 12), r._cnt) for r in late.collect()} == {(0.1, 8)}
+
+
+def test_drift_of_a_hot_device_equals_a_row_scan(spark):
+    rng = np.random.default_rng(5)
+    errors = np.concatenate([rng.random(400) < rate for rate in (0.02, 0.3, 0.0, 0.6, 0.05)])
+    rows = [("hot", T0 + dt.timedelta(seconds=7 * i), i, bool(e)) for i, e in enumerate(errors)]
+    rows += [(None, T0 + dt.timedelta(seconds=i), i, bool(e)) for i, e in enumerate(errors[300:700])]
+    rows += [("quiet", T0, 0, False), ("hot", None, -1, False)]
+    df = spark.createDataFrame(rows, "device string, ts timestamp, offset long, error boolean")
+    expected = {}
+    for device in ("hot", None, "quiet"):
+        own = sorted((r for r in rows if r[0] == device), key=lambda r: (r[1] is not None, r[1] or T0, r[2]))
+        expected |= {(device, r[2]): state for r, state in zip(own, _ddm_row_by_row([r[3] for r in own]))}
+    assert sum(state[3] == "drift" for state in expected.values()) > 3
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        for target, batch in ((50, 20), (300, 10_000), (1_000_000, 10_000)):
+            spark.conf.set(key, str(batch))
+            got = error_rate_drift(df, ["device"], ["ts", "offset"], target_rows=target)
+            assert got.columns == [*df.columns, "n", "p", "s", "state"]
+            assert {(r.device, r.offset): (r.n, r.p, r.s, r.state) for r in got.collect()} == expected
+    finally:
+        spark.conf.set(key, before)
 
 
 def _ddm_row_by_row(errors, min_n=30, warn=2.0, drift=3.0):

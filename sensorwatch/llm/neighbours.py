@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by largest inner product, over low-dimensional stable projections.
 
-Vectors get one more coordinate that makes their lengths equal, so the largest inner product is the least
-distance.  A few Gaussian projections keep distances up to a chi-square factor: a vector within distance
-d of a query has a squared projected distance of at most d² times the chi-square quantile, with the
-quantile's probability.  A kd-tree cuts the projected space into cells, each searched by its own tasks.
-A query visits boxes of a cell in the order of their projected distance, verifies the vectors there by their
-exact inner products, and stops once no box is near enough to hold, with probability CONFIDENCE,
-a vector nearer than the worst of its neighbours so far.  Its own cell comes first, and the bound found there
-says which other cells it has to visit.
+Queries are scaled to the length of the longest vector, which changes no order, and vectors get one more
+coordinate that gives them that length too, so the largest inner product is the least distance.  A few Gaussian
+projections keep distances up to a chi-square factor: a vector within distance d of a query has a squared
+projected distance of at most d² times the chi-square quantile, with the quantile's probability.  A kd-tree
+cuts the projected space into cells, each searched by its own tasks, and every cell into boxes.  A query
+visits boxes in the order of their projected distance and verifies, by exact inner products, the vectors that
+pass the stopping test: they could be, with probability CONFIDENCE, nearer than the worst neighbour so far.
+It stops once no box is near enough.  Its own cell comes first, and the bound found there says
+which other cells it has to visit.
 
 The cuts are fitted on a sample of at most SAMPLE vectors; every vector is indexed.
 """
@@ -26,15 +27,17 @@ from sensorwatch.llm.storage import stored
 from sensorwatch.sources.tables import read_table
 
 NEIGHBOURS = 20
-PROJECTIONS = 8
-CONFIDENCE = 0.97
+PROJECTIONS = 24
+CONFIDENCE = 0.9
 SAMPLE = 20_000
 CELL_ROWS = 16_384
 QUERY_ROWS = 8_192
 BOX_ROWS = 256
+PAIRS = 65_536
 QUERY_EVERY = 20
 
-_FOUND = "query_id long, vec_id long, score double"
+_FOUND = "query_id long, vec_id long, score double, verified long"
+_RESULT = "query_id long, rank int, vec_id long, score double, verified long"
 
 
 def chi_square_quantile(p: float, n: int) -> float:
@@ -42,45 +45,63 @@ def chi_square_quantile(p: float, n: int) -> float:
     return n * (1 - 2 / (9 * n) + NormalDist().inv_cdf(p) * (2 / (9 * n)) ** 0.5) ** 3
 
 
-def kd_boxes(points: np.ndarray, rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Boxes (lower, upper corner) that fill the space, each with at most about ``rows`` of the points.
+class KdTree:
+    """Cuts of space at medians until a leaf holds at most about ``rows`` of the points; leaves fill the space.
 
-    Points that can't be parted, being equal, share a box.
+    Points that can't be parted, being equal, share a leaf.
     """
-    todo = [(points, np.full(points.shape[1], -np.inf), np.full(points.shape[1], np.inf))]
-    done = []
-    while todo:
-        held, low, high = todo.pop()
-        axis = int(np.argmax(np.ptp(held, axis=0))) if len(held) else 0
-        cut = np.median(held[:, axis]) if len(held) > rows else np.inf
-        left = held[:, axis] < cut
-        if len(held) <= rows or not left.any() or left.all():
-            done.append((low, high))
-            continue
-        middle_high, middle_low = high.copy(), low.copy()
-        middle_high[axis] = middle_low[axis] = cut
-        todo += [(held[left], low, middle_high), (held[~left], middle_low, high)]
-    return done
-
-
-def box_distances(points: np.ndarray, boxes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Squared distance of each point to each box, 0 inside."""
-    out = np.empty((len(points), len(boxes)))
-    for k, (low, high) in enumerate(boxes):
-        out[:, k] = (np.maximum(0, np.maximum(low - points, points - high)) ** 2).sum(axis=1)
-    return out
-
-
-def first_box(points: np.ndarray, boxes: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The box that each point lies in; lower borders belong to a box, upper ones don't."""
-    out = np.zeros(len(points), np.int64)
-    for k, (low, high) in enumerate(boxes):
-        out[((points >= low) & (points < high)).all(axis=1)] = k
-    return out
+
+    def __init__(self, points: np.ndarray, rows: int):
+        self.leaves: list[tuple[np.ndarray, np.ndarray]] = []
+        size = points.shape[1]
+        self.root = self._node(points, rows, np.full(size, -np.inf), np.full(size, np.inf))
+
+    def _node(self, held: np.ndarray, rows: int, low: np.ndarray, high: np.ndarray) -> tuple:
+        if len(held) > rows:
+            axis = int(np.argmax(np.ptp(held, axis=0)))
+            cut = np.median(held[:, axis])
+            left = held[:, axis] < cut
+            if left.any():
+                below, above = high.copy(), low.copy()
+                below[axis] = above[axis] = cut
+                return low, high, axis, cut, self._node(held[left], rows, low, below), self._node(held[~left], rows, above, high)
+        self.leaves.append((low, high))
+        return low, high, len(self.leaves) - 1
+
+    def place(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that each point lies in."""
+        out = np.zeros(len(points), np.int64)
+        todo = [(self.root, np.arange(len(points)))]
+        while todo:
+            (_, _, *node), rows = todo.pop()
+            if len(node) == 1:
+                out[rows] = node[0]
+            elif len(rows):
+                left = points[rows, node[0]] < node[1]
+                todo += [(node[2], rows[left]), (node[3], rows[~left])]
+        return out
+
+    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (point, leaf) with a squared distance of at most the point's ``reach``."""
+        found, todo = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], [(self.root, np.arange(len(points)))]
+        while todo:
+            (low, high, *node), rows = todo.pop()
+            rows = rows[box_distance(points[rows], low, high) <= reach[rows]]
+            if len(node) == 1:
+                found.append((rows, np.full(len(rows), node[0])))
+            elif len(rows):
+                todo += [(node[2], rows), (node[3], rows)]
+        points_of, leaves = zip(*found)
+        return np.concatenate(points_of), np.concatenate(leaves)
+
+
+def box_distance(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance of each point to a box, 0 inside."""
+    return (np.maximum(0, np.maximum(low - points, points - high)) ** 2).sum(axis=1)
 
 
 class Projection:
-    """Gaussian projections of vectors whose lengths are first made equal to ``longest``."""
+    """Gaussian projections of vectors and queries whose lengths are first made equal to ``longest``."""
 
     def __init__(self, size: int, longest: float):
         self.longest = longest
@@ -91,11 +112,14 @@ class Projection:
         return np.column_stack([x, np.sqrt(np.maximum(0, self.longest ** 2 - (x ** 2).sum(axis=1)))]) @ self.matrix
 
     def queries(self, x: np.ndarray) -> np.ndarray:
-        return x @ self.matrix[:-1]
+        return (x * self._scale(x)[:, None]) @ self.matrix[:-1]
+
+    def _scale(self, x: np.ndarray) -> np.ndarray:
+        return self.longest / np.sqrt((x ** 2).sum(axis=1))
 
     def reach(self, x: np.ndarray, worst: np.ndarray) -> np.ndarray:
         """Squared projected distance in which vectors with a product above ``worst`` lie."""
-        return np.maximum(0, (x ** 2).sum(axis=1) + self.longest ** 2 - 2 * worst) * self.factor
+        return np.maximum(0, 2 * self.longest ** 2 - 2 * worst * self._scale(x)) * self.factor
 
 
 def matrix_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -103,47 +127,66 @@ def matrix_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1 if len(column) else 0)
 
 
+def products(q: np.ndarray, x: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs (q[i], x[j]), each summed in the same order, so that equal vectors score alike."""
+    parts = [np.einsum("ij,ij->i", q[i[n:n + PAIRS]], x[j[n:n + PAIRS]]) for n in range(0, len(i), PAIRS)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
 def search(queries: pa.Table, points: pa.Table, projection: Projection, k: int) -> pa.Table:
-    """The best ``k`` of the points for each query, ties to the smaller id; fewer if the test stops before."""
+    """The best ``k`` of the points for each query, ties to the smaller id; fewer if the test stops before.
+
+    One more row for each query, without a neighbour, says how many points were verified.
+    """
     q, x = matrix_of(queries.column("vector")), matrix_of(points.column("vector"))
     q_ids, x_ids = queries.column("id").to_numpy(), points.column("id").to_numpy()
     worst = queries.column("worst").to_numpy().copy()
+    verified = np.zeros(len(q), np.int64)
     row, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     if len(q) and len(x):
-        projected = projection.vectors(x)
-        boxes = kd_boxes(projected, BOX_ROWS)
-        members = first_box(projected, boxes)
-        distance = box_distances(projection.queries(q), boxes)
+        projected, asked = projection.vectors(x), projection.queries(q)
+        tree = KdTree(projected, BOX_ROWS)
+        members = tree.place(projected)
+        squares, asked_squares = (projected ** 2).sum(axis=1), (asked ** 2).sum(axis=1)
+        distance = np.column_stack([box_distance(asked, low, high) for low, high in tree.leaves])
         order = np.argsort(distance, axis=1)
         open_ = np.ones(len(q), bool)
-        for step in range(len(boxes)):
+        for step in range(len(tree.leaves)):
             box = order[:, step]
-            open_ &= distance[np.arange(len(q)), box] <= projection.reach(q, worst)
+            reach = projection.reach(q, worst)
+            open_ &= distance[np.arange(len(q)), box] <= reach
             if not open_.any():
                 break
             found = [(row, ids, scores)]
             for b in np.unique(box[open_]):
                 asking, held = np.flatnonzero(open_ & (box == b)), np.flatnonzero(members == b)
-                # one product at a time in one order, so that equal vectors have equal scores
-                products = np.einsum("ij,kj->ik", q[asking], x[held])
-                good = (products >= worst[asking][:, None]) & (q_ids[asking][:, None] != x_ids[held])
-                i, j = np.nonzero(good)
-                found.append((asking[i], x_ids[held[j]], products[i, j]))
+                apart = asked_squares[asking][:, None] + squares[held] - 2 * asked[asking] @ projected[held].T
+                i, j = np.nonzero((apart <= reach[asking][:, None]) & (q_ids[asking][:, None] != x_ids[held]))
+                i, j = asking[i], held[j]
+                verified += np.bincount(i, minlength=len(q))
+                score = products(q, x, i, j)
+                good = score >= worst[i]
+                found.append((i[good], x_ids[j[good]], score[good]))
             row, ids, scores = (np.concatenate(c) for c in zip(*found))
             best = np.lexsort((ids, -scores, row))
             row, ids, scores = row[best], ids[best], scores[best]
             rank = np.arange(len(row)) - np.searchsorted(row, row)
             worst[row[rank == k - 1]] = scores[rank == k - 1]
             row, ids, scores = row[rank < k], ids[rank < k], scores[rank < k]
-    return pa.table({"query_id": pa.array(q_ids[row], pa.int64()), "vec_id": pa.array(ids, pa.int64()), "score": scores})
+    none = pa.nulls(len(q))
+    return pa.table({"query_id": np.concatenate([q_ids[row], q_ids]).astype(np.int64),
+                     "vec_id": pa.chunked_array([pa.array(ids, pa.int64()), none.cast(pa.int64())]),
+                     "score": pa.chunked_array([pa.array(scores, pa.float64()), none.cast(pa.float64())]),
+                     "verified": np.concatenate([np.zeros(len(row), np.int64), verified])})
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, id_column: str = "vec_id",
                        vector_column: str = "embedding") -> DataFrame:
-    """(query_id, rank, vec_id, score): up to ``k`` neighbours of every row that ``is_query`` selects.
+    """(query_id, rank, vec_id, score, verified): up to ``k`` neighbours of every row that ``is_query`` selects.
 
-    Score is the inner product in double precision; rank counts from 1, ties go to the smaller id.  All
-    rows but those with the query's own id are candidates.  Vectors that are null, zero, of another length
+    Score is the inner product in double precision; rank counts from 1, ties go to the smaller id; ``verified`` is
+    the number of vectors whose product with the query was computed.  All rows but those with the query's own id are
+    candidates.  A query row that is repeated asks once; of rows that share an id, the least vector asks.  Vectors that are null, zero, of another length
     than most, or hold a null or non-finite component take no part, nor do rows without an id.
     """
     spark = vectors.sparkSession
@@ -152,55 +195,57 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
                            is_query.alias("asks")).where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
     size = clean.agg(F.mode(F.size("vector"), True)).first()[0]
     if size is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], _RESULT)
     clean = clean.where(F.size("vector") == size)
     square = F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v)
-    rows, asked, longest = clean.agg(F.count("*"), F.count_if("asks"), F.sqrt(F.max(square))).first()
+    rows, longest = clean.agg(F.count("*"), F.sqrt(F.max(square))).first()
     projection = Projection(size, longest)
     sample = clean.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
-    cells = kd_boxes(projection.vectors(matrix_of(sample.column("vector"))), max(1, CELL_ROWS * sample.num_rows // rows))
+    cells = KdTree(projection.vectors(matrix_of(sample.column("vector"))), max(1, CELL_ROWS * sample.num_rows // rows))
 
     def place(batches):
         for batch in batches:
-            cell = first_box(projection.vectors(matrix_of(batch.column("vector"))), cells)
+            cell = cells.place(projection.vectors(matrix_of(batch.column("vector"))))
             yield pa.record_batch([*batch.columns, pa.array(cell)], [*batch.schema.names, "cell"])
 
     placed = stored(clean.mapInArrow(place, "id long, vector array<double>, asks boolean, cell long"), "vectors")
-    # cells of many equal vectors are dealt over several tasks; all queries go there in blocks
-    shares = {r.cell: -(-r["count"] // CELL_ROWS) for r in placed.groupBy("cell").count().collect()}
-    blocks = max(1, -(-asked // QUERY_ROWS))
-    count = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    points = placed.select("cell", F.pmod(F.xxhash64("id"), count[F.col("cell")]).alias("share"), "id", "vector").withColumn(
-        "block", every(F.lit(blocks).cast("long")))
-    key = ["cell", "share", "block"]
+    # there are at most SAMPLE cells, so tables of one row a cell are small
+    held = placed.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias("shares"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
     def answers(queries: DataFrame) -> DataFrame:
-        dealt = queries.withColumn("share", every(count[F.col("cell")].cast("long"))).withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)).cast("long"))
-        return dealt.groupBy(*key).cogroup(points.groupBy(*key)).applyInArrow(lambda q, p: search(q, p, projection, k), _FOUND)
+        """Cells with many vectors are dealt over several tasks, and so are those that many queries visit."""
+        layout = F.broadcast(held.join(queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("blocks")), "cell"))
+        key = ["cell", "share", "block"]
+        asking = queries.join(layout, "cell").select("cell", every("shares").alias("share"), F.pmod(F.hash("id"), "blocks").alias("block"),
+                                                     *(F.col(c).alias(c) for c in ("id", "vector", "worst")))
+        points = placed.join(layout, "cell").select("cell", F.pmod(F.xxhash64("id"), "shares").alias("share"), every("blocks").alias("block"),
+                                                    "id", "vector")
+        return asking.groupBy(*key).cogroup(points.groupBy(*key)).applyInArrow(lambda q, p: search(q, p, projection, k), _FOUND)
 
     def best(found: DataFrame) -> DataFrame:
-        ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+        query = Window.partitionBy("query_id")
+        ranked = found.withColumns({"rank": F.row_number().over(query.orderBy(F.desc_nulls_last("score"), "vec_id")),
+                                    "verified": F.sum("verified").over(query)})
+        return ranked.where((F.col("rank") <= k) & F.col("vec_id").isNotNull())
 
-    queries = placed.where("asks").select("cell", "id", "vector")
-    own = stored(best(answers(queries.withColumn("worst", F.lit(float("-inf"))))).select("query_id", "vec_id", "score", "rank"), "own-cell")
+    queries = placed.where("asks").groupBy("id").agg(F.min(F.struct("vector", "cell")).alias("q")).select("q.cell", "id", "q.vector")
+    own = stored(best(answers(queries.withColumn("worst", F.lit(float("-inf"))))), "own-cell")
     bounds = own.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("worst"))
 
     def others(batches):
         for batch in batches:
             q, worst = matrix_of(batch.column("vector")), batch.column("worst").to_numpy()
-            near = box_distances(projection.queries(q), cells) <= projection.reach(q, worst)[:, None]
-            near[np.arange(len(q)), batch.column("cell").to_numpy()] = False
-            near[:, [c for c in range(len(cells)) if c not in shares]] = False
-            i, cell = np.nonzero(near)
-            asking = batch.take(pa.array(i))
-            yield pa.record_batch([pa.array(cell), asking.column("id"), asking.column("vector"), asking.column("worst")],
-                                  ["cell", "id", "vector", "worst"])
-
-    bounded = queries.join(bounds, "id", "left").select("cell", "id", "vector", F.coalesce("worst", F.lit(float("-inf"))).alias("worst"))
-    routed = bounded.mapInArrow(others, "cell long, id long, vector array<double>, worst double")
-    return best(own.drop("rank").unionByName(answers(routed))).select("query_id", "rank", "vec_id", "score")
+            i, cell = cells.within(projection.queries(q), projection.reach(q, worst))
+            other = cell != batch.column("cell").to_numpy()[i]
+            asking = batch.take(pa.array(i[other]))
+            yield pa.record_batch([pa.array(cell[other]), *(asking.column(c) for c in ("id", "vector", "worst"))], ["cell", "id", "vector", "worst"])
+
+    bounded = queries.join(bounds, "id", "left").select(
+        "cell", "id", "vector", F.coalesce("worst", F.lit(float("-inf"))).alias("worst"))
+    routed = stored(bounded.mapInArrow(others, "cell long, id long, vector array<double>, worst double"), "routed-queries")
+    from_own = own.select("query_id", "vec_id", "score", F.when(F.col("rank") == 1, F.col("verified")).otherwise(0).alias("verified"))
+    return best(from_own.unionByName(answers(routed))).select("query_id", "rank", "vec_id", "score", "verified")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

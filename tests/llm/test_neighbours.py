@@ -36,7 +36,21 @@ def by_query(df) -> dict[int, list[int]]:
 def test_recall_on_embeddings(spark, sf001):
     rows = {r.vec_id: np.array(r.embedding, float) for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()}
     want = brute_force(rows, [i for i in rows if i % 20 == 0], 20)
-    assert recall(by_query(embedding_neighbours(spark, sf001)), want) >= 0.95
+    found = embedding_neighbours(spark, sf001)
+    assert recall(by_query(found), want) >= 0.9
+    scores = {(r.query_id, r.vec_id): r.score for r in found.collect()}
+    assert all(abs(score - rows[q] @ rows[v]) < 1e-12 for (q, v), score in scores.items())
+
+
+def test_only_part_of_the_vectors_is_verified(spark):
+    """Vectors in groups: a query needs few beyond its own group."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 32))
+    rows = {i: centres[i % 40] + 0.2 * rng.normal(size=32) for i in range(6000)}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in rows.items()], "vec_id long, embedding array<double>")
+    result = nearest_neighbours(df, F.col("vec_id") % 20 == 0)
+    assert recall(by_query(result), brute_force(rows, range(0, 6000, 20), 20)) >= 0.9
+    assert result.agg(F.avg("verified")).first()[0] < 0.25 * len(rows)
 
 
 @pytest.mark.parametrize("spread", [0.3, 3.0])
@@ -48,10 +62,10 @@ def test_small_cells_copies_and_lengths(spark, monkeypatch, spread):
     rows = {i: centres[i % 12] + rng.normal(size=10) for i in range(900)}
     rows |= {i: rows[0] for i in range(900, 1300)}
     data = [(i, v.tolist(), 1) for i, v in rows.items()]
-    data += [(5000, None, 1), (5020, [0.0] * 10, 1), (5040, [float("nan")] * 10, 1), (5060, [1.0, None] * 5, 1), (5080, [1.0], 1), (None, [1.0] * 10, 1)]
+    data += [(5000, None, 1), (5020, [0.0] * 10, 1), (5040, [float("nan")] * 10, 1), (5060, [1.0, None] * 5, 1), (5080, [1.0], 1), (None, [1.0] * 10, 1), data[20]]
     df = spark.createDataFrame(data, "vec_id long, embedding array<double>, rank int")
     found = by_query(nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=7))
     want = brute_force(rows, [i for i in rows if i % 20 == 0], 7)
-    assert set(found) == set(want) and recall(found, want) >= 0.95
+    assert set(found) == set(want) and recall(found, want) >= 0.9
     assert nearest_neighbours(df.where("false"), F.lit(True)).collect() == []
     assert by_query(nearest_neighbours(df.where("vec_id < 3"), F.lit(True), k=7)).keys() == {0, 1, 2}

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.components import connected_components
-from sensorwatch.llm.neighbours import box_distances, first_box, kd_boxes, matrix_of
+from sensorwatch.llm.neighbours import KdTree, matrix_of
 from sensorwatch.llm.storage import stored
 from sensorwatch.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_column: st
     axes = leading_axes(sample)
     depth, reach = min(LEADING, size), 2 - 2 * threshold + SLACK
     rows = min(TILE_ROWS, -(-count // TILES))
-    boxes = kd_boxes(with_suffix(sample @ axes, depth), max(1, rows * len(sample) // count, len(sample) // MAX_BOXES))
+    boxes = KdTree(with_suffix(sample @ axes, depth), max(1, rows * len(sample) // count, len(sample) // MAX_BOXES))
 
     def leading(batch: pa.RecordBatch) -> np.ndarray:
         return with_suffix(unit_rows(matrix_of(batch.column("vector"))) @ axes, depth)
@@ -134,11 +134,11 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_column: st
     def place(batches):
         for batch in batches:
             if batch.num_rows:
-                yield pa.record_batch([*batch.columns, pa.array(first_box(leading(batch), boxes))], ["id", "vector", "box"])
+                yield pa.record_batch([*batch.columns, pa.array(boxes.place(leading(batch)))], ["id", "vector", "box"])
 
     placed = stored(clean.mapInArrow(place, "id long, vector array<double>, box long"), "placed-vectors")
     # a box of many vectors that no cut parts is dealt over several tiles
-    held = np.zeros(len(boxes), np.int64)
+    held = np.zeros(len(boxes.leaves), np.int64)
     for row in placed.groupBy("box").count().collect():
         held[row.box] = row["count"]
     shares = -(-held // (2 * rows))
@@ -150,7 +150,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_column: st
                 continue
             box, ids = batch.column("box").to_numpy(), batch.column("id").to_numpy()
             own = start[box] + ids % shares[box]
-            i, other = np.nonzero(box_distances(leading(batch), boxes) <= reach)
+            i, other = boxes.within(leading(batch), np.full(len(ids), reach))
             times = shares[other]
             place_in_box = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             i, tile = np.repeat(i, times), np.repeat(start[other], times) + place_in_box

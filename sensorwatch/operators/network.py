@@ -100,7 +100,7 @@ def load_network_table(params: DataFrame, model_name: str | None = None) -> Dens
     rows = rows.drop_duplicates(["layer", "out_unit", "in_unit"], keep="first")
     layers: list[tuple[np.ndarray, np.ndarray]] = []
     first = rows[(rows.layer == rows.layer.min()) & (rows.in_unit >= 0)]
-    order = first.drop_duplicates("in_unit").sort_values("in_unit")
+    order = first.sort_values("input_name", na_position="last").drop_duplicates("in_unit").sort_values("in_unit")  # one name is enough
     feature_order = [str(n) for n in order["input_name"]]
     prev_out = len(feature_order)
     for layer in sorted(rows["layer"].unique()):

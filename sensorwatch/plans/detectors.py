@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from sensorwatch.operators import detectors as det
 from sensorwatch.operators import series
 from sensorwatch.operators.drift import distribution_distance
+from sensorwatch.operators.incidents import incidents
 from sensorwatch.operators.telemetry import device_of, parse_field_values, parse_telemetry
 from sensorwatch.operators.network import DenseNetwork
-from sensorwatch.plans.device import (TELEMETRY_RECORDS_SQL, deployed_network, device_envelopes, field_readings,
+from sensorwatch.plans.device import (MODEL_FLAGS_SQL, TELEMETRY_RECORDS_SQL, deployed_network, device_envelopes, field_readings,
                                       flags_from_scored, numeric_member_sql, score_readings, valid_readings)
 from sensorwatch.schemas import ANOMALY_LOG_COLUMNS, FEATURES
 from sensorwatch.session import ensure_utc, materialize, scratch_path
@@ -60,13 +61,13 @@ def rolling_stddev_flags(spark: SparkSession, data_dir: str, n: int = 20, z: flo
 def events_rolling_stddev(spark: SparkSession, data_dir: str, n: int = 20, z: float = 3.0) -> DataFrame:
     """Flag shared events far from the mean of the same user's previous ``n`` events.
 
-    A user's series is ordered by ``(ts, event_id)`` ascending with unknown times first, the
+    A user's series is ordered by ``(ts, event_id, value)`` ascending with unknown times first, the
     order Spark sorts in; events without a usable value are left out.
     """
     ensure_utc(spark)
     events = read_table(spark, data_dir, "events").select("event_id", "user_id", "ts", "value")
     events = events.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    out = series.rolling_deviation(events, ["user_id"], ("ts", "event_id"), "ts", "value", n=n, z=z)
+    out = series.rolling_deviation(events, ["user_id"], ("ts", "event_id", "value"), "ts", "value", n=n, z=z)
     return out.select("event_id", "user_id", "ts", "value", "mean", "sd", "flagged")
 
 
@@ -250,6 +251,11 @@ def daily_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_report(detector_hits(spark, data_dir))
 
 
+def anomaly_incidents(spark: SparkSession, data_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """One row per disturbance of a device: its anomaly log rows that follow each other by at most ``gap_seconds``."""
+    return incidents(detector_hits(spark, data_dir), gap_seconds)
+
+
 def write_anomaly_log(log: DataFrame, path: str) -> None:
     """Append the log to a table partitioned by date."""
     log.withColumn("date", F.to_date("ts")).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
@@ -260,7 +266,7 @@ EVENTS_ROLLING_STDDEV_SQL = """
 WITH v AS (SELECT event_id, user_id, ts, value FROM events WHERE value IS NOT NULL AND NOT isnan(value)),
 w AS (
   SELECT *, count(value) OVER p AS cnt, avg(value) OVER p AS m, stddev_samp(value) OVER p AS s
-  FROM v WINDOW p AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+  FROM v WINDOW p AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST, value ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
 SELECT event_id, user_id, ts, value,
        CASE WHEN cnt >= 20 THEN m END AS mean, CASE WHEN cnt >= 20 THEN s END AS sd,
        coalesce(cnt >= 20 AND abs(value - m) > 3 * s, false) AS flagged
@@ -338,3 +344,26 @@ WITH {RULE_HITS_SQL}
 SELECT device, rule_id, severity, date_trunc('hour', ts) AS period_start, min(ts) AS first_ts, count(*) AS hits
 FROM hits GROUP BY device, rule_id, severity, date_trunc('hour', ts)
 """
+
+ANOMALY_LOG_SQL = f"""
+SELECT ts, device AS series_key, "partition", "offset", 'rolling_stddev' AS detector, value, score, CAST(NULL AS VARCHAR) AS severity
+FROM ({ROLLING_STDDEV_FLAGS_SQL}) WHERE flagged
+UNION ALL SELECT ts, device, "partition", "offset", 'rule:' || rule_name, value, NULL, severity FROM ({RULE_FILTER_MESSAGES_SQL})
+UNION ALL SELECT ts, device, "partition", "offset", 'model', prediction, score, NULL FROM ({MODEL_FLAGS_SQL})
+"""
+
+DAILY_ANOMALY_REPORT_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, detector, count(*) AS hits, count(DISTINCT series_key) AS devices, max(score) AS max_score
+FROM ({ANOMALY_LOG_SQL}) GROUP BY ALL
+"""
+
+ANOMALY_INCIDENTS_SQL = f"""
+WITH log AS MATERIALIZED ({ANOMALY_LOG_SQL}),
+o AS (SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY series_key ORDER BY ts) + INTERVAL 1 HOUR, true) AS opens FROM log),
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY series_key ORDER BY ts RANGE UNBOUNDED PRECEDING) AS incident FROM o)
+SELECT series_key AS device, min(ts) AS started, max(ts) AS ended, count(*) AS hits,
+       count(DISTINCT ("partition", "offset")) AS readings, list_sort(list(DISTINCT detector)) AS detectors,
+       CASE max(CASE severity WHEN 'high' THEN 3 WHEN 'medium' THEN 2 WHEN 'low' THEN 1 END)
+            WHEN 3 THEN 'high' WHEN 2 THEN 'medium' WHEN 1 THEN 'low' END AS severity
+FROM n GROUP BY series_key, incident
+"""

@@ -51,8 +51,8 @@ def score_readings(readings: DataFrame, net: DenseNetwork) -> DataFrame:
     return scored.withColumnsRenamed({"p0": "p_normal", "p1": "p_spoofing", "p2": "p_alteration"})
 
 
-def to_points(scored: DataFrame) -> DataFrame:
-    """The typed IoMT point of each scored reading: integer fields truncated, float fields widened."""
+def to_points(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed IoMT point of each scored reading: integer fields truncated, float fields widened; ``keep`` columns stay."""
     cols = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("event_time"), F.col("device"),
             F.col("prediction"), F.col("p_normal"), F.col("label")]
     for f in ("SrcBytes", "DstBytes"):
@@ -61,7 +61,7 @@ def to_points(scored: DataFrame) -> DataFrame:
         cols.append(F.col(f).cast("double").alias(f))
     for f in ("SpO2", "Pulse_Rate", "SYS", "DIA", "Heart_rate"):
         cols.append(truncate_to_long(F.col(f)).alias(f))
-    return scored.select(*cols)
+    return scored.select(*cols, *keep)
 
 
 def scored_points(spark: SparkSession, data_dir: str) -> DataFrame:

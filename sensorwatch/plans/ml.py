@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -10,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorwatch.functions.times import utc
 from sensorwatch.operators.clustering import fit_outlier_model, load_outlier_model, save_outlier_model, standardise
 from sensorwatch.operators.clustering import kmeans_outliers as cluster_outliers
 from sensorwatch.operators.network import argmax_column, load_network_table, score_rows
 from sensorwatch.operators.splits import features_complete, hash_fraction_below
 from sensorwatch.operators.training import TrainConfig, load_network, save_network, train_network
-from sensorwatch.plans.device import device_envelopes, score_readings, valid_readings
+from sensorwatch.plans.device import deployed_network, device_envelopes, score_readings, valid_readings
 from sensorwatch.plans.flows import flows, usable_rows, with_split
 from sensorwatch.schemas import FEATURES
-from sensorwatch.session import ensure_utc, scratch_path
+from sensorwatch.session import ensure_utc, materialize, scratch_path
 from sensorwatch.sources.tables import read_table
+from sensorwatch.sources.topics import message_id
 
 VALIDATION_SEED = 7
 VALIDATION_FRACTION = 0.2
@@ -35,7 +39,7 @@ def split_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def _test_metrics(scored: DataFrame) -> DataFrame:
     p_true = F.element_at(F.array("p0", "p1", "p2"), F.col("label") + 1)
-    return scored.agg(F.count(F.lit(1)).alias("test_rows"),
+    return scored.agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy"),
                       F.avg(-F.log(F.greatest(p_true, F.lit(1e-7)))).alias("test_loss"))
 
@@ -69,6 +73,30 @@ def early_stopping_history(spark: SparkSession, data_dir: str, config: TrainConf
     return spark.createDataFrame(rows, schema)
 
 
+def retrain_and_compare(spark: SparkSession, data_dir: str, cut: dt.datetime = dt.datetime(2026, 3, 23), config: TrainConfig | None = None,
+                        output: str | None = None) -> DataFrame:
+    """Train a new classifier on the labelled telemetry before ``cut`` and compare it with the deployed one on all later readings.
+
+    The model with more correct readings, at a tie the deployed one, is saved to ``output`` with feature order, label map and
+    scaling.  A hashed fifth of the earlier readings decides when to stop.  Where none are left to fit or to validate, only the
+    deployed network is listed.
+    """
+    ensure_utc(spark)
+    readings = valid_readings(device_envelopes(spark, data_dir)).where("label is not null").select(
+        message_id().alias("id"), (F.col("timestamp") >= utc(cut)).alias("is_test"), "label", *FEATURES)
+    readings = materialize(readings.withColumn("is_val", ~F.col("is_test") & hash_fraction_below(F.col("id"), VALIDATION_SEED, VALIDATION_FRACTION)))
+    fit_rows, val_rows, test_rows = readings.where("not is_test and not is_val"), readings.where("is_val"), readings.where("is_test")
+    fit_n, val_n, test_n = readings.agg(F.count_if(~F.col("is_test") & ~F.col("is_val")), F.count_if("is_val"), F.count_if("is_test")).first()
+    models = {"deployed": deployed_network(spark, data_dir)}
+    if fit_n and val_n:
+        models["retrained"] = train_network(fit_rows, val_rows, config=config).network
+    found = {name: _test_metrics(score_rows(test_rows, net)).first() for name, net in models.items()}
+    chosen = max(models, key=lambda name: found[name].correct)  # the first of equals
+    save_network(spark, models[chosen], output or scratch_path(spark, "chosen-classifier"))
+    rows = [(name, fit_n + val_n, test_n, m.correct, m.test_accuracy, m.test_loss, name == chosen) for name, m in found.items()]
+    return spark.createDataFrame(rows, "model string, train_rows long, test_rows long, correct long, accuracy double, loss double, chosen boolean")
+
+
 def train_relu_dropout(spark: SparkSession, data_dir: str, config: TrainConfig | None = None) -> DataFrame:
     """The exact recipe (ReLU, dropout 0.3/0.2/0.1, Adam, batch 32, up to 50 epochs), predicting every test row."""
     fit_rows, val_rows, test_rows = split_parts(spark, data_dir)

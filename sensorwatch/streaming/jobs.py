@@ -19,15 +19,16 @@ from pyspark.sql import types as T
 
 from sensorwatch.operators.clustering import fit_outlier_model, load_outlier_model, save_outlier_model
 from sensorwatch.operators.logs import format_logs as structure_logs
+from sensorwatch.operators.network import DenseNetwork
 from sensorwatch.operators.splits import features_complete
 from sensorwatch.operators.plant import parse_plant_messages, text_messages
-from sensorwatch.operators.telemetry import device_of, parse_telemetry
+from sensorwatch.operators.telemetry import CATEGORY_FIELD, device_of, parse_telemetry
 from sensorwatch.plans import detectors as D
 from sensorwatch.plans import device as V
 from sensorwatch.plans import fusion as U
 from sensorwatch.plans.device import field_readings
 from sensorwatch.plans.logs import mirror_records
-from sensorwatch.schemas import ANOMALY_LOG_COLUMNS, FEATURES, LOG_TOPICS, PLANT_TOPIC
+from sensorwatch.schemas import ANOMALY_LOG_COLUMNS, ENVELOPE_SCHEMA, FEATURES, LOG_TOPICS, PLANT_TOPIC, TELEMETRY_TOPIC
 from sensorwatch.session import ensure_utc, materialize, scratch_path
 from sensorwatch.sources.csv_exports import plant_cells, read_days, write_days
 from sensorwatch.sources.publishing import publish_to_capture
@@ -68,14 +69,22 @@ def score_device_stream(spark: SparkSession, data_dir: str, output: str | None =
     kept in the checkpoint; every micro-batch write is replaced, never duplicated, on retry.
     """
     _prepare(spark)
-    root = output or scratch_path(spark, "score-device-stream")
-    net = V.deployed_network(spark, data_dir)
-    env = device_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(list(RECORD_KEY))
-    parsed = parse_telemetry(env.withColumn("raw_value", F.col("value")),
+    env = device_stream(spark, data_dir, max_files_per_trigger)
+    points = score_topic(env, V.deployed_network(spark, data_dir), output or scratch_path(spark, "score-device-stream"))
+    return points.select("partition", "offset", "event_time", "device", "prediction", "p_normal", "label", "SrcBytes", "DstBytes",
+                         "SrcLoad", "DstLoad", "Temp", "SpO2", "Pulse_Rate", "SYS", "DIA", "Heart_rate")
+
+
+def score_topic(env: DataFrame, net: DenseNetwork, root: str, members: tuple[str, ...] = ()) -> DataFrame:
+    """Score the streamed telemetry records ``env`` into the tables ``points`` and ``quarantine`` under ``root``; returns the points.
+
+    The points also hold ``members`` of the messages, as text.
+    """
+    parsed = parse_telemetry(env.dropDuplicates(list(RECORD_KEY)).withColumn("raw_value", F.col("value")), extra_fields=members,
                              keep=("topic", "partition", "offset", "timestamp", "raw_value"))
 
     def points_of(rows: DataFrame) -> DataFrame:
-        return V.to_points(V.score_readings(rows.where("valid"), net)).withColumn("event_date", F.to_date("event_time"))
+        return V.to_points(V.score_readings(rows.where("valid"), net), members).withColumn("event_date", F.to_date("event_time"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -88,9 +97,26 @@ def score_device_stream(spark: SparkSession, data_dir: str, output: str | None =
             batch.unpersist()
 
     run_until_done(start_batches(parsed, handle, f"{root}/checkpoint"))
-    cols = ["partition", "offset", "event_time", "device", "prediction", "p_normal", "label", "SrcBytes", "DstBytes",
-            "SrcLoad", "DstLoad", "Temp", "SpO2", "Pulse_Rate", "SYS", "DIA", "Heart_rate"]
-    return read_output(spark, f"{root}/points", points_of(parsed).schema).select(*cols)
+    return read_output(env.sparkSession, f"{root}/points", points_of(parsed).schema)
+
+
+def replay_flows_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publish every row of the flow table to the telemetry topic, score the topic as a stream, and show each stored point's
+    prediction beside the row's true class.
+
+    ``<output>/topic`` holds the messages, ``<output>/points`` the points and ``<output>/quarantine`` what can't be scored, with
+    its reason.  The messages appear in the topic all at once, so a job that is run again after a stop publishes them only if
+    there are none, and goes on scoring where it left off.
+    """
+    _prepare(spark)
+    root = output or scratch_path(spark, "replay-flows")
+    if read_output(spark, f"{root}/topic", ENVELOPE_SCHEMA).isEmpty():
+        rows = read_table(spark, data_dir, "device_flows").withColumnRenamed("Attack_Category", CATEGORY_FIELD)
+        publish_to_capture(text_messages(rows, TELEMETRY_TOPIC), f"{root}/topic")
+    env = stream_envelopes(spark, f"{root}/topic", max_files_per_trigger)
+    points = score_topic(env, V.deployed_network(spark, data_dir), root, ("Packet_num",))
+    return points.select(F.col("Packet_num").try_cast("long").alias("Packet_num"), "label", "prediction", "p_normal")
 
 
 def deliver_scored_points(spark: SparkSession, data_dir: str, connect: Callable[[], Connection] | None = None, output: str | None = None,

@@ -26,6 +26,9 @@ CASES = [
     (detectors.count_anomalies_hourly, detectors.COUNT_ANOMALIES_HOURLY_SQL, ["device_messages"]),
     (detectors.rule_filter_messages, detectors.RULE_FILTER_MESSAGES_SQL, ["device_messages", "detection_rules"]),
     (detectors.dedup_rule_alerts, detectors.DEDUP_RULE_ALERTS_SQL, ["device_messages", "detection_rules"]),
+    (detectors.anomaly_log, detectors.ANOMALY_LOG_SQL, ["device_messages", "detection_rules", "model_params"]),
+    (detectors.daily_anomaly_report, detectors.DAILY_ANOMALY_REPORT_SQL, ["device_messages", "detection_rules", "model_params"]),
+    (detectors.anomaly_incidents, detectors.ANOMALY_INCIDENTS_SQL, ["device_messages", "detection_rules", "model_params"]),
     (device.reject_reasons_summary, device.REJECT_REASONS_SUMMARY_SQL, ["device_messages"]),
     (device.device_feature_summary, device.DEVICE_FEATURE_SUMMARY_SQL, ["device_messages"]),
     (device.confusion_counts, device.CONFUSION_COUNTS_SQL, ["device_messages", "model_params"]),

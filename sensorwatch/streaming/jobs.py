@@ -33,11 +33,12 @@ from sensorwatch.session import ensure_utc, materialize, scratch_path
 from sensorwatch.sources.csv_exports import plant_cells, read_days, write_days
 from sensorwatch.sources.publishing import publish_to_capture
 from sensorwatch.sources.tables import read_table, table_path
-from sensorwatch.sources.topics import RECORD_KEY, stream_envelopes
+from sensorwatch.sources.topics import stream_envelopes
 from sensorwatch.streaming import windows as W
 from sensorwatch.streaming.delivery import Connection, FolderStore, Retry, deliver_batch, point_lines, undelivered
 from sensorwatch.streaming.keyed import (KIND, KeyedSeriesStream, ddm_kernel, ema_kernel, rolling_kernel, run_keyed,
                                          sma_kernel)
+from sensorwatch.streaming.repeats import first_deliveries
 from sensorwatch.streaming.runner import (BATCH, read_output, run_until_done, start_batches, use_rocksdb_state,
                                           write_batch)
 
@@ -80,7 +81,7 @@ def score_topic(env: DataFrame, net: DenseNetwork, root: str, members: tuple[str
 
     The points also hold ``members`` of the messages, as text.
     """
-    parsed = parse_telemetry(env.dropDuplicates(list(RECORD_KEY)).withColumn("raw_value", F.col("value")), extra_fields=members,
+    parsed = parse_telemetry(first_deliveries(env).withColumn("raw_value", F.col("value")), extra_fields=members,
                              keep=("topic", "partition", "offset", "timestamp", "raw_value"))
 
     def points_of(rows: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def deliver_scored_points(spark: SparkSession, data_dir: str, connect: Callable[
     root = output or scratch_path(spark, "deliver-points")
     store = FolderStore(f"{root}/store")
     net = V.deployed_network(spark, data_dir)
-    parsed = parse_telemetry(device_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(list(RECORD_KEY)))
+    parsed = parse_telemetry(first_deliveries(device_stream(spark, data_dir, max_files_per_trigger)))
     lines = point_lines(V.to_points(V.score_readings(parsed.where("valid"), net)), "IoMT",
                         ["Prediction=prediction", "SrcBytes", "DstBytes", "SpO2", "Pulse_Rate", "SYS", "DIA", "Heart_rate"], ["SrcLoad", "DstLoad", "Temp"])
 
@@ -173,7 +174,7 @@ def ingest_plant_stream(spark: SparkSession, data_dir: str, output: str | None =
     _prepare(spark)
     root = output or scratch_path(spark, "ingest-plant-stream")
     env = stream_envelopes(spark, table_path(data_dir, "plant_messages"), max_files_per_trigger)
-    parsed = parse_plant_messages(env.dropDuplicates(list(RECORD_KEY)))
+    parsed = parse_plant_messages(first_deliveries(env))
 
     def points_of(rows: DataFrame) -> DataFrame:
         return rows.where("reject_reason is null").select(
@@ -223,7 +224,7 @@ def format_logs_stream(spark: SparkSession, data_dir: str, output: str | None =
     _prepare(spark)
     root = output or scratch_path(spark, "format-logs-stream")
     env = stream_envelopes(spark, table_path(data_dir, "raw_messages"), max_files_per_trigger)
-    docs = structure_logs(env.where(F.col("topic").isin(*LOG_TOPICS)).dropDuplicates(list(RECORD_KEY)))
+    docs = structure_logs(first_deliveries(env.where(F.col("topic").isin(*LOG_TOPICS))))
     docs = docs.withColumn("day", F.to_date("ts"))
     query = (docs.writeStream.format("json").partitionBy("day").option("path", f"{root}/documents")
              .option("timestampFormat", JSON_TIME_FORMAT)
@@ -374,7 +375,7 @@ def kmeans_score_stream(spark: SparkSession, data_dir: str, output: str | None =
     flow_rows = read_table(spark, data_dir, "device_flows").where(features_complete())
     save_outlier_model(spark, fit_outlier_model(flow_rows, list(FEATURES), k, quantile), f"{root}/model")
     model = load_outlier_model(spark, f"{root}/model")
-    env = device_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(list(RECORD_KEY))
+    env = first_deliveries(device_stream(spark, data_dir, max_files_per_trigger))
     readings = parse_telemetry(env).where(F.col("valid"))
     scored = model.score(readings.withColumn("ts", F.col("timestamp")), ["partition", "offset", "device", "ts"])
 

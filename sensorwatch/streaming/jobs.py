@@ -4,7 +4,7 @@ Stateless jobs (scoring, plant ingest, log formatting, mirroring) de-duplicate r
 deliveries with keyed streaming state and write each micro-batch idempotently.  Series
 detectors (moving averages, rolling deviation, DDM drift) keep each device's recent rows and
 running state in checkpointed ``applyInPandasWithState`` state (``keyed``); windowed counts and
-thresholds keep open windows in state (``windows``); the anomaly log appends per-record hits
+thresholds add up what each micro-batch brought (``windows``); the anomaly log appends per-record hits
 and follows the keyed rolling detector.  Each job function takes ``(spark, data_dir)``, runs the stream until the capture is consumed and
 returns the output table.
 """
@@ -283,7 +283,7 @@ def count_anomalies_stream(spark: SparkSession, data_dir: str, output: str | Non
 
 def time_threshold_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ten-minute windows of streamed telemetry whose mean temperature leaves 35.0-38.5 (open windows in state)."""
+    """Ten-minute windows of streamed telemetry whose mean temperature leaves 35.0-38.5."""
     _prepare(spark)
     root = output or scratch_path(spark, "threshold-stream")
     return W.time_threshold(spark, device_stream(spark, data_dir, max_files_per_trigger), root)
@@ -349,7 +349,7 @@ def anomaly_log_table(spark: SparkSession, log_dir: str, hit_schema: T.StructTyp
 
 def multimodal_fusion_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Device, plant and log anomaly signals read as three streams, fused per ten-minute window (open windows in state)."""
+    """Device, plant and log anomaly signals read as three streams, fused per ten-minute window."""
     _prepare(spark)
     root = output or scratch_path(spark, "fusion-stream")
     net = V.deployed_network(spark, data_dir)

@@ -1,96 +1,79 @@
-"""Windowed streaming jobs whose open windows live in the query's checkpointed state.
+"""Windowed streaming jobs whose counts are added up from what each micro-batch brought.
 
-Repeated deliveries are dropped with keyed state, readings are aggregated per key and window
-in update mode, and each micro-batch appends its updated aggregates to a changelog.  The
-current table is the latest changelog row per key, so a late record that changes a window
-replaces that window's row; a retried micro-batch rewrites its own changelog partition only.
+Repeated deliveries are dropped by runs of offsets (``repeats``), the only state a stream keeps.  Each micro-batch
+writes one row of partial counts, sums and minima for every key and window that it touched, and the table adds
+these rows up.  So a late record counts in its window however late it is, no window is held in state, and a retried
+micro-batch rewrites its own rows only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.operators import detectors as det
 from sensorwatch.operators.telemetry import device_of, parse_field_values
 from sensorwatch.sources.topics import RECORD_KEY
-from sensorwatch.streaming.runner import BATCH, read_output, run_until_done, write_batch
+from sensorwatch.streaming.repeats import first_deliveries
+from sensorwatch.streaming.runner import BATCH, read_output, run_until_done, start_batches, write_batch
 
+# A measure: what a micro-batch computes of its rows, and how the results of several are combined.
+Measure = tuple[Column, Callable[[str], Column]]
 
-class Changelog:
-    """Append-only log of updated rows; the table view keeps the latest row of each key."""
 
-    def __init__(self, path: str, keys: Sequence[str], rows: DataFrame):
-        self.spark, self.schema = rows.sparkSession, rows.schema
-        self.path = path
-        self.keys = list(keys)
+def run_totals(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], root: str,
+               after_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Run the stream ``rows`` to its end and return ``keys`` with each measure over all rows ever read.
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, self.path, batch_id)
-
-    def table(self) -> DataFrame:
-        log = read_output(self.spark, self.path, self.schema)
-        cols = [c for c in log.columns if c != BATCH]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in self.keys]),
-                                                      F.col(BATCH)).alias("_row"))
-        return latest.select(*self.keys, "_row.*").select(*cols)
-
-
-class SilenceLog(Changelog):
-    """Changelog of hourly counts that also reports silent hours after every micro-batch."""
-
-    silences: str
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        super().handle(batch, batch_id)
-        hours = read_output(self.spark, self.path, self.schema).select("device", "hour_start", BATCH)
-        write_batch(new_silences(hours, batch_id), self.silences, batch_id)
+    The partial results lie in ``<root>/partials``.  ``after_batch`` gets them, with their batch ids, once a
+    micro-batch is written.
+    """
+    path = f"{root}/partials"
+    partial = lambda df: df.groupBy(*keys).agg(*(made.alias(name) for name, (made, _) in measures.items()))
+    schema = partial(rows).schema
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(partial(batch), path, batch_id)
+        if after_batch:
+            after_batch(read_output(rows.sparkSession, path, schema), batch_id)
 
-def run_update_query(aggregated: DataFrame, log: Changelog, checkpoint: str, available_now: bool = True) -> None:
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(log.handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    run_until_done(writer.start())
+    run_until_done(start_batches(rows, handle, f"{root}/checkpoint"))
+    return read_output(rows.sparkSession, path, schema).groupBy(*keys).agg(
+        *(combined(name).alias(name) for name, (_, combined) in measures.items()))
 
 
-def readings_stream(envelopes: DataFrame, field: str) -> DataFrame:
-    """Distinct records with a device and a finite ``field`` value (float32 widened to double)."""
-    parsed = parse_field_values(envelopes.dropDuplicates(list(RECORD_KEY)), [field])
-    return (parsed.where(F.col("device").isNotNull() & F.col(field).isNotNull())
-            .select(F.col("timestamp").alias("ts"), "device", F.col(field).alias("value")))
+def counted() -> Measure:
+    return F.count(F.lit(1)), F.sum
 
 
 def time_threshold(spark: SparkSession, envelopes: DataFrame, root: str, field: str = "Temp",
                    width: str = "10 minutes", low: float = 35.0, high: float = 38.5) -> DataFrame:
-    """Windows per device whose mean leaves ``[low, high]``; open windows are kept in state."""
-    readings = readings_stream(envelopes, field)
-    agg = (readings.groupBy("device", F.window("ts", width).alias("w"))
-           .agg(F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_temp"))
-           .select("device", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "readings", "mean_temp"))
-    log = Changelog(f"{root}/windows", ["device", "window_start"], agg)
-    run_update_query(agg, log, f"{root}/checkpoint")
-    current = log.table()
-    return current.where((F.col("mean_temp") < low) | (F.col("mean_temp") > high))
+    """Windows per device whose mean leaves ``[low, high]``."""
+    parsed = first_deliveries(parse_field_values(envelopes, [field]), (*RECORD_KEY, "timestamp", "device", field))
+    readings = parsed.where(F.col("device").isNotNull() & F.col(field).isNotNull()).select(
+        "device", F.window("timestamp", width).alias("w"), F.col(field).alias("value"))
+    totals = run_totals(readings.select("device", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value"),
+                        ["device", "window_start", "window_end"], {"readings": counted(), "total": (F.sum("value"), F.sum)}, root)
+    means = totals.select("device", "window_start", "window_end", "readings", (F.col("total") / F.col("readings")).alias("mean_temp"))
+    return means.where((F.col("mean_temp") < low) | (F.col("mean_temp") > high))
 
 
 def device_hours(spark: SparkSession, envelopes: DataFrame, root: str, low: int = 1, high: int = 20) -> DataFrame:
-    """Messages per device and hour kept in state; silent hours between a device's first and last
-    hour are filled with zero when the table is read.
+    """Messages per device and hour; silent hours between a device's first and last hour are filled with
+    zero when the table is read.
 
     ``<root>/silences`` lists (device, hour_start) of silent hours as they pass, before the device sends again.
     """
-    events = (device_of(envelopes.dropDuplicates(list(RECORD_KEY)))
-              .select(F.col("timestamp").alias("ts"), "device").where(F.col("device").isNotNull()))
-    agg = (events.groupBy("device", F.date_trunc("hour", "ts").alias("hour_start"))
-           .agg(F.count(F.lit(1)).alias("events")))
-    log = SilenceLog(f"{root}/hours", ["device", "hour_start"], agg)
-    log.silences = f"{root}/silences"
-    run_update_query(agg, log, f"{root}/checkpoint")
-    return det.fill_periods(log.table(), ["device"], low, high, "hour")
+    events = first_deliveries(device_of(envelopes), (*RECORD_KEY, "timestamp", "device")).where(F.col("device").isNotNull())
+
+    def report_silences(hours: DataFrame, batch_id: int) -> None:
+        write_batch(new_silences(hours.select("device", "hour_start", BATCH), batch_id), f"{root}/silences", batch_id)
+
+    totals = run_totals(events.select("device", F.date_trunc("hour", "timestamp").alias("hour_start")), ["device", "hour_start"],
+                        {"events": counted()}, root, report_silences)
+    return det.fill_periods(totals, ["device"], low, high, "hour")
 
 
 def new_silences(log: DataFrame, batch_id: int) -> DataFrame:
@@ -109,39 +92,35 @@ def new_silences(log: DataFrame, batch_id: int) -> DataFrame:
 
 
 def rule_alerts(spark: SparkSession, envelopes: DataFrame, rules: list[det.Rule], root: str) -> tuple[DataFrame, DataFrame]:
-    """Alerts per device, rule and hour kept in state, plus the alert deliveries (one per alert).
+    """Alerts per device, rule and hour, plus the alert deliveries (one per alert).
 
     Returns (current alert table, delivered alerts).  Deliveries come from a second query that
-    keeps the first hit of each alert key in its own state, so each alert is delivered once
-    across micro-batches and restarts.
+    keeps the key of each alert in its state, so each alert is delivered once across
+    repeated records, micro-batches and restarts.
     """
     fields = sorted({r.field for r in rules})
-    parsed = parse_field_values(envelopes.dropDuplicates(list(RECORD_KEY)), fields).where(F.col("is_object"))
-    hits = det.rule_hits(parsed.select("device", F.col("timestamp").alias("ts"), *fields), rules)
-    hits = hits.withColumn("period_start", F.date_trunc("hour", "ts"))
-    agg = (hits.groupBy("device", "rule_id", "severity", "period_start")
-           .agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("hits")))
-    log = Changelog(f"{root}/alerts", ["device", "rule_id", "period_start"], agg)
-    run_update_query(agg, log, f"{root}/checkpoint")
-    first_hits = hits.dropDuplicates(["device", "rule_id", "period_start"]).select(
+    parsed = parse_field_values(envelopes, fields)
+
+    def hourly_hits(records: DataFrame) -> DataFrame:
+        objects = records.where(F.col("is_object")).select("device", F.col("timestamp").alias("ts"), *fields)
+        return det.rule_hits(objects, rules).withColumn("period_start", F.date_trunc("hour", "ts"))
+
+    once = first_deliveries(parsed, (*RECORD_KEY, "timestamp", "is_object", "device", *fields))
+    alerts = run_totals(hourly_hits(once), ["device", "rule_id", "severity", "period_start"],
+                        {"first_ts": (F.min("ts"), F.min), "hits": counted()}, root)
+    first_hits = hourly_hits(parsed).dropDuplicates(["device", "rule_id", "period_start"]).select(
         "device", "rule_id", "rule_name", "severity", "period_start", F.col("ts").alias("first_seen_ts"))
-    delivery = (first_hits.writeStream.outputMode("append")
-                .foreachBatch(lambda b, i: write_batch(b, f"{root}/delivered", i))
-                .option("checkpointLocation", f"{root}/delivery-checkpoint").trigger(availableNow=True).start())
-    run_until_done(delivery)
-    return (log.table().select("device", "rule_id", "severity", "period_start", "first_ts", "hits"),
-            read_output(spark, f"{root}/delivered", first_hits.schema).drop(BATCH))
+    run_until_done(start_batches(first_hits, lambda b, i: write_batch(b, f"{root}/delivered", i), f"{root}/delivery-checkpoint"))
+    return alerts, read_output(spark, f"{root}/delivered", first_hits.schema).drop(BATCH)
 
 
 def fused_windows(spark: SparkSession, signals: DataFrame, root: str, min_modalities: int = 2,
                   width: str = "10 minutes") -> DataFrame:
-    """Signal counts per kind and window kept in state; windows with enough kinds are flagged."""
-    unique = signals.dropDuplicates(["kind", "topic", "partition", "offset"])
-    agg = (unique.groupBy(F.window("ts", width).start.alias("window_start"))
-           .agg(*[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(f"{k}_hits") for k in ("device", "plant", "logs")]))
-    log = Changelog(f"{root}/windows", ["window_start"], agg)
-    run_update_query(agg, log, f"{root}/checkpoint")
-    current = log.table()
-    modalities = sum((F.col(f"{k}_hits") > 0).cast("int") for k in ("device", "plant", "logs"))
-    return (current.withColumn("modalities", modalities.cast("int")).where(F.col("modalities") >= min_modalities)
+    """Windows in which signals of at least ``min_modalities`` kinds occur, with the number of each kind."""
+    once = first_deliveries(signals, (*RECORD_KEY, "kind", "ts"))
+    kinds = ("device", "plant", "logs")
+    counts = run_totals(once.select(F.window("ts", width).start.alias("window_start"), "kind"), ["window_start"],
+                        {f"{k}_hits": (F.count(F.when(F.col("kind") == k, F.lit(1))), F.sum) for k in kinds}, root)
+    modalities = sum((F.col(f"{k}_hits") > 0).cast("int") for k in kinds)
+    return (counts.withColumn("modalities", modalities.cast("int")).where(F.col("modalities") >= min_modalities)
             .select("window_start", "modalities", "device_hits", "plant_hits", F.col("logs_hits").alias("log_hits")))

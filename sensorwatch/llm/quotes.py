@@ -1,10 +1,11 @@
 """Quotation linking: conversations rebuilt from messages that quote what they answer.
 
 Leading ``>`` marks give each line its quote level.  Runs of lines of one level are passages; they are
-normalised (white space, case) and hashed.  A message's quoted passages of level 1 meet the passages that others
-wrote themselves.  Two passages can read alike, so the whole of what a reply quotes, with the level
-below it, is tried first against what earlier messages wrote and quoted.  Replies then follow their parents
-to the root of the conversation, and each message keeps its own words only.
+normalised (white space, case) and hashed.  A message's quoted passages of every level meet the passages that others
+wrote themselves; the nearest level with a match names the message that is answered, so a reply finds its
+conversation even if messages in between are missing.  Two passages can read alike, so the whole of a level, with
+the level below it, is tried first against what earlier messages wrote and quoted.  Replies then follow their
+parents to the root of the conversation, and each message keeps its own words only.
 """
 
 from __future__ import annotations
@@ -47,39 +48,38 @@ def passage_hash(*texts: str) -> int:
 
 
 def parse_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: own words, hashes of own and of quoted passages; the first hash covers two whole levels."""
+    """Task function: own words, and (level, whole, hash) of all passages; a whole hash covers a level and the next one."""
+    kind = pa.list_(pa.struct([("level", pa.int32()), ("whole", pa.bool_()), ("hash", pa.int64())]))
     for batch in batches:
-        own, wrote, quoted = [], [], []
+        own, hashes = [], []
         for text in batch.column("text").to_pylist():
-            parts = passages(text or "")
-            level = lambda n: "\n\n".join(t for k, t in parts if k == n)
-            hashes = lambda n: [passage_hash(level(n), level(n + 1)), *(passage_hash(t) for k, t in parts if k == n)] if level(n) else []
-            own.append(level(0))
-            wrote.append(hashes(0))
-            quoted.append(hashes(1))
-        kind = pa.list_(pa.int64())
-        yield pa.record_batch([batch.column("id"), pa.array(own, pa.string()), pa.array(wrote, kind), pa.array(quoted, kind)],
-                              ["id", "own", "wrote", "quoted"])
+            levels: dict[int, list[str]] = {}
+            for level, passage in passages(text or ""):
+                levels.setdefault(level, []).append(passage)
+            joined = {level: "\n\n".join(parts) for level, parts in levels.items()}
+            own.append(joined.get(0, ""))
+            hashes.append([{"level": n, "whole": True, "hash": passage_hash(joined[n], joined.get(n + 1, ""))} for n in levels]
+                          + [{"level": n, "whole": False, "hash": passage_hash(p)} for n, parts in levels.items() for p in parts])
+        yield pa.record_batch([batch.column("id"), pa.array(own, pa.string()), pa.array(hashes, kind)], ["id", "own", "passages"])
 
 
 def link_quotes(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
     """Per message: its id, conversation_id, parent_id, depth and own text, in reply order.
 
-    Ids rise with time, so a parent has a smaller id than its reply.  The parent is the earliest message whose
-    text and quotes a reply quotes as a whole; else, of the earliest authors of its quoted passages,
-    the latest.  conversation_id is the id of the message that a chain of parents ends at, depth the
+    Ids rise with time, so a parent has a smaller id than its reply.  It is found at the nearest quote level that
+    holds anything known: the earliest message whose text and quotes are quoted there as a whole; else, of the
+    earliest authors of the passages quoted there, the latest.  conversation_id is the id of the message that a chain of parents ends at, depth the
     number of steps to it.  Messages without quotes, or with quotes of nothing known, start a
     conversation; so does an empty one.  Of rows that repeat an id one is kept; rows without an id are left
     out.  Rows are sorted by conversation, depth and id.
     """
     parsed = stored(messages.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-                    .mapInArrow(parse_messages, "id long, own string, wrote array<long>, quoted array<long>"), "messages")
-    authors = parsed.select("id", F.posexplode("wrote").alias("at", "hash")).groupBy(
-        (F.col("at") == 0).alias("whole"), "hash").agg(F.min("id").alias("author"))
-    quotes = parsed.select("id", F.posexplode("quoted").alias("at", "hash")).select("id", (F.col("at") == 0).alias("whole"), "hash")
-    met = quotes.join(authors, ["whole", "hash"]).where("author < id")
-    chosen = met.groupBy("id").agg(F.max(F.when(F.col("whole"), F.col("author"))).alias("whole"), F.max("author").alias("part"))
-    parents = chosen.select("id", F.coalesce("whole", "part").alias("parent"))
+                    .mapInArrow(parse_messages, "id long, own string, passages array<struct<level int, whole boolean, hash long>>"), "messages")
+    hashed = parsed.select("id", F.inline("passages"))
+    authors = hashed.where("level = 0").groupBy("whole", "hash").agg(F.min("id").alias("author"))
+    met = hashed.where("level > 0").join(authors, ["whole", "hash"]).where("author < id")
+    nearest = F.min(F.struct("level", (~F.col("whole")).alias("part"), (-F.col("author")).alias("latest")))
+    parents = met.groupBy("id").agg((-nearest["latest"]).alias("parent"))
 
     # each round doubles the distance that a message looks up: its ancestor's ancestor; roots end it
     ids = parsed.select("id").distinct()

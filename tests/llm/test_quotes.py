@@ -42,3 +42,12 @@ def test_long_thread_and_empty_table(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
     assert [(r.message_id, r.conversation_id, r.depth) for r in link_quotes(df).collect()] == [(i, 0, i) for i in range(41)]
     assert link_quotes(df.where("false")).collect() == []
+
+
+def test_deeper_quotes_bridge_missing_messages(spark):
+    # Messages made up for the test: what 5 answers is missing, so are the two before what 7 answers.
+    mail = [(1, "Shall we go?"), (3, "Bring a map."), (5, "> I think so.\n> > Shall we go?\nGood."),
+            (7, "> Lost.\n>> Lost too.\n>>> Bring a map.\n>>>> Shall we go?\nWhich map?"), (9, "> Good.\n>> I think so.\n>>> Shall we go?\nYes.")]
+    found = link_quotes(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert {r.message_id: (r.parent_id, r.conversation_id) for r in found} == {
+        1: (None, 1), 3: (None, 3), 5: (1, 1), 7: (3, 3), 9: (5, 1)}

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
-from sensorwatch.llm.quality import judge_documents, keep_good_documents
+from sensorwatch.llm.quality import REFERENCES, judge_documents, keep_good_documents
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, row string"
@@ -46,26 +47,64 @@ def test_measures_equal_plain_counts(spark):
     assert all(r.row.row == "kept" and not (r.base_failed and r.kept) for r in found)
 
 
+def prose(rng: random.Random, language: str, n: int = 400) -> str:
+    """Made-up words between common ones, which are as frequent as the language has them."""
+    usual = REFERENCES[language].per_word()
+    rare = ["".join(rng.choices("bdfglmnrsuaeio", k=6)) for _ in range(900)]
+    words = rng.choices([*usual, None], [*usual.values(), 1000 - sum(usual.values())], k=n)
+    return " ".join((w or rng.choice(rare)).capitalize() if i % 12 == 0 else w or rng.choice(rare) for i, w in enumerate(words))
+
+
+def noise(rng: random.Random) -> str:
+    return " ".join("".join(rng.choices("#*$%&|<>0123456789", k=6)) for _ in range(300))
+
+
+def table(rng: random.Random) -> str:
+    rare = ["".join(rng.choices("bdfglmnrsu", k=6)) for _ in range(900)]
+    return "\n".join(" | ".join(rng.choices(rare, k=4)) for _ in range(100))
+
+
 def test_prose_stays_and_noise_goes(spark):
     rng = random.Random(9)
-    common = "the of and to in is that for a house road water light people small long day night".split()
-    prose = lambda: " ".join(rng.choice(common) + rng.choice(["", "", "s", "ing", "ed"]) + str(rng.randrange(9)) * (rng.random() < .02)
-                             for _ in range(300)) + "."
-    noise = " ".join("".join(rng.choices("#*$%&|<>0123456789", k=6)) for _ in range(300))
-    rows = [(i, prose(), "en", None) for i in range(40)] + [(99, noise, "en", None), (100, None, None, None)]
-    kept = {r.doc_id for r in keep_good_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert kept == set(range(40))
-
-
-def test_text_without_common_words_goes(spark):
-    rng = random.Random(11)
-    common, rare = "the of and to in is that for".split(), ["".join(rng.choices("bdfglmnrsu", k=6)) for _ in range(900)]
-    prose = lambda: " ".join(rng.choice(common if rng.random() < .2 else rare) for _ in range(400))
-    table = lambda: "\n".join(" | ".join(rng.choices(rare, k=4)) for _ in range(100))
-    rows = [(i, prose(), "en", None) for i in range(40)] + [(100 + i, table(), "en", None) for i in range(3)]
-    found = judge_documents(spark.createDataFrame(rows, SCHEMA), ["doc_id"]).collect()
-    assert {r.row.doc_id for r in found if r.kept} == set(range(40))
-    assert all(not r.base_failed and r.class_distance < .3 for r in found)  # the words alone tell
+    languages = [*REFERENCES, "en-GB", "DE", None]
+    rows = [(i, prose(rng, (lang or "fr").lower()[:2]), lang, None) for i, lang in enumerate(languages * 4)]
+    bad = [(1000 + i, make(rng), lang, None) for i, lang in enumerate(languages) for make in (noise, table)] + [(2000, None, None, None)]
+    kept = [r.doc_id for r in keep_good_documents(spark.createDataFrame(rows + bad, SCHEMA)).collect()]
+    assert sorted(kept) == list(range(len(rows)))
+
+
+def test_a_verdict_depends_on_the_document_alone(spark):
+    rng = random.Random(10)
+    rows = [(i, noise(rng), "en", None) for i in range(20)] + [(99, prose(rng, "en"), "en", None)]
+    assert [r.doc_id for r in keep_good_documents(spark.createDataFrame(rows, SCHEMA)).collect()] == [99]
+
+
+def test_without_a_reference_only_the_base_rules_count(spark):
+    found = judge_documents(spark.createDataFrame([(1, noise(random.Random(1)), "xx", None)], SCHEMA), ["doc_id"]).first()
+    assert (found.kept, found.class_distance, found.word_distance) == (True, None, None)
+
+
+def distance(p: list[float], q: list[float]) -> float:
+    """Jensen-Shannon distance by the entropies of both histograms and of their mean."""
+    entropy = lambda h: -sum(x * math.log2(x) for x in h if x > 0)
+    return math.sqrt(max(0.0, entropy([(x + y) / 2 for x, y in zip(p, q)]) - (entropy(p) + entropy(q)) / 2))
+
+
+def test_distances_equal_plain_ones(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, "de"), prose(rng, "en") + " É% 7", table(rng), noise(rng), "the " * 150]
+    found = judge_documents(spark.createDataFrame([(i, t, "de", None) for i, t in enumerate(texts)], SCHEMA), ["doc_id"]).collect()
+    reference, every = REFERENCES["de"], sorted({w for r in REFERENCES.values() for w in r.per_word()})
+    for r in found:
+        text = texts[r.row.doc_id]
+        words, size = re.findall(WORD, text), len(text.encode())
+        some = [len(re.findall(c, text)) for c in ("[A-Z]", "[0-9]", r"[#*$%&|<>]", r"[\x20\x09-\x0D]")] + [size - len(text)]
+        classes = distance([n / size for n in [*some, size - sum(some)]], [n / sum(reference.classes) for n in reference.classes])
+        counts = Counter(w[0].lower() + w[1:] for w in words)
+        held = [counts[w] / len(words) for w in every]
+        usual = [reference.per_word().get(w, 0) / 1000 for w in every]
+        common = distance([*held, 1 - sum(held)], [*usual, 1 - sum(usual)])
+        assert math.isclose(r.class_distance, classes, abs_tol=1e-6) and math.isclose(r.word_distance, common, abs_tol=1e-6)
 
 
 def test_empty_table(spark):

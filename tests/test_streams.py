@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
@@ -13,6 +14,7 @@ from sensorwatch.plans import detectors, plant
 from sensorwatch.plans.device import scored_points
 from sensorwatch.plans.device import deployed_network
 from sensorwatch.streaming import jobs, keyed
+from sensorwatch.streaming.runner import packed_lines, print_records
 from tests.helpers import assert_same_rows, raw_rows
 
 SPLIT_TABLES = ("device_messages", "plant_messages", "raw_messages")
@@ -144,3 +146,13 @@ def test_each_alert_delivered_once_across_restart(spark, sf001, tmp_path):
     keys = ["device", "rule_id", "period_start"]
     assert delivered.count() == delivered.dropDuplicates(keys).count() == table.count()
     assert table.count() == detectors.dedup_rule_alerts(spark, sf001).count()
+
+
+def test_printed_records_travel_compressed(spark, capsys):
+    # made-up bytes of a picture: as text, every other character stands for a byte that is no UTF-8
+    values = [bytes(np.random.default_rng(i).integers(0, 256, 3000, dtype=np.uint8)).decode(errors="replace") for i in range(500)]
+    print_records(spark.createDataFrame([(v,) for v in values], "value string"))
+    assert sorted(json.loads(line)["value"] for line in capsys.readouterr().out.split("\n") if line) == sorted(values)
+    lines = [json.dumps({"value": v}, ensure_ascii=False) for v in values]
+    packs = list(packed_lines((line,) for line in lines))
+    assert len(packs) > 1 and sum(map(len, packs)) < 0.5 * sum(len(line.encode()) for line in lines)

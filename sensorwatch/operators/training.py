@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,9 +75,10 @@ def forward(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
     h = x
     n_layers = len(params) // 2
     for i in range(n_layers):
-        h = h @ params[2 * i] + params[2 * i + 1]
+        h = h @ params[2 * i]
+        h += params[2 * i + 1]
         if i < n_layers - 1:
-            h = np.maximum(h, 0.0)
+            np.maximum(h, 0.0, out=h)
     return h
 
 
@@ -91,50 +93,65 @@ def cross_entropy(p: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def train_partition_epoch(params, m, v, step, x, y, dropout, lr, batch_size, rng):
-    """One epoch of Adam over ``x, y`` with inverted dropout after each hidden layer."""
+    """One epoch of Adam over ``x, y`` with inverted dropout after each hidden layer.
+
+    Weights, gradients and moments lie in one array each, which every step changes in place: few passes over memory, no new arrays.
+    ``params``, ``m`` and ``v`` stay as they are.
+    """
     b1, b2, eps = 0.9, 0.999, 1e-7
-    order = rng.permutation(len(x))
     n_layers = len(params) // 2
+    shapes = [p.shape for p in params]
+    ends = np.cumsum([p.size for p in params])
+    flat = lambda arrays: np.concatenate([a.ravel() for a in arrays])
+    views = lambda whole: [part.reshape(s) for part, s in zip(np.split(whole, ends[:-1]), shapes)]
+    weights, mean, square = flat(params), flat(m), flat(v)
+    gradient, change, root = (np.empty_like(weights) for _ in range(3))
+    params, grads = views(weights), views(gradient)
+    rates = [dropout[i] if i < len(dropout) else 0.0 for i in range(n_layers - 1)]
+    order = rng.permutation(len(x))
+    x, y = x[order], y[order]
     loss_sum = 0.0
     for start in range(0, len(x), batch_size):
-        idx = order[start:start + batch_size]
-        xb, yb = x[idx], y[idx]
-        acts, masks = [xb], []
-        h = xb
-        for i in range(n_layers):
-            z = h @ params[2 * i] + params[2 * i + 1]
-            if i < n_layers - 1:
-                h = np.maximum(z, 0.0)
-                rate = dropout[i] if i < len(dropout) else 0.0
-                mask = (rng.random(h.shape) >= rate) / (1.0 - rate) if rate > 0 else np.ones_like(h)
-                h = h * mask
-                masks.append(mask)
-                acts.append(h)
-            else:
-                h = z
-        p = softmax(h)
-        loss_sum += float(cross_entropy(p, yb).sum())
-        grad = p
+        h, yb = x[start:start + batch_size], y[start:start + batch_size]
+        acts = [h]
+        for i, rate in enumerate(rates):
+            h = h @ params[2 * i]
+            h += params[2 * i + 1]
+            np.maximum(h, 0.0, out=h)
+            if rate > 0:
+                h *= (rng.random(h.shape) >= rate) * (1.0 / (1.0 - rate))
+            acts.append(h)
+        grad = softmax(h @ params[-2] + params[-1])
+        loss_sum += float(cross_entropy(grad, yb).sum())
         grad[np.arange(len(yb)), yb] -= 1.0
         grad /= len(yb)
-        grads = [None] * len(params)
         for i in reversed(range(n_layers)):
-            grads[2 * i] = acts[i].T @ grad
-            grads[2 * i + 1] = grad.sum(axis=0)
+            np.matmul(acts[i].T, grad, out=grads[2 * i])
+            grad.sum(axis=0, out=grads[2 * i + 1])
             if i > 0:
-                grad = (grad @ params[2 * i].T) * masks[i - 1] * (acts[i] > 0)
+                grad = grad @ params[2 * i].T
+                grad *= (acts[i] > 0) * (1.0 / (1.0 - rates[i - 1]))  # dropped units are zero, too
         step += 1
-        for j, g in enumerate(grads):
-            m[j] = b1 * m[j] + (1 - b1) * g
-            v[j] = b2 * v[j] + (1 - b2) * g * g
-            m_hat = m[j] / (1 - b1 ** step)
-            v_hat = v[j] / (1 - b2 ** step)
-            params[j] = params[j] - lr * m_hat / (np.sqrt(v_hat) + eps)
-    return params, m, v, step, loss_sum
-
-
-def _features_matrix(pdf: pd.DataFrame) -> np.ndarray:
-    return np.stack(pdf["x"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 0))
+        mean *= b1
+        mean += np.multiply(gradient, 1 - b1, out=change)
+        square *= b2
+        np.multiply(gradient, 1 - b2, out=change)
+        change *= gradient
+        square += change
+        np.divide(square, 1 - b2 ** step, out=root)
+        np.sqrt(root, out=root)
+        root += eps
+        np.divide(mean, 1 - b1 ** step, out=change)
+        change *= lr
+        change /= root
+        weights -= change
+    return params, views(mean), views(square), step, loss_sum
+
+
+def _rows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Features, a row each, and classes of prepared rows."""
+    x = batch.column("x").flatten().to_numpy(zero_copy_only=False)
+    return x.reshape(batch.num_rows, -1), batch.column("y").to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def standardiser(train: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,18 +183,17 @@ def evaluate_loss(prepared: DataFrame, params: list[np.ndarray]) -> tuple[float,
     def run(batches):
         ps = _unpack(blob)
         loss, correct, n = 0.0, 0, 0
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            x = _features_matrix(pdf)
-            y = pdf["y"].to_numpy(dtype=np.int64)
+            x, y = _rows_of(batch)
             p = softmax(forward(ps, x))
             loss += float(cross_entropy(p, y).sum())
             correct += int((p.argmax(axis=1) == y).sum())
             n += len(y)
-        yield pd.DataFrame({"loss": [loss], "correct": [correct], "n": [n]})
+        yield pa.RecordBatch.from_pydict({"loss": [loss], "correct": [correct], "n": [n]})
 
-    tot = prepared.mapInPandas(run, schema).agg(F.sum("loss"), F.sum("correct"), F.sum("n")).first()
+    tot = prepared.mapInArrow(run, schema).agg(F.sum("loss"), F.sum("correct"), F.sum("n")).first()
     n = int(tot[2] or 0)
     return (float(tot[0]) / n if n else float("nan"), float(tot[1]) / n if n else float("nan"), n)
 
@@ -228,17 +244,17 @@ def train_network(train: DataFrame, validation: DataFrame | None, features: Sequ
                 ps, ms, vs = state[:k], state[k:2 * k], state[2 * k:]
                 rng = np.random.default_rng([cfg.seed, epoch, pid])
                 steps, n, loss = step0, 0, 0.0
-                for pdf in batches:
-                    if pdf.empty:
+                for batch in batches:
+                    if not batch.num_rows:
                         continue
-                    y = pdf["y"].to_numpy(dtype=np.int64)
-                    ps, ms, vs, steps, lost = train_partition_epoch(ps, ms, vs, steps, _features_matrix(pdf), y, cfg.dropout,
-                                                                    cfg.learning_rate, cfg.batch_size, rng)
+                    x, y = _rows_of(batch)
+                    ps, ms, vs, steps, lost = train_partition_epoch(ps, ms, vs, steps, x, y, cfg.dropout, cfg.learning_rate,
+                                                                    cfg.batch_size, rng)
                     n, loss = n + len(y), loss + lost
                 if n:
-                    yield pd.DataFrame({"n": [n], "loss": [loss], "steps": [float(steps - step0)], "state": [_pack(ps + ms + vs)]})
+                    yield pa.RecordBatch.from_pydict({"n": [n], "loss": [loss], "steps": [float(steps - step0)], "state": [_pack(ps + ms + vs)]})
 
-            copies = tr.mapInPandas(run, _COPY)
+            copies = tr.mapInArrow(run, _COPY)
             if parts > COLLECTED_COPIES:
                 copies = copies.groupBy(F.pmod(F.xxhash64("state"), F.lit(groups))).applyInPandas(mixed, _COPY)
             whole = mixed(copies.toPandas()).iloc[0]

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sensorwatch.operators.training import TrainConfig, _pack, _prepared, _unpack, evaluate_loss, mixed, train_network
+from sensorwatch.operators.training import TrainConfig, _pack, _prepared, _unpack, cross_entropy, evaluate_loss, forward, mixed, softmax, train_network, train_partition_epoch
 
 FEATURES = ["a", "b"]
 
@@ -45,3 +45,26 @@ def test_copies_are_averaged_by_rows():
     whole = mixed(copies).iloc[0]
     assert (whole["n"], whole["loss"], whole["steps"]) == (4, 7.0, 7.0)
     assert _unpack(whole["state"])[0].tolist() == [3.0, 7.0]
+
+
+def test_a_step_moves_weights_against_the_slope_and_leaves_its_input():
+    rng = np.random.default_rng(5)
+    params = [rng.normal(size=s) for s in ((4, 6), (6,), (6, 3), (3,))]
+    m, v = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
+    before = [[a.copy() for a in arrays] for arrays in (params, m, v)]
+    x, y = rng.normal(size=(8, 4)), rng.integers(0, 3, 8)
+    new, first, second, steps, loss = train_partition_epoch(params, m, v, 0, x, y, (), 0.01, 8, rng)
+    for arrays, old in zip((params, m, v), before):
+        assert all(np.array_equal(a, b) for a, b in zip(arrays, old))
+    lost = lambda: cross_entropy(softmax(forward(params, x)), y)
+    assert steps == 1 and loss == pytest.approx(lost().sum())
+    for array, moved, mean, square in zip(params, new, first, second):
+        for at in np.ndindex(array.shape):  # slopes by small differences
+            kept = array[at]
+            array[at] = kept + 1e-5
+            high = lost().mean()
+            array[at] = kept - 1e-5
+            slope = (high - lost().mean()) / 2e-5
+            array[at] = kept
+            assert mean[at] == pytest.approx(0.1 * slope, abs=1e-8) and square[at] == pytest.approx(0.001 * slope ** 2, abs=1e-8)
+            assert moved[at] == pytest.approx(kept - (0.01 * np.sign(slope) if abs(slope) > 1e-4 else 0), abs=1e-4 if abs(slope) > 1e-4 else 0.011)

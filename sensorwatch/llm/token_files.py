@@ -14,16 +14,18 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.kept import Kept
 from sensorwatch.llm.storage import stored
-from sensorwatch.llm.wordhash import binaries, slices
+from sensorwatch.llm.wordhash import binaries, slices, text_buffers
 from sensorwatch.session import scratch_path
 from sensorwatch.sources.tables import read_table
 
@@ -33,25 +35,72 @@ SCALE_BITS = 20
 LANES = 2048
 BLOCK_TOKENS = 1 << 19
 KEPT_PIECES = 1 << 19
+KEPT_LENGTH = 64  # characters of the longest piece whose ids are kept
 PIECES_PER_CALL = 4096
 
-# White space as the tokenizer's split pattern has it.  A run of other characters, with one space before
-# it, is never joined with its neighbours, nor are letters and digits with a sentence mark behind them.  So the ids of
-# such pieces can be kept for the next time they come.
+# White space as the tokenizer's split pattern has it, and a run of other characters with one space before it or without.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_PIECES = re.compile(f" ?[^\\W_]+(?=[.,;:!?])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-
-
+_RUN = re.compile(f" ?[^{_SPACE}]+")
 # Words of these letters are one unit of a byte-level tokenizer, with a space before them or without.
 _WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # The character that such a tokenizer has for each byte: itself if it is visible, else one from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_CHARACTERS = {b: 0x100 + n for n, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_BYTE_CHARACTERS = np.arange(256, dtype="<u4")
+_BYTE_CHARACTERS[np.setdiff1d(np.arange(256), _VISIBLE)] = np.arange(0x100, 0x200 - len(_VISIBLE))
+
+
+def byte_table(*values: int) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+_ALNUM = byte_table(*(b for b in range(128) if chr(b).isalnum()))
+_LETTER_LEAD = byte_table(*range(0xC3, 0xCA), 0xD0, 0xD1)  # first bytes of Latin and Cyrillic letters, and of two signs
+_PRINTED, _SOLID, _BLANK, _BREAK, _MARK = 1, 2, 4, 8, 16
+_KINDS = bytes(
+    _PRINTED * (0x21 <= b < 0x7F)
+    | _SOLID * (0x21 <= b < 0x7F or 0xC3 <= b < 0xE0 or 0xE4 <= b)  # no white space begins with these
+    | _BLANK * (b == 0x20)
+    | _BREAK * (0x09 <= b < 0x0E)  # white space other than the blank
+    | _MARK * (0x21 <= b < 0x7F and not chr(b).isalnum())
+    for b in range(256))
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where pieces begin in the UTF-8 bytes of texts, such that a text's ids are those of its pieces.
+
+    The tokenizer's split pattern never joins a character with white space behind it, a blank and the word behind it with what
+    is before them, or a letter or digit with a mark behind it.  Where a byte does not tell, the piece goes on.
+    """
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    firsts = offsets[:-1][offsets[1:] > offsets[:-1]]
+    printed, solid, blank = (kinds & kind != 0 for kind in (_PRINTED, _SOLID, _BLANK))
+    begins = np.zeros(len(data), bool)
+    begins[1:] = blank[1:] & printed[:-1]
+    marks = np.flatnonzero(kinds[1:] & (_MARK | _BREAK)) + 1
+    last, lead, line_end = data[marks - 1], data[marks - 2], kinds[marks] == _BREAK
+    letter = _LETTER_LEAD[lead] & (last >= 0x80) & ((lead != 0xC3) | (last != 0x97) & (last != 0xB7))
+    begins[marks[letter | _ALNUM[last] | line_end & printed[marks - 1]]] = True
+    solid[firsts] = False  # a blank that ends a text has no word behind it
+    begins[:-1] |= blank[:-1] & solid[1:]
+    lone = marks[line_end & (letter | printed[marks - 1]) & (marks + 1 < len(data))] + 1
+    begins[lone[solid[lone]]] = True  # what follows a single line end or tab is apart from it
+    begins[firsts] = True
+    return np.flatnonzero(begins)
+
+
+def parts(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The bytes of ``ids`` from each start to its end."""
+    data, size = ids.tobytes(), ids.itemsize
+    return [data[low:high] for low, high in zip((starts * size).tolist(), (ends * size).tolist())]
 
 
 class PieceCache:
     """Token ids of texts, through a tokenizer that sees each different piece once while it is kept.
 
+    Arrow finds the different pieces of a column and puts their ids together, so Python handles each of them once, however
+    often it comes.
     Added tokens, such as one that ends a text, can join or cut pieces; texts that hold one are encoded whole.
     Ids take 16 bits each where the vocabulary allows it, else 32.
     """
@@ -65,49 +114,77 @@ class PieceCache:
         self.between = self.ids_of(["\n"])[0]
         self.model = self.tokenizer.model
         some = [" Wörter", "words", " ǅ", " a"]
-        self.by_model = [self.word_ids(w) for w in some] == self.ids_of(some)
+        self.by_model = self.word_ids(some) == self.ids_of(some)
         self.kept = Kept(lambda piece: self.ids_of([piece])[0], KEPT_PIECES)
 
     def ids_of(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def word_ids(self, word: str) -> bytes:
-        """The ids of one unit straight from the tokenizer's model."""
-        characters = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        return np.array([t.id for t in self.model.tokenize(characters)], self.kind).tobytes()
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words that are one unit each, straight from the tokenizer's model."""
+        data = np.frombuffer("\n".join(words).encode(), np.uint8)
+        units = _BYTE_CHARACTERS[data].tobytes().decode("utf-32-le").split(chr(_BYTE_CHARACTERS[0x0A]))
+        found = [[t.id for t in self.model.tokenize(unit)] for unit in units]
+        ends = np.cumsum([len(ids) for ids in found])
+        return parts(np.array(list(chain.from_iterable(found)), self.kind), np.append(0, ends[:-1]), ends)
 
-    def learn(self, pieces: list[str]) -> None:
-        """Keep the ids of new pieces.  Words go to the model itself where that gives the same; other pieces without white
-        space inside are encoded as lines of one text, which is cheaper than one by one."""
-        lines = []
-        for piece in pieces:
-            if self.by_model and _WORD.fullmatch(piece):
-                self.kept.keep(piece, self.word_ids(piece))
-            elif not piece.isspace():
-                lines.append(piece)
-        if not lines:
-            return
+    def line_ids(self, lines: list[str]) -> list[bytes]:
+        """The ids of runs without white space inside, encoded as lines of one text, which is cheaper than one by one."""
         found = np.frombuffer(self.ids_of(["\n".join(lines)])[0], self.kind)
-        size = found.itemsize
-        ends = np.flatnonzero(found == np.frombuffer(self.between, self.kind)[0]) if len(self.between) == size else found
-        if len(ends) != len(lines) - 1:  # not a tokenizer that sets line ends apart
-            for piece, ids in zip(lines, self.ids_of(lines)):
-                self.kept.keep(piece, ids)
-            return
-        data = found.tobytes()
-        starts = [0, *((ends + 1) * size).tolist()]
-        for piece, start, end in zip(lines, starts, [*(ends * size).tolist(), len(data)]):
-            self.kept.keep(piece, data[start:end])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text."""
-        whole = {i for i, t in enumerate(texts) if any(a in t for a in self.added)}
-        split = [[] if i in whole else _PIECES.findall(t) for i, t in enumerate(texts)]
-        kept, older = self.kept, self.kept.older
-        new = [p for p in set().union(*split) if p not in kept and p not in older]
+        between = np.frombuffer(self.between, self.kind)
+        ends = np.append(np.flatnonzero(np.isin(found, between)), len(found))
+        if len(between) != 1 or len(ends) != len(lines):  # not a tokenizer that sets line ends apart
+            return self.ids_of(lines)
+        return parts(found, np.append(0, ends[:-1] + 1), ends)
+
+    def learn(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """New pieces with their ids."""
+        words, lines, others = [], [], []
+        everything = "\n".join(pieces)
+        added = [a for a in self.added if a in everything]
+        for piece in pieces:
+            if added and any(a in piece for a in added):
+                others.append(piece)
+            elif self.by_model and _WORD.fullmatch(piece):
+                words.append(piece)
+            else:
+                (lines if _RUN.fullmatch(piece) else others).append(piece)
+        for some, ids_of in ((words, self.word_ids), (lines, self.line_ids), (others, self.ids_of)):
+            if some:
+                yield from zip(some, ids_of(some))
+
+    def ids_by_piece(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different pieces, kept or new."""
+        older = self.kept.older
+        found = list(map(self.kept.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        fresh = {p: older[p] for i in missing if (p := pieces[i]) in older}
+        new = [p for i in missing if (p := pieces[i]) not in fresh]
         for low in range(0, len(new), PIECES_PER_CALL):  # the tokenizer's results are far larger than the ids
-            self.learn(new[low:low + PIECES_PER_CALL])
-        return [self.ids_of([texts[i]])[0] if i in whole else b"".join(map(kept.__getitem__, pieces)) for i, pieces in enumerate(split)]
+            fresh.update(self.learn(new[low:low + PIECES_PER_CALL]))
+        for i in missing:
+            found[i] = fresh[pieces[i]]
+            if len(pieces[i]) <= KEPT_LENGTH:
+                self.kept.keep(pieces[i], found[i])
+        return found
+
+    def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """Ids of each text, with those of ``end`` behind them; a null text is empty."""
+        data, offsets = text_buffers(texts)
+        starts, whole = piece_starts(data, offsets), data.tobytes()
+        for a in self.added:
+            if a.encode() in whole:
+                holds = pc.match_substring(texts, a).fill_null(False).to_numpy(zero_copy_only=False)
+                text = np.searchsorted(offsets, starts, "right") - 1
+                starts = starts[~holds[text] | (starts == offsets[text])]
+        bounds = np.append(starts, len(data))
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(whole)]).dictionary_encode()
+        ids = pa.array([*self.ids_by_piece(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), end], pa.large_binary())
+        first = np.searchsorted(starts, offsets)  # the first piece of each text
+        order = np.insert(pieces.indices.to_numpy(), first[1:], len(ids) - 1)
+        _, places, joined = ids.take(pa.array(order)).buffers()
+        places = np.frombuffer(places, np.int64)[first + np.arange(len(first))]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(places), joined]).cast(pa.binary())
 
 
 def id_kind(tokenizer) -> str:
@@ -173,9 +250,8 @@ def tokenized(documents: DataFrame, tokenizer_text: str, id_column: str, text_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = piece_cache(tokenizer_json.value)
         end = np.array([END_ID], cache.kind).tobytes()
-        for batch in slices(batches, "text", 1 << 20):
-            ids = cache.encode([t or "" for t in batch.column("text").to_pylist()])
-            yield pa.record_batch([batch.column("id"), pa.array([i + end for i in ids], pa.binary())], ["id", "ids"])
+        for batch in slices(batches, "text"):
+            yield pa.record_batch([batch.column("id"), cache.encode(batch.column("text"), end)], ["id", "ids"])
 
     return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(
         run, "id long, ids binary")

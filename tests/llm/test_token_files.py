@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from sensorwatch.llm import token_files
-from sensorwatch.llm.token_files import LANES, TOKENIZER_FILE, FrequencyTable, document_tokens, read_token_files, write_token_files
+from sensorwatch.llm.token_files import (LANES, TOKENIZER_FILE, FrequencyTable, PieceCache, document_tokens, read_token_files,
+                                         write_token_files)
 
 
 @pytest.mark.parametrize("n", [0, 1, LANES - 1, LANES, 5 * LANES + 7])
@@ -51,3 +54,30 @@ def test_odd_texts_and_several_blocks(spark, tmp_path, monkeypatch):
     assert got == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in [*enumerate(texts), (None, "none")]}
     table = write_token_files(docs.where("false"), str(tmp_path / "none"), path)
     assert read_token_files(spark, str(tmp_path / "none"), table).collect() == []
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def test_pieces_give_the_ids_of_whole_texts(tokenizer):
+    # Texts made up for the test: white space, marks and letters of several scripts in any order.
+    rng = random.Random(5)
+    some = [*"      \n\n\t\r\x0b\x1c\x00\x85ab9é×÷Ö²½.,;:!?'\"-_#$stЖ҂ßΑ΄日🎉\xa0\u2003\u3000\u200b", "'s", "'ll", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choices(some, k=rng.choice([1, 2, 3, 8, 30]))) for _ in range(20_000)), ""]
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids + [7] for t in texts]
+    cache = PieceCache(tokenizer.to_str())
+    for column in (pa.array(texts), pa.array(["cut off", *texts], pa.large_string())[1:], pa.array(texts[:1], pa.string())):
+        got = cache.encode(column, np.array([7], cache.kind).tobytes())
+        assert [np.frombuffer(ids, cache.kind).tolist() for ids in got.to_pylist()] == want[:len(column)]
+
+
+def test_a_repeated_word_is_handled_once(tokenizer, monkeypatch):
+    cache, asked = PieceCache(tokenizer.to_str()), []
+    find = cache.ids_by_piece
+    monkeypatch.setattr(cache, "ids_by_piece", lambda pieces: asked.extend(pieces) or find(pieces))
+    texts = ["over and over, and over again.\n" * 500] * 3
+    got = cache.encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, cache.kind).tolist() for ids in got] == [tokenizer.encode(t).ids for t in texts]
+    assert sorted(asked) == sorted(["over", " and", " over", ",", " again", ".", "\n"])

anomaly_log_stream: parse and de-duplicate telemetry once

Symptom: anomaly_log_stream spent most of its CPU reading the same messages again: each was parsed and checked for repeats three times.
Evidence: over 0.05 GB, three stages of 502,500 messages each took 17 to 20 CPU seconds, in a job of 2,096 CPU seconds a GB.
Fix: one stream parses each micro-batch, appends its rule and model hits and stores its heart rates; the rolling detector follows that small table instead of the topic. Start it in a new output folder, since the old checkpoints hold other state.
Effect: at 1 GB of input CPU 2564 -> 1864 s, shuffle 0.87 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.78 GB, longest task 34 -> 44 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8713 -> 5577 s, shuffle 5.25 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 10.75 -> 10.21 GB, longest task 66 -> 74 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2538 -> 1815 s, shuffle 0.87 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.78 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,8 +40,8 @@ from sensorwatch.streaming.delivery import Connection, FolderStore, Retry, deliv
 from sensorwatch.streaming.keyed import (KIND, KeyedSeriesStream, ddm_kernel, ema_kernel, rolling_kernel, run_keyed,
                                          sma_kernel)
 from sensorwatch.streaming.repeats import first_deliveries
-from sensorwatch.streaming.runner import (BATCH, print_records, read_output, run_until_done, start_batches, use_rocksdb_state,
-                                          write_batch)
+from sensorwatch.streaming.runner import (BATCH, print_records, read_output, run_until_done, start_batches, stream_output,
+                                          use_rocksdb_state, write_batch)
 
 
 # Timestamps in JSON documents keep microseconds.
@@ -303,22 +304,31 @@ def anomaly_log_stream(spark: SparkSession, data_dir: str, output: str | None =
     """Detector hits of the telemetry stream appended to ``<output>/anomaly_log``, partitioned by date.
 
     Rule and model hits depend on one record each: every micro-batch appends them under its
-    batch id, so a retry rewrites the same files.  Rolling-deviation results come from the keyed
-    rolling stream; each version it emits is appended too, marked live when flagged, so a late
+    batch id, so a retry rewrites the same files.  The same micro-batch, parsed once, leaves its
+    heart rates in ``<output>/heart_rates``, which the keyed rolling stream follows.  Each version
+    of a result that it emits is appended too, marked live when flagged, so a late
     record that changes a flag retracts or adds the hit.  The table is the newest version of
     each rolling result that is live, plus every rule and model hit.
     """
     _prepare(spark)
     root = output or scratch_path(spark, "anomaly-stream")
-    log_dir = f"{root}/anomaly_log"
+    log_dir, heart_rates = f"{root}/anomaly_log", f"{root}/heart_rates"
     rules = D.deployed_rules(spark, data_dir)
     net = V.deployed_network(spark, data_dir)
-    hits = D.rule_and_model_hits(parsed_stream(spark, data_dir, max_files_per_trigger), rules, net).withColumn("date", F.to_date("ts"))
+    parsed = parsed_stream(spark, data_dir, max_files_per_trigger)
+
+    def hits_of(rows: DataFrame) -> DataFrame:
+        return D.rule_and_model_hits(rows, rules, net).withColumn("date", F.to_date("ts"))
 
     def append_hits(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{log_dir}/per_record", batch_id, ("date",))
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            write_batch(hits_of(batch), f"{log_dir}/per_record", batch_id, ("date",))
+            write_batch(D.heart_series(batch), heart_rates, batch_id)
+        finally:
+            batch.unpersist()
 
-    run_until_done(start_batches(hits, append_hits, f"{root}/checkpoint-hits"))
+    run_until_done(start_batches(parsed, append_hits, f"{root}/checkpoint-hits"))
 
     def append_rolling(rows: DataFrame, batch_id: int, kind: int) -> None:
         versions = (D.rolling_log_rows(rows, "flagged").withColumnRenamed("flagged", "_live")
@@ -326,8 +336,8 @@ def anomaly_log_stream(spark: SparkSession, data_dir: str, output: str | None =
         write_batch(versions, f"{log_dir}/rolling_stddev", batch_id, ("date", KIND))
 
     rolling = KeyedSeriesStream(spark, f"{root}/rolling", rolling_kernel(), publish=append_rolling)
-    rolling.run(D.heart_series(parsed_stream(spark, data_dir, max_files_per_trigger)))
-    return anomaly_log_table(spark, log_dir, hits.schema)
+    rolling.run(stream_output(spark, heart_rates, D.heart_series(parsed).schema, max_files_per_trigger))
+    return anomaly_log_table(spark, log_dir, hits_of(parsed).schema)
 
 
 def parsed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -71,6 +71,17 @@ def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], known)
 
 
+def stream_output(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of ``write_batch`` as a stream with the columns of ``schema``.
+
+    Start it when the stream that writes has ended: files of a batch that is written again would count twice.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
 def packed_lines(rows: Iterable[tuple[str]]) -> Iterator[bytes]:
     """The lines of rows of one text, joined and compressed in packs."""
     held, size = [], 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -13,6 +14,7 @@ from sensorwatch.operators.clustering import load_outlier_model
 from sensorwatch.plans import detectors, plant
 from sensorwatch.plans.device import scored_points
 from sensorwatch.plans.device import deployed_network
+from sensorwatch.schemas import ENVELOPE_SCHEMA, FEATURES
 from sensorwatch.streaming import jobs, keyed
 from sensorwatch.streaming.runner import packed_lines, print_records
 from tests.helpers import assert_same_rows, raw_rows
@@ -98,6 +100,29 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     assert_same_rows(raw_rows(got.select(*expected.columns)), raw_rows(expected))
 
 
+def test_anomaly_log_reads_each_delivery_once_across_a_restart(spark, sf0001, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    (data / "device_messages.parquet").mkdir(parents=True)
+    for t in ("model_params", "detection_rules"):
+        os.symlink(f"{sf0001}/{t}.parquet", data / f"{t}.parquet")
+    # Messages made up for the test: two devices and none, a peak now and then, a null value and broken text; every third comes twice.
+    values = [json.dumps({"SrcAddr": (None, "a", "b")[i % 3], **dict.fromkeys(FEATURES, 1), "Heart_rate": 900 if i % 50 == 49 else 60 + i % 5}) for i in range(150)]
+    values[3], values[4] = None, values[4][:40]
+    rows = [(None, v and bytearray(v, "utf-8"), "t", 0, i, dt.datetime(2024, 1, 1, 0, i % 40), 0) for i, v in enumerate(values)]
+
+    def arrive(some: list[tuple]) -> list[tuple]:
+        spark.createDataFrame(some, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(str(data / "device_messages.parquet"))
+        return raw_rows(jobs.anomaly_log_stream(spark, str(data), output=out))
+
+    arrive(rows[::2] + rows[::6])
+    found = arrive(rows[1::2] + rows[::3])
+    expected = raw_rows(detectors.anomaly_log(spark, str(data), str(tmp_path / "log")))
+    assert {"rolling_stddev", "model"} & {r[4] for r in expected}
+    assert_same_rows(found, expected)
+    # One operator drops repeated deliveries and one follows the series: no record is parsed or remembered twice.
+    assert [os.listdir(f"{out}/{c}/state") for c in ("checkpoint-hits", "rolling/checkpoint")] == [["0"], ["0"]]
+
+
 def test_scoring_stream_points_and_quarantine(spark, sf001, split_dir, tmp_path):
     out = str(tmp_path / "score")
     points = jobs.score_device_stream(spark, split_dir, output=out, max_files_per_trigger=1)
